@@ -1,0 +1,37 @@
+"""Run folders under the cluster's shared work directory.
+
+Outputs and streaming checkpoints go under ``spark.checkpoint.dir``, the
+folder every executor can reach. On a local master with no such setting a
+private temporary folder is created and registered instead; on a cluster
+the setting is required.
+"""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+
+from pyspark.sql import SparkSession
+
+CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
+
+
+def shared_root(spark: SparkSession) -> str:
+    """The shared folder for outputs, checkpoints and lineage cuts."""
+    root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
+    if root:
+        return root.rstrip("/")
+    sc = spark.sparkContext
+    existing = sc.getCheckpointDir()
+    if existing:
+        return existing.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError(f"set {CHECKPOINT_DIR_KEY} to a folder shared by all executors")
+    local = tempfile.mkdtemp(prefix="recordflow-")
+    sc.setCheckpointDir(local)
+    return sc.getCheckpointDir().rstrip("/")
+
+
+def run_folder(spark: SparkSession, name: str) -> str:
+    """A new, not yet existing folder for one run of a job."""
+    return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
