@@ -5,18 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def console_sink(df: DataFrame, n: int = 20, truncate: bool = True):
+def console_sink(df: DataFrame, n: int = 20, truncate: bool = True, checkpoint: str | None = None, trigger: dict | None = None):
     """Print the first ``n`` rows of a table, or start a console stream.
 
-    For a streaming DataFrame the started query is returned.
+    For a streaming DataFrame the started query is returned; it prints up to
+    ``n`` rows of every micro-batch.
     """
     if df.isStreaming:
-        return (
+        writer = (
             df.writeStream.format("console")
             .option("numRows", n)
             .option("truncate", str(truncate).lower())
             .outputMode("append")
-            .start()
         )
+        if checkpoint:
+            writer = writer.option("checkpointLocation", checkpoint)
+        if trigger:
+            writer = writer.trigger(**trigger)
+        return writer.start()
     df.show(n, truncate=truncate)
     return None

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.functions.times import utc_date
+from recordflow.sinks.paths import path_exists
 
 
 def dated_file_sink(df: DataFrame, path: str | None, ts_col: str, fmt: str = "parquet", mode: str = "errorifexists") -> None:
@@ -25,13 +26,6 @@ def drain_sink(df: DataFrame) -> None:
     df.write.format("noop").mode("overwrite").save()
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def merge_new_keys(
     spark: SparkSession,
     rows: DataFrame,
@@ -53,7 +47,7 @@ def merge_new_keys(
     keys = list(keys)
     batch = rows.dropDuplicates(keys).cache()
     try:
-        if _path_exists(spark, target):
+        if path_exists(spark, target):
             existing = spark.read.parquet(target).select(*keys)
             if partition_col is not None and ordered_col is not None:
                 floors = batch.groupBy(partition_col).agg(F.min(ordered_col).alias("_floor"))

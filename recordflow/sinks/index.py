@@ -41,12 +41,15 @@ def read_bulk_files(spark, path: str) -> DataFrame:
     Document lines are JSON, so a raw line break never occurs inside one and
     every entry starts with a line beginning ``{"index":``. Splitting the
     text there yields one record per entry, holding both of its lines.
+    Partition columns of the folder layout (such as ``batch_id``) are kept.
     """
     entries = spark.read.option("lineSep", '\n{"index":').text(path)
     pattern = r'(?s)\A(?:\{"index":)?\{[^\n]*?"_id":"((?:[^"\\]|\\.)*)"[^\n]*\n(.*?)\n?\z'
+    extra = [c for c in entries.columns if c != "value"]
     return entries.select(
         F.regexp_extract("value", pattern, 1).alias("doc_id"),
         F.regexp_extract("value", pattern, 2).alias("document"),
+        *extra,
     )
 
 

@@ -31,15 +31,23 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def arriving_files_glob(name: str) -> str:
+    """Matches ``<name>.parquet`` and later arrivals ``<name>.<anything>.parquet``."""
+    return f"{name}{{,.*}}.parquet"
+
+
+def stream_table(
+    spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None, schema=None
+) -> DataFrame:
     """Read table ``name`` from a folder as a stream of arriving files.
 
-    The schema is taken from the table itself. Files are matched by name so
-    several tables may share the folder; new files named like the table
-    (e.g. written by an upstream job) are picked up as they arrive.
+    Files are matched by name so several tables may share the folder:
+    ``<name>.parquet`` and files arriving later as ``<name>.<part>.parquet``.
+    The schema is taken from the table unless given.
     """
-    schema = read_table(spark, folder, name).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    if schema is None:
+        schema = spark.read.option("pathGlobFilter", arriving_files_glob(name)).parquet(folder).schema
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", arriving_files_glob(name))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
