@@ -1,0 +1,178 @@
+"""Jobs without a SQL statement, checked against plain-Python references."""
+
+from __future__ import annotations
+
+import datetime as dt
+import hashlib
+import json
+from collections import Counter
+
+import pyarrow.parquet as pq
+import pytest
+
+from recordflow.plans import events, flows, lines, ticks, words
+from tests.reference import is_number, java_split, member_text, parse_object
+
+FOLDERS = ["sf0.01", "odd"]
+
+
+def _table(folder, name):
+    return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
+
+
+def _decoded(rows):
+    out = []
+    for r in rows:
+        obj = parse_object(r["value"])
+        if obj is None:
+            out.append((r, None, None, True))
+        else:
+            out.append((r, member_text(obj, "flowId"), member_text(obj, "requestTime"), False))
+    return out
+
+
+@pytest.mark.parametrize("name", FOLDERS)
+def test_flow_json_decode(spark, data_root, name):
+    folder = f"{data_root}/{name}"
+    expected = sorted(
+        ((r["topic_partition"], r["msg_offset"], f, t, c) for r, f, t, c in _decoded(_table(folder, "flow_messages"))),
+        key=str,
+    )
+    got = sorted((tuple(r) for r in flows.flow_json_decode(spark, folder).collect()), key=str)
+    assert got == expected
+
+
+@pytest.mark.parametrize("name", FOLDERS)
+def test_flow_pairs_first_seen_and_estimate(spark, data_root, name):
+    folder = f"{data_root}/{name}"
+    decoded = _decoded(_table(folder, "flow_messages"))
+    pairs = {(f, t) for _, f, t, bad in decoded if not bad}
+    assert {tuple(r) for r in flows.flow_distinct_batch(spark, folder).collect()} == pairs
+    records = {}
+    for r, f, t, bad in decoded:
+        if not bad:
+            records.setdefault((f, t), {})[(r["topic_partition"], r["msg_offset"])] = r["ts"]
+    seen = {p: (min(v.values()), len(v)) for p, v in records.items()}
+    got = {(r.flowId, r.requestTime): (r.first_ts, r.occurrences) for r in flows.flow_first_seen(spark, folder).collect()}
+    assert {p: (a.replace(tzinfo=None), n) for p, (a, n) in got.items()} == {
+        p: (a.astimezone(dt.timezone.utc).replace(tzinfo=None), n) for p, (a, n) in seen.items()
+    }
+    estimate = flows.approx_distinct_flows(spark, folder).first().distinct_pairs
+    assert abs(estimate - len(pairs)) <= 0.05 * len(pairs)
+
+
+@pytest.mark.parametrize("name", FOLDERS)
+def test_numeric_flow_outputs(spark, data_root, name):
+    folder = f"{data_root}/{name}"
+    expected = {}
+    for r in _table(folder, "flow_messages"):
+        obj = parse_object(r["value"])
+        if obj is not None and is_number(obj.get("flowId")):
+            fields = {"flowId": float(obj["flowId"])}
+            if is_number(obj.get("requestTime")):
+                fields["requestTime"] = float(obj["requestTime"])
+            ts = r["ts"].astimezone(dt.timezone.utc)
+            millis = int((ts - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) / dt.timedelta(milliseconds=1))
+            expected[(r["topic_partition"], r["msg_offset"])] = (millis, fields)
+    points = flows.flow_metric_points(spark, folder).collect()
+    assert len(points) == sum(1 for r in _table(folder, "flow_messages")
+                              if (o := parse_object(r["value"])) is not None and is_number(o.get("flowId")))
+    for p in points:
+        millis, fields = expected[(p.topic_partition, p.msg_offset)]
+        assert (p.name, p.timestamp, p.fields, p.tags) == ("mem", millis, fields, {})
+    for m in flows.flow_json_publish(spark, folder).collect():
+        assert m.msg_key is None
+        assert json.loads(m.value) == expected[(m.source_partition, m.source_offset)][1]
+    for m in flows.metric_json_publish(spark, folder).collect():
+        millis, fields = expected[(m.source_partition, m.source_offset)]
+        assert json.loads(m.value) == {"name": "mem", "timestamp": millis, "fields": fields, "tags": {}}
+
+
+@pytest.mark.parametrize("name", FOLDERS)
+def test_index_export_and_landing(spark, data_root, name):
+    folder = f"{data_root}/{name}"
+    records = {(r["topic_partition"], r["msg_offset"]): r for r in _table(folder, "flow_messages")}
+    docs = {r.doc_id: json.loads(r.document) for r in flows.message_index_bulk_files(spark, folder).collect()}
+    assert docs == {f"{p}-{o}": {"data": r["value"]} for (p, o), r in records.items()}
+    target = f"{spark.conf.get('spark.checkpoint.dir')}/landing-{name}-{id(docs)}"
+    landed = flows.flow_redelivery_dedup(spark, folder, target).collect()
+    assert sorted((r.topic_partition, r.msg_offset, r.value) for r in landed) == sorted(
+        (p, o, r["value"]) for (p, o), r in records.items()
+    )
+    again = flows.flow_redelivery_dedup(spark, folder, target).count()
+    assert again == len(records)
+
+
+@pytest.mark.parametrize("name", FOLDERS)
+def test_event_jobs(spark, data_root, name):
+    folder = f"{data_root}/{name}"
+    rows = _table(folder, "agent_events")
+    got = Counter((r.id, r.body_text) for r in events.event_body_decode(spark, folder).collect())
+    assert got == Counter((dict(r["headers"]).get("id"), r["body"].decode("utf-8", "replace")) for r in rows)
+    kept = [r for r in rows if dict(r["headers"]).get("id") != "99"]
+    assert events.event_intercept_filter(spark, folder).count() == len(kept)
+    relay = events.event_agent_relay(spark, folder).first()
+    total = sum(len(r["body"]) for r in rows)
+    assert tuple(relay) == (len(rows), total, len(rows), total)
+    days = Counter()
+    sizes = Counter()
+    for r in rows:
+        d = r["received_at"].astimezone(dt.timezone.utc).date()
+        days[d] += 1
+        sizes[d] += len(r["body"])
+    archive = {r.dt: (r.events, r.body_bytes) for r in events.event_dated_archive(spark, folder).collect()}
+    assert archive == {d: (days[d], sizes[d]) for d in days}
+
+
+@pytest.mark.parametrize("name", FOLDERS)
+def test_split_jobs(spark, data_root, name):
+    folder = f"{data_root}/{name}"
+    rows = _table(folder, "text_lines")
+    spaces = sorted((r["line_id"], i + 1, t) for r in rows for i, t in enumerate(java_split(r["value"], " ")))
+    assert sorted(tuple(r) for r in words.space_split_tokens(spark, folder).collect()) == spaces
+    tabs = sorted((r["line_id"], i + 1, t) for r in rows for i, t in enumerate(java_split(r["value"], "\t")))
+    assert sorted(tuple(r) for r in words.tab_split_fields(spark, folder).collect()) == tabs
+    loud = sorted((i, p, t + "!!! Hello World!") for i, p, t in tabs)
+    assert sorted(tuple(r) for r in words.exclaim_tab_fields(spark, folder).collect()) == loud
+    envelopes = {r.line_id: (r.headers, bytes(r.body)) for r in events.text_to_events(spark, folder).collect()}
+    assert envelopes == {r["line_id"]: ({"id": str(r["line_id"])}, r["value"].encode("utf-8")) for r in rows}
+
+
+def test_approximations(spark, sf001):
+    exact_words = words.batch_word_count(spark, sf001).count()
+    estimate = words.approx_distinct_words(spark, sf001).first().distinct_words
+    assert abs(estimate - exact_words) <= 0.05 * exact_words
+    values = sorted(r.parsed for r in lines.valid_integers(spark, sf001).where("valid").collect())
+    n = len(values)
+    for r in lines.approx_int_quantiles(spark, sf001).collect():
+        ranks = [i + 1 for i, v in enumerate(values) if v == r.value]
+        assert ranks and min(abs(k - r.q * n) for k in ranks) <= 0.01 * n
+
+
+def test_tick_sources_follow_table_sizes(spark, sf001):
+    n_ticks = len(_table(sf001, "num_ticks"))
+    seq = sorted(tuple(r) for r in ticks.sequence_ticks(spark, sf001).collect())
+    assert seq == [(i, i) for i in range(1, n_ticks + 1)]
+    draws = ticks.random_word_ticks(spark, sf001, seed=5).collect()
+    assert len(draws) == len(_table(sf001, "text_lines"))
+    for r in draws[:200]:
+        h = int(hashlib.md5(f"5:{r.tick}".encode()).hexdigest()[:8], 16)
+        assert r.word == ["nathan", "mike", "jackson", "golda", "bertels"][h % 5]
+    assert ticks.greeting_event_ticks(spark, sf001).count() == len(_table(sf001, "agent_events"))
+
+
+def test_text_outputs_are_sorted_and_not_overwritten(spark, sf001, scratch_dir):
+    from recordflow.sinks.text import kv_text_sink
+
+    counts = words.batch_word_count(spark, sf001)
+    out = f"{scratch_dir}/counts"
+    kv_text_sink(counts, out, "word", "count")
+    import glob
+
+    written = []
+    for part in sorted(glob.glob(f"{out}/part-*")):
+        with open(part, encoding="utf-8", newline="") as fh:
+            written += [line.rsplit("\t", 1)[0] for line in fh.read().split("\n") if line]
+    assert written == sorted(written, key=lambda s: s.encode("utf-8"))
+    with pytest.raises(Exception):
+        kv_text_sink(counts, out, "word", "count")
