@@ -47,10 +47,17 @@ def dedup_records(df: DataFrame, key: Sequence[str] = RECORD_KEY) -> DataFrame:
 
 
 def first_seen(df: DataFrame, col: str = "value", ts: str = "ts") -> DataFrame:
-    """Per distinct pair: the earliest record time and the number of records."""
-    records = dedup_records(df.select(*RECORD_KEY, ts, col))
-    return good_messages(records, col).groupBy(*FLOW_FIELDS).agg(
-        F.min(ts).alias("first_ts"), F.count(F.lit(1)).alias("occurrences")
+    """Per distinct pair: the earliest record time and the number of records.
+
+    Messages are decoded where they are read, so only the short decoded
+    fields are shuffled. Redelivered copies collapse in a first aggregation
+    keyed by pair and record; the second, keyed by pair alone, is combined
+    map-side, so a pair carried by a large share of records stays cheap.
+    """
+    good = good_messages(df.select(*RECORD_KEY, ts, col), col)
+    per_record = good.groupBy(*FLOW_FIELDS, *RECORD_KEY).agg(F.min(ts).alias("_ts"))
+    return per_record.groupBy(*FLOW_FIELDS).agg(
+        F.min("_ts").alias("first_ts"), F.count(F.lit(1)).alias("occurrences")
     )
 
 

@@ -26,6 +26,15 @@ def drain_sink(df: DataFrame) -> None:
     df.write.format("noop").mode("overwrite").save()
 
 
+def _tail_filter(floors: list[tuple], partition_col: str, ordered_col: str):
+    """``(p = a AND o >= x) OR ...``: only the part of the target a batch can hit."""
+    cond = None
+    for part, floor in floors:
+        term = (F.col(partition_col) == F.lit(part)) & (F.col(ordered_col) >= F.lit(floor))
+        cond = term if cond is None else cond | term
+    return cond
+
+
 def merge_new_keys(
     spark: SparkSession,
     rows: DataFrame,
@@ -33,6 +42,7 @@ def merge_new_keys(
     keys: Sequence[str],
     partition_col: str | None = None,
     ordered_col: str | None = None,
+    max_literal_partitions: int = 1024,
 ) -> int:
     """Upsert-by-insert: append rows whose key is not yet in the target.
 
@@ -40,25 +50,32 @@ def merge_new_keys(
     folder, partitioned by ``partition_col`` when given. When keys grow
     within a partition (like topic offsets), ``ordered_col`` limits the
     existing keys that are read to those at or above the batch's smallest
-    value per partition, so a merge reads the tail of the target, not all
-    of it. Running the same merge twice adds nothing the second time.
-    Returns the number of rows appended.
+    value per partition: the folders of other partitions are pruned and
+    row groups below the floor are skipped by their statistics, so a merge
+    reads the tail of the target, not all of it. Running the same merge
+    twice adds nothing the second time. Returns the number of rows appended.
     """
     keys = list(keys)
-    batch = rows.dropDuplicates(keys).cache()
+    batch = rows.dropDuplicates(keys).persist()
     try:
         if path_exists(spark, target):
             existing = spark.read.parquet(target).select(*keys)
             if partition_col is not None and ordered_col is not None:
-                floors = batch.groupBy(partition_col).agg(F.min(ordered_col).alias("_floor"))
-                # One row per partition of the topic: small and bounded.
-                existing = existing.join(F.broadcast(floors), partition_col).where(
-                    F.col(ordered_col) >= F.col("_floor")
-                ).select(*keys)
+                floors_df = batch.groupBy(partition_col).agg(F.min(ordered_col).alias("_floor"))
+                # One row per partition of the source: a small, bounded table.
+                floors = [(r[0], r[1]) for r in floors_df.limit(max_literal_partitions + 1).collect()]
+                if not floors:
+                    existing = existing.limit(0)
+                elif len(floors) <= max_literal_partitions:
+                    existing = existing.where(_tail_filter(floors, partition_col, ordered_col))
+                else:
+                    existing = existing.join(F.broadcast(floors_df), partition_col).where(
+                        F.col(ordered_col) >= F.col("_floor")
+                    ).select(*keys)
             fresh = batch.join(existing, keys, "left_anti")
         else:
             fresh = batch
-        fresh = fresh.cache()
+        fresh = fresh.persist()
         added = fresh.count()
         writer = fresh.write.mode("append")
         if partition_col is not None:
