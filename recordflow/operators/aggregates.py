@@ -74,3 +74,8 @@ def approx_distinct(df: DataFrame, cols: Sequence[str], rsd: float = 0.01, out:
     """
     key = F.struct(*[F.col(c) for c in cols], *[F.col(c).isNull() for c in cols])
     return df.agg(F.approx_count_distinct(key, rsd).cast("bigint").alias(out))
+
+
+def tokenize_words(df: DataFrame, col: str = "value", keep: Sequence[str] = ()) -> DataFrame:
+    """One ``word`` row per lower-cased ASCII word token of ``col``."""
+    return df.select(*keep, F.explode(word_tokens(col)).alias("word"))

@@ -107,3 +107,14 @@ def metric_records(df: DataFrame, name, ts: str, fields: Column, tags: Column |
             "tags": tags_col,
         }
     )
+
+
+def audit_step(df: DataFrame, step: Step, name: str = "step") -> tuple[DataFrame, Observation, Observation]:
+    """Run one interceptor step with event and byte counters on both sides.
+
+    Returns the output and the two observations; they fill in when the
+    output is written (for example by a drain sink).
+    """
+    entering, before = observed(df, f"{name}_in")
+    leaving, after = observed(intercept(entering, step), f"{name}_out")
+    return leaving, before, after

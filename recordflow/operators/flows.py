@@ -122,3 +122,12 @@ def index_documents(df: DataFrame, id_col, col: str = "value") -> DataFrame:
 def record_doc_id():
     """``partition-offset`` as a stable document id."""
     return F.concat_ws("-", F.col("topic_partition").cast("string"), F.col("msg_offset").cast("string"))
+
+
+def encode_json(df: DataFrame, columns: Sequence[str], out: str = "value", keep_nulls: bool = False) -> DataFrame:
+    """JSON text of the named columns as one object per row.
+
+    Null members are left out unless ``keep_nulls``.
+    """
+    options = {"ignoreNullFields": "false"} if keep_nulls else {}
+    return df.withColumn(out, F.to_json(F.struct(*[F.col(c) for c in columns]), options))

@@ -196,3 +196,15 @@ def range_bucket(df: DataFrame, col: str, max_value: int, n: int, out: str = "bu
     width = max_value // n + 1
     raw = F.floor(F.col(col).cast("double") / F.lit(width))
     return df.withColumn(out, F.least(F.greatest(raw, F.lit(0)), F.lit(n - 1)).cast("int"))
+
+
+def numeric_sort(df: DataFrame, col: str = "value", on_error: str = "fail") -> DataFrame:
+    """Integer lines in ascending numeric order, duplicates kept.
+
+    Empty lines are dropped and the rest parsed strictly; the result is a
+    distributed range sort (part files in order, each sorted).
+    """
+    from recordflow.operators.parsing import drop_empty_lines, parse_int_column
+
+    parsed = parse_int_column(drop_empty_lines(df, col), col, on_error)
+    return parsed.where(F.col(col).isNotNull()).orderBy(F.col(col).asc())

@@ -169,3 +169,15 @@ def keep_field_count(
     for i, name in enumerate(names):
         kept = kept.withColumn(name, F.col("_parts")[i])
     return kept.drop("_parts")
+
+
+def parse_int_column(df: DataFrame, col: str, on_error: str = "fail", out: str | None = None) -> DataFrame:
+    """Replace (or add as ``out``) a text column by its strict 32-bit integer.
+
+    Defaults to failing the job on a bad value, as a hand-written integer
+    parser would; ``"drop"`` skips such rows and ``"keep"`` leaves nulls.
+    """
+    target = out or col
+    parsed = df.withColumn("_parsed", strict_int(col)).withColumn("valid", F.col("_parsed").isNotNull())
+    parsed = _apply_on_error(parsed, on_error, "integer")
+    return parsed.withColumn(target, F.col("_parsed")).drop("_parsed", "valid")

@@ -111,3 +111,8 @@ def digest_outcomes(
     return joined.withColumn(out, F.coalesce(F.col("_hit"), F.lit(False))).drop(
         "_digest", "_hit", "_kuser", "_kdigest"
     )
+
+
+def digest_column(df: DataFrame, col: str, out: str = "digest") -> DataFrame:
+    """Add the lower-case hex MD5 of ``col``'s UTF-8 bytes (null stays null)."""
+    return df.withColumn(out, md5_hex(col))

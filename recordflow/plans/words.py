@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordflow.functions.text import append_suffix, java_split
 from recordflow.operators.aggregates import approx_distinct, explode_words, word_count
 from recordflow.operators.ordering import plan_buckets, running_count
+from recordflow.operators.text import append_suffix, split_on_space, split_on_tab
 from recordflow.plans.tables import table
 
 # DuckDB's lower() uses the simple one-character case mapping; Unicode's
@@ -81,21 +81,14 @@ FROM ({WORD_TOKENS_SQL})
 """
 
 
-def split_fields(spark: SparkSession, folder: str, sep: str, pos: str, out: str) -> DataFrame:
-    """Split lines on a literal separator (trailing empties dropped)."""
-    lines = _lines(spark, folder, "line_id", "value")
-    exploded = lines.select("line_id", F.posexplode(java_split("value", sep)).alias("_p", out))
-    return exploded.select("line_id", (F.col("_p") + 1).cast("int").alias(pos), out)
-
-
 def space_split_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens split at every single space; case and inner empty tokens kept."""
-    return split_fields(spark, folder, " ", "token_pos", "token")
+    return split_on_space(_lines(spark, folder, "line_id", "value"), "value", "token", "token_pos", keep=["line_id"])
 
 
 def tab_split_fields(spark: SparkSession, folder: str) -> DataFrame:
     """Fields split at every tab; one row per field."""
-    return split_fields(spark, folder, "\t", "field_pos", "word")
+    return split_on_tab(_lines(spark, folder, "line_id", "value"), "value", "word", "field_pos", keep=["line_id"])
 
 
 # The two suffix stages of the exclamation pipeline.
@@ -105,8 +98,7 @@ GREETING_SUFFIX = " Hello World!"
 
 def exclaim(df: DataFrame, col: str = "word") -> DataFrame:
     """Pass ``col`` through the ``'!!!'`` stage, then the ``' Hello World!'`` stage."""
-    first = df.withColumn(col, append_suffix(col, EXCLAIM_SUFFIX))
-    return first.withColumn(col, append_suffix(col, GREETING_SUFFIX))
+    return append_suffix(append_suffix(df, col, EXCLAIM_SUFFIX), col, GREETING_SUFFIX)
 
 
 def exclaim_tab_fields(spark: SparkSession, folder: str) -> DataFrame:

@@ -105,3 +105,27 @@ def deliver_partitions(docs: DataFrame, index: str, transport: Transport, batch_
             yield pd.DataFrame({"documents": [len(pending)], "acknowledged": [sum(acks)]})
 
     return entries.mapInPandas(run, "documents long, acknowledged long")
+
+
+def index_sink(
+    docs: DataFrame,
+    index: str,
+    path: str | None = None,
+    transport: Transport | None = None,
+    batch_size: int = 500,
+    id_col: str | None = "doc_id",
+    doc_col: str = "document",
+):
+    """Deliver documents to one index, as bulk files or through a transport.
+
+    With ``path`` the bulk entries are written there (replacing a previous
+    write). With ``transport`` each partition is sent in chunks of
+    ``batch_size`` and the per-chunk acknowledgement counts are returned.
+    Without ``id_col`` the cluster assigns ids and replays duplicate.
+    """
+    if (path is None) == (transport is None):
+        raise ValueError("give exactly one of path or transport")
+    if path is not None:
+        write_bulk_files(docs, path, index, id_col, doc_col)
+        return None
+    return deliver_partitions(docs, index, transport, batch_size, id_col, doc_col)

@@ -48,3 +48,12 @@ def await_all(queries: Sequence[StreamingQuery], timeout_s: float | None = None)
         err = q.exception()
         if err is not None:
             raise RuntimeError(f"streaming query {q.name or q.id} failed: {err}")
+
+
+def run_checkpointed(writer: DataStreamWriter, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Start a query that snapshots offsets and state in ``checkpoint``.
+
+    Restarting with the same folder continues after the last committed
+    batch. Use ``every("1 second")`` for a long-running job.
+    """
+    return start(writer, checkpoint, trigger)
