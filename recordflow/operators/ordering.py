@@ -22,10 +22,11 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from recordflow.workspace import cut_lineage
+
 INT_MIN = -(2**31)
 
 # Rows produced per expansion chunk; chunks are spread across tasks.
@@ -83,7 +84,8 @@ def prefix_before(
     order_cols = list(order_cols)
     lead = order_cols[0]
     if buckets is None:
-        df = df.persist(StorageLevel.MEMORY_AND_DISK)
+        # The input feeds the statistics, the totals and the final window.
+        df = cut_lineage(df)
         buckets = plan_buckets(df, lead)
     with_b = df.withColumn("_b", buckets.of(lead))
     totals = with_b.groupBy("_b").agg(F.sum(weight).alias("_bt"))

@@ -173,3 +173,27 @@ def orphan_memberships(spark: SparkSession, folder: str) -> DataFrame:
         F.col("_g").isNull().alias("missing_group"),
     )
     return flagged.where(F.col("missing_user") | F.col("missing_group"))
+
+
+GROUP_PARENT_CHECK_SQL = """
+SELECT groupid, parent_groupid,
+       parent_groupid = groupid AS self_parent,
+       parent_groupid NOT IN (SELECT groupid FROM sys_group WHERE groupid IS NOT NULL) AS missing_parent
+FROM sys_group
+WHERE parent_groupid IS NOT NULL
+  AND (parent_groupid = groupid OR parent_groupid NOT IN (SELECT groupid FROM sys_group WHERE groupid IS NOT NULL))
+"""
+
+
+def group_parent_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups whose parent is the group itself or names no existing group."""
+    groups = table(spark, folder, "sys_group").select("groupid", "parent_groupid")
+    known = groups.select(F.col("groupid").alias("parent_groupid")).distinct().withColumn("_known", F.lit(True))
+    checked = groups.where(F.col("parent_groupid").isNotNull()).join(known, "parent_groupid", "left")
+    flagged = checked.select(
+        "groupid",
+        "parent_groupid",
+        (F.col("parent_groupid") == F.col("groupid")).alias("self_parent"),
+        F.col("_known").isNull().alias("missing_parent"),
+    )
+    return flagged.where(F.col("self_parent") | F.col("missing_parent"))

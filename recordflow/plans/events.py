@@ -17,7 +17,7 @@ from recordflow.operators.events import (
     observed,
 )
 from recordflow.plans.tables import table
-from recordflow.plans.workspace import run_folder
+from recordflow.workspace import run_folder
 from recordflow.sinks.files import dated_file_sink, drain_sink
 
 EVENT_ID_COUNTS_SQL = "SELECT headers['id'] AS id, count(*) AS events FROM agent_events GROUP BY 1"

@@ -9,7 +9,7 @@ from recordflow.operators.aggregates import line_counts, max_per_key
 from recordflow.operators.ordering import dense_positions, global_row_number, range_bucket
 from recordflow.operators.parsing import drop_empty_lines, parse_int_lines, parse_readings
 from recordflow.plans.tables import table
-from recordflow.plans.workspace import run_folder
+from recordflow.workspace import run_folder
 from recordflow.sinks.text import kv_text_sink, read_kv_text
 
 DUPLICATE_LINE_COUNTS_SQL = """
@@ -165,3 +165,42 @@ def yearly_max_temperature(spark: SparkSession, folder: str) -> DataFrame:
     maxima = max_per_key(readings.where(F.col("valid")), "year", "temperature", "max_temperature")
     kv_text_sink(maxima, f"{base}/maxima", "year", "max_temperature")
     return read_kv_text(spark, f"{base}/maxima", "year", "max_temperature", "string", "int")
+
+
+READING_REJECT_REASONS_SQL = """
+WITH r AS (
+  SELECT value, substr(value, 9) AS t FROM temp_lines WHERE length(value) > 0
+), c AS (
+  SELECT CASE
+    WHEN length(value) < 9 THEN 'short'
+    WHEN regexp_full_match(t, '[+-]?[0-9]+') AND TRY_CAST(t AS INTEGER) IS NULL THEN 'out_of_range'
+    WHEN regexp_full_match(t, '[+-]?[0-9]+') THEN NULL
+    WHEN contains(t, chr(13)) THEN 'carriage_return'
+    WHEN contains(t, ' ') THEN 'space'
+    WHEN contains(t, '.') THEN 'decimal'
+    ELSE 'other' END AS reason
+  FROM r
+)
+SELECT reason, count(*) AS lines FROM c WHERE reason IS NOT NULL GROUP BY reason
+"""
+
+
+def reading_reject_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    """Why non-empty readings fail to parse, with the number of lines per reason.
+
+    Reasons, first match wins: ``short`` (under nine characters),
+    ``out_of_range`` (digits beyond 32 bits), ``carriage_return``, ``space``,
+    ``decimal``, ``other``.
+    """
+    readings = parsed_readings(spark, folder).where(~F.col("valid"))
+    t = F.substr(F.col("value"), F.lit(9))
+    digits = t.rlike(r"\A[+-]?[0-9]+\z")
+    reason = (
+        F.when(F.length("value") < 9, "short")
+        .when(digits, "out_of_range")
+        .when(t.contains("\r"), "carriage_return")
+        .when(t.contains(" "), "space")
+        .when(t.contains("."), "decimal")
+        .otherwise("other")
+    )
+    return readings.groupBy(reason.alias("reason")).agg(F.count(F.lit(1)).alias("lines"))

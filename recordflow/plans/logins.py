@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from recordflow.functions.digest import md5_hex
 from recordflow.operators.relational import credential_pairs, digest_matches, digest_mismatches, digest_outcomes
 from recordflow.plans.tables import table
-from recordflow.plans.workspace import run_folder
+from recordflow.workspace import run_folder
 
 CREDENTIALS_SQL = """
 SELECT line_no, string_split(value, ',')[1] AS "user", string_split(value, ',')[2] AS digest
@@ -99,3 +99,31 @@ def auth_entries_per_user(spark: SparkSession, folder: str) -> DataFrame:
     """Per credential user: lines, and distinct digests (case-sensitive)."""
     creds = credentials(spark, folder)
     return creds.groupBy("user").agg(F.count(F.lit(1)).alias("lines"), F.count_distinct("digest").alias("digests"))
+
+
+LOGIN_ACTIVITY_BY_USER_SQL = f"""
+SELECT u.userid, u.username, coalesce(a.attempts, 0) AS attempts, coalesce(a.successes, 0) AS successes
+FROM sys_user u LEFT JOIN (
+  SELECT username, count(*) AS attempts, count(*) FILTER (WHERE ok) AS successes
+  FROM ({LOGIN_DIGEST_CHECK_SQL}) GROUP BY username
+) a ON a.username = u.username
+"""
+
+
+def login_activity_by_user(spark: SparkSession, folder: str) -> DataFrame:
+    """Per account: login attempts made with exactly its user name, and successes.
+
+    Attempts are counted per name first (map-side combined, so very active
+    users do not skew the join), then joined to the accounts.
+    """
+    per_name = login_outcomes(spark, folder).groupBy("username").agg(
+        F.count(F.lit(1)).alias("attempts"), F.count_if(F.col("ok")).alias("successes")
+    )
+    users = table(spark, folder, "sys_user").select("userid", "username")
+    joined = users.join(per_name, "username", "left")
+    return joined.select(
+        "userid",
+        "username",
+        F.coalesce("attempts", F.lit(0)).cast("bigint").alias("attempts"),
+        F.coalesce("successes", F.lit(0)).cast("bigint").alias("successes"),
+    )

@@ -18,7 +18,7 @@ from recordflow.operators.events import day_summary, with_day
 from recordflow.operators.flows import FLOW_FIELDS, RECORD_KEY, bad_messages, index_documents
 from recordflow.operators.parsing import drop_empty_lines, parse_readings
 from recordflow.operators.relational import in_range
-from recordflow.plans.workspace import run_folder
+from recordflow.workspace import run_folder
 from recordflow.sinks.console import console_sink
 from recordflow.sinks.index import read_bulk_files
 from recordflow.sinks.paths import path_exists

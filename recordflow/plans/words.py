@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recordflow.operators.aggregates import approx_distinct, explode_words, word_count
@@ -104,3 +104,23 @@ def exclaim(df: DataFrame, col: str = "word") -> DataFrame:
 def exclaim_tab_fields(spark: SparkSession, folder: str) -> DataFrame:
     """Tab-separated fields of each line, each passed through both suffix stages."""
     return exclaim(tab_split_fields(spark, folder), "word")
+
+
+TOP_WORDS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY count DESC, word) AS INTEGER) AS rank, word, count
+FROM ({BATCH_WORD_COUNT_SQL})
+ORDER BY count DESC, word
+LIMIT 20
+"""
+
+
+def top_words(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
+    """The ``k`` most frequent words, ties broken by word; a top-k report.
+
+    Spark keeps the best ``k`` per partition and merges them, so only
+    ``k`` rows per partition leave the tasks.
+    """
+    counts = batch_word_count(spark, folder)
+    best = counts.orderBy(F.col("count").desc(), F.col("word").asc()).limit(k)
+    ranked = best.withColumn("rank", F.row_number().over(Window.orderBy(F.col("count").desc(), F.col("word").asc())))
+    return ranked.select(F.col("rank").cast("int").alias("rank"), "word", "count")

@@ -11,17 +11,19 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for outputs, checkpoints and lineage cuts."""
+    sc = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
     if root:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(root)
         return root.rstrip("/")
-    sc = spark.sparkContext
     existing = sc.getCheckpointDir()
     if existing:
         return existing.rstrip("/")
@@ -35,3 +37,13 @@ def shared_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, not yet existing folder for one run of a job."""
     return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared folder and forget how it was computed.
+
+    Later stages that reuse it read the saved copy; losing an executor then
+    costs a re-read, not a re-run of everything before.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
