@@ -68,7 +68,9 @@ def approx_distinct_words(spark: SparkSession, folder: str) -> DataFrame:
 def running_word_occurrence(spark: SparkSession, folder: str) -> DataFrame:
     """For each token in line order, how often its word has occurred so far."""
     lines = _lines(spark, folder, "line_id", "value")
-    buckets = plan_buckets(lines, "line_id", rows_per_bucket=1 << 16)
+    # Ranges of about 65k lines, up to a million of them: a frequent word's
+    # occurrences are numbered in many small windows, not one large one.
+    buckets = plan_buckets(lines, "line_id", rows_per_bucket=1 << 16, max_buckets=1 << 20)
     tokens = explode_words(lines, "value", keep=["line_id"])
     counted = running_count(tokens, "word", ["line_id", "token_pos"], "count", buckets)
     return counted.select("line_id", "token_pos", "word", "count")

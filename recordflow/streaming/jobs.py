@@ -199,13 +199,15 @@ def stream_running_count(
     """
     o1, o2 = order_cols
 
-    # Defined here so it travels to the Python workers by value.
+    # Defined here so it travels to the Python workers by value. A key's rows
+    # of one micro-batch may arrive in several Arrow chunks in any order, so
+    # they are gathered and sorted before numbering; a micro-batch's size is
+    # bounded by the source's rate limits (files or bytes per trigger).
     def count_occurrences(key: tuple, pdfs, state: GroupState):
         seen = state.get[0] if state.exists else 0
-        for pdf in pdfs:
-            if pdf.empty:
-                continue
-            pdf = pdf.sort_values(["_o1", "_o2"], kind="stable")
+        chunks = [pdf for pdf in pdfs if not pdf.empty]
+        if chunks:
+            pdf = pd.concat(chunks, ignore_index=True).sort_values(["_o1", "_o2"], kind="stable")
             counts = pd.RangeIndex(seen + 1, seen + len(pdf) + 1)
             seen = int(counts[-1])
             out = pdf[["_o1", "_o2"]].copy()

@@ -14,6 +14,7 @@ import time
 import uuid
 
 import pyarrow.parquet as pq
+from collections import Counter
 import pytest
 
 from recordflow.plans import events, flows, lines, streams, ticks, words
@@ -125,3 +126,28 @@ def test_tick_total_and_rejects(spark, src, scratch_dir):
     failing = {(r["msg_id"], r["num"]) for r in table if r["num"] is None or not (0 < r["num"] <= 10)}
     got = [tuple(r) for r in rejects.collect()]
     assert len(got) == len(failing) and set(got) == failing
+
+
+def test_running_counts_across_arrow_chunks(spark, scratch_dir):
+    """A word with more rows in one batch than an Arrow chunk is numbered in order."""
+    import pyarrow as pa
+
+    dest = f"{scratch_dir}/in"
+    os.makedirs(dest)
+    lines_ = [(i, "b a" if i % 3 else "a") for i in range(1, 400)]
+    # Rows stored out of line order, as files may hold them.
+    stored = sorted(lines_, key=lambda r: (r[0] * 7919) % 401)
+    pq.write_table(pa.table({"line_id": [i for i, _ in stored], "value": [v for _, v in stored]}),
+                   f"{dest}/text_lines.parquet")
+    old = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        got = streams.stream_word_running_counts(spark, dest, work=f"{scratch_dir}/work").collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", old)
+    seen, expected = Counter(), []
+    for line_id, value in lines_:
+        for pos, word in enumerate(value.split(), start=1):
+            seen[word] += 1
+            expected.append((line_id, pos, word, seen[word]))
+    assert sorted(tuple(r) for r in got) == sorted(expected)
