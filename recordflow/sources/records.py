@@ -16,7 +16,7 @@ PERSON_SCHEMA = T.StructType(
 def records_table(spark: SparkSession, rows: Iterable, schema: T.StructType = PERSON_SCHEMA, view: str | None = None) -> DataFrame:
     """Distribute a small local list of rows and optionally register a view.
 
-    Meant for reference data and tests; large inputs belong in files.
+    Meant for small lookup data and tests; large inputs belong in files.
     """
     df = spark.createDataFrame(list(rows), schema)
     if view:

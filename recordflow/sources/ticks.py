@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from recordflow.functions.digest import seeded_draw
 from recordflow.functions.events import id_header_map, utf8_bytes
 
-# The five names the reference word spout draws from, in its order.
+# The five names the word spout draws from, in its order.
 SPOUT_WORDS = ("nathan", "mike", "jackson", "golda", "bertels")
 
 # Body prefix of the greeting events.

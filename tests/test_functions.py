@@ -57,6 +57,7 @@ def test_suffix_chain(spark):
 
 
 def test_md5_hex_is_lower_case_utf8_digest(spark):
+    # Made-up passwords.
     values = ["", "abc", "pässwörd", None]
     got = _one(spark, values, md5_hex("v"))
     assert got[:3] == [hashlib.md5(v.encode("utf-8")).hexdigest() for v in values[:3]]

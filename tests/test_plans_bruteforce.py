@@ -1,4 +1,4 @@
-"""Jobs without a SQL statement, checked against plain-Python references."""
+"""Jobs without a SQL statement, checked against plain-Python brute force."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from recordflow.plans import events, flows, lines, ticks, words
-from tests.reference import is_number, java_split, member_text, parse_object
+from tests.bruteforce import is_number, java_split, member_text, parse_object
 
 FOLDERS = ["sf0.01", "odd"]
 

@@ -97,7 +97,7 @@ def test_raw_index_one_document_per_line(spark, src, scratch_dir):
 
 
 def test_flow_quarantine(spark, src, scratch_dir):
-    from tests.reference import parse_object
+    from tests.bruteforce import parse_object
 
     got = _run_twice(spark, streams.stream_flow_quarantine, src, "flow_messages", "msg_offset", scratch_dir)
     table = pq.read_table(f"{src}/flow_messages.parquet").to_pylist()
