@@ -210,3 +210,32 @@ def numeric_sort(df: DataFrame, col: str = "value", on_error: str = "fail") -> D
 
     parsed = parse_int_column(drop_empty_lines(df, col), col, on_error)
     return parsed.where(F.col(col).isNotNull()).orderBy(F.col(col).asc())
+
+
+def running_max_before(
+    df: DataFrame,
+    key: str,
+    order_cols: Sequence[str],
+    value: str,
+    out: str = "max_before",
+    buckets: Buckets | None = None,
+) -> DataFrame:
+    """Add ``out``: the largest ``value`` among earlier rows of the same ``key``.
+
+    Earlier means before in ``order_cols`` order (null when there is none).
+    As in :func:`running_count`, a key holding many rows is cut into ranges
+    of the first order column: a per-range maximum and a per-key prefix
+    over those ranges replace one window over all of the key's rows.
+    """
+    order_cols = list(order_cols)
+    lead = order_cols[0]
+    if buckets is None:
+        buckets = plan_buckets(df, lead)
+    with_b = df.withColumn("_b", buckets.of(lead))
+    per = with_b.groupBy(key, "_b").agg(F.max(value).alias("_bm"))
+    earlier = Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per.select(key, "_b", F.max("_bm").over(earlier).alias("_prev"))
+    joined = with_b.join(offsets, on=[key, "_b"], how="inner")
+    within = Window.partitionBy(key, "_b").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
+    # greatest() skips nulls: no earlier range, or first row of its range.
+    return joined.withColumn(out, F.greatest(F.col("_prev"), F.max(value).over(within))).drop("_b", "_prev")

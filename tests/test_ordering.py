@@ -67,3 +67,20 @@ def test_running_sum_matches_sequential(spark, rows, width):
         return (t[0], t[1] is None, t[1] or 0, t[2])
 
     assert sorted(((r.msg_id, r.num, r.total) for r in result), key=order) == sorted(expected, key=order)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.tuples(st.sampled_from(["p", "p", "p", "q"]), st.integers(0, 30), st.one_of(st.none(), st.integers(0, 9))),
+                max_size=60, unique_by=lambda t: (t[0], t[1])),
+       st.integers(1, 7))
+def test_running_max_before_matches_sequential(spark, rows, width):
+    if not rows:
+        return
+    df = spark.createDataFrame(rows, "k string, o long, v long").repartition(3)
+    got = {(r.k, r.o): r.max_before for r in
+           ordering.running_max_before(df, "k", ["o"], "v", buckets=ordering.Buckets(0, width)).collect()}
+    expected = {}
+    for k, o, v in rows:
+        earlier = [v2 for k2, o2, v2 in rows if k2 == k and o2 < o and v2 is not None]
+        expected[(k, o)] = max(earlier) if earlier else None
+    assert got == expected
