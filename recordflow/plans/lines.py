@@ -11,6 +11,7 @@ from recordflow.operators.parsing import drop_empty_lines, parse_int_lines, pars
 from recordflow.plans.tables import table
 from recordflow.workspace import run_folder
 from recordflow.sinks.text import kv_text_sink, read_kv_text
+from recordflow.sources.files import text_scan
 
 DUPLICATE_LINE_COUNTS_SQL = """
 SELECT value AS line, count(*) AS count
@@ -204,3 +205,17 @@ def reading_reject_reasons(spark: SparkSession, folder: str) -> DataFrame:
         .otherwise("other")
     )
     return readings.groupBy(reason.alias("reason")).agg(F.count(F.lit(1)).alias("lines"))
+
+
+def duplicate_line_counts_in_files(spark: SparkSession, text_path: str, out: str | None = None) -> DataFrame:
+    """Count repeated lines of text files, writing ``line<TAB>count`` sorted by line.
+
+    Reads the files line by line (line feeds end lines; carriage returns stay
+    part of a line). The output folder must not exist; by default a new one
+    under the shared work folder is used. Returns the counts read back.
+    """
+    lines_df = text_scan(spark, text_path, line_sep="\n")
+    counts = line_counts(lines_df, "value")
+    out = out or f"{run_folder(spark, 'duplicate-line-counts')}/counts"
+    kv_text_sink(counts, out, "line", "count")
+    return read_kv_text(spark, out, "line", "count", "string", "bigint")

@@ -24,7 +24,7 @@ def kv_text_sink(df: DataFrame, path: str, key: str, value: str, sort: bool = Tr
 def read_kv_text(spark: SparkSession, path: str, key: str, value: str, key_type: str = "string", value_type: str = "bigint") -> DataFrame:
     """Read ``key<TAB>value`` lines back; the last tab separates the value."""
     lines = spark.read.option("lineSep", "\n").text(path)
-    pattern = r"\A(.*)\t([^\t]*)\z"
+    pattern = r"(?s)\A(.*)\t([^\t]*)\z"
     return lines.select(
         F.regexp_extract("value", pattern, 1).cast(key_type).alias(key),
         F.regexp_extract("value", pattern, 2).cast(value_type).alias(value),

@@ -132,3 +132,16 @@ def test_audit_step(spark):
     out, before, after = audit_step(ev, drop_header_step("id", "99"), "t")
     drain_sink(out)
     assert (before.get["events"], before.get["bytes"], after.get["events"], after.get["bytes"]) == (2, 3, 1, 2)
+
+
+def test_line_counts_from_text_files(spark, scratch_dir):
+    from recordflow.plans.lines import duplicate_line_counts_in_files
+
+    src = os.path.join(scratch_dir, "logs")
+    os.makedirs(src)
+    with open(os.path.join(src, "a.log"), "w", encoding="utf-8", newline="") as fh:
+        fh.write("b\na\nb\n\n \nB\nb \n")
+    with open(os.path.join(src, "b.log"), "w", encoding="utf-8", newline="") as fh:
+        fh.write("a\nx\r\n")
+    got = sorted(tuple(r) for r in duplicate_line_counts_in_files(spark, src, os.path.join(scratch_dir, "out")).collect())
+    assert got == [(" ", 1), ("B", 1), ("a", 2), ("b", 2), ("b ", 1), ("x\r", 1)]
