@@ -31,6 +31,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+# Files per micro-batch unless told otherwise: a backlog is worked off in
+# bounded batches (bounded state updates and per-batch work), also when a
+# job is started with an available-now trigger.
+DEFAULT_FILES_PER_TRIGGER = 256
+
+
 def arriving_files_glob(name: str) -> str:
     """Matches ``<name>.parquet`` and later arrivals ``<name>.<anything>.parquet``."""
     return f"{name}{{,.*}}.parquet"
@@ -48,14 +54,12 @@ def stream_table(
     if schema is None:
         schema = spark.read.option("pathGlobFilter", arriving_files_glob(name)).parquet(folder).schema
     reader = spark.readStream.schema(schema).option("pathGlobFilter", arriving_files_glob(name))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = reader.option("maxFilesPerTrigger", max_files_per_trigger or DEFAULT_FILES_PER_TRIGGER)
     return reader.parquet(folder)
 
 
 def stream_files(spark: SparkSession, path: str, schema, fmt: str = "parquet", max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream every file that arrives in a folder, with a fixed schema."""
     reader = spark.readStream.schema(schema).format(fmt)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = reader.option("maxFilesPerTrigger", max_files_per_trigger or DEFAULT_FILES_PER_TRIGGER)
     return reader.load(path)
