@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordflow.functions.json import decode_number_fields, decode_text_fields, looks_like_object
@@ -110,13 +110,14 @@ def field_messages(df: DataFrame, col: str = "value") -> DataFrame:
     )
 
 
-def index_documents(df: DataFrame, id_col, col: str = "value") -> DataFrame:
+def index_documents(df: DataFrame, id_col: Column | str, col: str = "value") -> DataFrame:
     """``(doc_id, document)`` with document ``{"data": <raw message>}``.
 
     A null message becomes JSON null, so every record yields a document.
     """
+    doc_id = F.col(id_col) if isinstance(id_col, str) else id_col
     doc = F.to_json(F.struct(F.col(col).alias("data")), {"ignoreNullFields": "false"})
-    return df.select(id_col.alias("doc_id") if not isinstance(id_col, str) else F.col(id_col).alias("doc_id"), doc.alias("document"))
+    return df.select(doc_id.alias("doc_id"), doc.alias("document"))
 
 
 def record_doc_id():

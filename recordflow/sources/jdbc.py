@@ -6,8 +6,6 @@ its own ``SELECT`` with the pushed-down filters and projected columns.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -95,7 +93,3 @@ def apply_type_overrides(df: DataFrame, custom_schema: str) -> DataFrame:
         cols.append(F.col(name).cast(target).alias(name) if target is not None else F.col(name))
     return df.select(*cols)
 
-
-def select_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Project to ``columns`` in that order."""
-    return df.select(*columns)
