@@ -125,18 +125,50 @@ def expand_counts(df: DataFrame, count: str, start: str, keep: Sequence[str], ou
     )
 
 
+def value_starts(df: DataFrame, col: str, buckets: Buckets = INT32_BUCKETS) -> DataFrame:
+    """``(col, _n, _start)``: each distinct non-null value, its count, and the
+    number of rows with smaller values (so its positions are
+    ``_start + 1 .. _start + _n``)."""
+    counts = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
+    return prefix_before(counts, [col], "_n", "_start", buckets)
+
+
 def global_row_number(df: DataFrame, col: str, out: str = "position", buckets: Buckets = INT32_BUCKETS) -> DataFrame:
     """``(out, col)`` with positions 1..N in ascending ``col`` order.
 
     Equal values take consecutive positions (a row number, not a rank).
     Nulls are left out. The default buckets suit 32-bit integer values.
     """
-    counts = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
-    starts = prefix_before(counts, [col], "_n", "_start", buckets)
-    numbered = expand_counts(starts, "_n", "_start", [col], out)
+    numbered = expand_counts(value_starts(df, col, buckets), "_n", "_start", [col], out)
     return numbered.select(F.col(out).cast("bigint").alias(out), col)
 
 
+def numbered_in_order(df: DataFrame, col: str, out: str = "position", block_rows: int = EXPAND_CHUNK,
+                      buckets: Buckets = INT32_BUCKETS) -> DataFrame:
+    """Like :func:`global_row_number`, but partitioned and sorted by position.
+
+    Positions are cut into fixed blocks of ``block_rows``. Each value's run
+    of positions is split at block edges into pieces; only this small piece
+    table is range-partitioned by block, and every task then generates its
+    blocks' rows in order. Writing the result gives files in position order
+    without shuffling or sorting the N numbered rows.
+    """
+    starts = value_starts(df, col, buckets)
+    total = starts.agg(F.coalesce(F.max(F.col("_start") + F.col("_n")), F.lit(0))).first()[0]
+    blocks = max(1, -(-int(total) // block_rows))
+    first = F.expr(f"_start div {block_rows}")
+    last = F.expr(f"(_start + _n - 1) div {block_rows}")
+    pieces = starts.select(col, "_start", "_n", F.explode(F.sequence(first, last)).alias("_block"))
+    lo = F.greatest(F.col("_start"), F.col("_block") * block_rows)
+    hi = F.least(F.col("_start") + F.col("_n"), (F.col("_block") + 1) * block_rows)
+    pieces = pieces.select(col, "_block", lo.alias("_from"), (hi - lo).alias("_len"))
+    ordered = pieces.repartitionByRange(blocks, "_block", "_from").sortWithinPartitions("_block", "_from")
+    rows = ordered.select(
+        F.explode(F.sequence(F.col("_from") + 1, F.col("_from") + F.col("_len"))).alias(out), col
+    )
+    return rows.select(F.col(out).cast("bigint").alias(out), col)
+
+
 def dense_positions(df: DataFrame, col: str, out: str = "position", buckets: Buckets = INT32_BUCKETS) -> DataFrame:
     """``(out, col)`` numbering each distinct non-null value 1, 2, 3, ..."""
     distinct = df.where(F.col(col).isNotNull()).select(col).distinct().withColumn("_one", F.lit(1))

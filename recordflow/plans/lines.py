@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.operators.aggregates import line_counts, max_per_key
-from recordflow.operators.ordering import dense_positions, global_row_number, range_bucket
+from recordflow.operators.ordering import dense_positions, numbered_in_order, range_bucket
 from recordflow.operators.parsing import drop_empty_lines, parse_int_lines, parse_readings
 from recordflow.plans.tables import table
 from recordflow.workspace import run_folder
@@ -59,8 +59,9 @@ def numbered_integer_sort(spark: SparkSession, folder: str) -> DataFrame:
     parsed = valid_integers(spark, folder)
     base = run_folder(spark, "numbered-integer-sort")
     parsed.where(~F.col("valid")).select("line_id", "value").write.mode("errorifexists").parquet(f"{base}/rejects")
-    numbered = global_row_number(parsed.where(F.col("valid")).select(F.col("parsed").alias("value")), "value")
-    kv_text_sink(numbered, f"{base}/sorted", "position", "value")
+    # Numbered rows come out partitioned and sorted by position already.
+    numbered = numbered_in_order(parsed.where(F.col("valid")).select(F.col("parsed").alias("value")), "value")
+    kv_text_sink(numbered, f"{base}/sorted", "position", "value", sort=False)
     return read_kv_text(spark, f"{base}/sorted", "position", "value", "bigint", "int")
 
 

@@ -84,3 +84,13 @@ def test_running_max_before_matches_sequential(spark, rows, width):
         earlier = [v2 for k2, o2, v2 in rows if k2 == k and o2 < o and v2 is not None]
         expected[(k, o)] = max(earlier) if earlier else None
     assert got == expected
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.sampled_from([358, 358, 358, 358, -7, 0, 1, 2, 65536, 2**31 - 1]), min_size=1, max_size=60),
+       st.integers(min_value=1, max_value=6))
+def test_numbered_in_order_partitions_follow_positions(spark, values, block):
+    df = spark.createDataFrame([(v,) for v in values], "value int").repartition(3)
+    parts = ordering.numbered_in_order(df, "value", block_rows=block).rdd.glom().collect()
+    flat = [tuple(r) for part in parts for r in part]
+    assert flat == [(i + 1, v) for i, v in enumerate(sorted(values))]

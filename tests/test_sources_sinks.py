@@ -145,3 +145,20 @@ def test_line_counts_from_text_files(spark, scratch_dir):
         fh.write("a\nx\r\n")
     got = sorted(tuple(r) for r in duplicate_line_counts_in_files(spark, src, os.path.join(scratch_dir, "out")).collect())
     assert got == [(" ", 1), ("B", 1), ("a", 2), ("b", 2), ("b ", 1), ("x\r", 1)]
+
+
+def test_numbered_text_files_are_in_position_order(spark, scratch_dir):
+    import glob
+
+    from recordflow.operators.ordering import numbered_in_order
+
+    values = [5, 3, 3, 9, -1, 3, 7, 0, 3, 3] * 7
+    df = spark.createDataFrame([(v,) for v in values], "value int").repartition(4)
+    out = os.path.join(scratch_dir, "numbered")
+    kv_text_sink(numbered_in_order(df, "value", block_rows=8), out, "position", "value", sort=False)
+    lines = []
+    for part in sorted(glob.glob(f"{out}/part-*")):
+        with open(part, encoding="utf-8") as fh:
+            lines += fh.read().splitlines()
+    assert lines == [f"{i + 1}\t{v}" for i, v in enumerate(sorted(values))]
+    assert len(glob.glob(f"{out}/part-*")) > 1
