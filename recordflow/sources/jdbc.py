@@ -93,3 +93,15 @@ def apply_type_overrides(df: DataFrame, custom_schema: str) -> DataFrame:
         cols.append(F.col(name).cast(target).alias(name) if target is not None else F.col(name))
     return df.select(*cols)
 
+
+
+def jdbc_scan_sliced(
+    spark: SparkSession, url: str, table: str, column: str, lower: int, upper: int, n: int, **options: str
+) -> DataFrame:
+    """Read a table as ``n`` parallel slices given by explicit WHERE clauses.
+
+    Uses :func:`slice_predicates`, so NULLs and values outside the bounds
+    are read too, each row exactly once.
+    """
+    props = {k: str(v) for k, v in options.items()}
+    return spark.read.jdbc(url, table, predicates=slice_predicates(column, lower, upper, n), properties=props)

@@ -162,3 +162,14 @@ def test_numbered_text_files_are_in_position_order(spark, scratch_dir):
             lines += fh.read().splitlines()
     assert lines == [f"{i + 1}\t{v}" for i, v in enumerate(sorted(values))]
     assert len(glob.glob(f"{out}/part-*")) > 1
+
+
+def test_cli_resolves_jobs():
+    from recordflow.cli import resolve
+    from recordflow.plans.lines import yearly_max_temperature
+
+    assert resolve("lines.yearly_max_temperature") is yearly_max_temperature
+    with pytest.raises(SystemExit):
+        resolve("yearly_max_temperature")
+    with pytest.raises(SystemExit):
+        resolve("lines.nothing_here")
