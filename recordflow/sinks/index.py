@@ -56,6 +56,22 @@ def read_bulk_files(spark, path: str) -> DataFrame:
 Transport = Callable[[list[str]], list[bool]]
 
 
+def retrying(send: Transport, retries: int = 3, backoff_s: float = 0.5) -> Transport:
+    """Retry a transport call with exponential back-off; re-raise when exhausted."""
+
+    def call(entries: list[str]) -> list[bool]:
+        for attempt in range(retries + 1):
+            try:
+                return send(entries)
+            except Exception as err:  # retried; the last failure is raised
+                if attempt == retries:
+                    raise RuntimeError(f"bulk delivery failed after {retries + 1} attempts") from err
+                time.sleep(backoff_s * (2**attempt))
+        return []
+
+    return call
+
+
 def http_bulk_transport(url: str, retries: int = 3, backoff_s: float = 0.5, timeout_s: float = 30.0) -> Transport:
     """A transport that POSTs chunks to a ``_bulk`` endpoint with retries.
 
@@ -65,19 +81,12 @@ def http_bulk_transport(url: str, retries: int = 3, backoff_s: float = 0.5, time
 
     def send(entries: list[str]) -> list[bool]:
         body = ("\n".join(entries) + "\n").encode("utf-8")
-        last_error: Exception | None = None
-        for attempt in range(retries + 1):
-            try:
-                req = urllib.request.Request(url, data=body, headers={"Content-Type": "application/x-ndjson"})
-                with urllib.request.urlopen(req, timeout=timeout_s) as resp:
-                    reply = json.loads(resp.read().decode("utf-8"))
-                return [not next(iter(item.values())).get("error") for item in reply.get("items", [])]
-            except Exception as err:  # retried below, re-raised when exhausted
-                last_error = err
-                time.sleep(backoff_s * (2**attempt))
-        raise RuntimeError(f"bulk delivery failed after {retries + 1} attempts") from last_error
+        req = urllib.request.Request(url, data=body, headers={"Content-Type": "application/x-ndjson"})
+        with urllib.request.urlopen(req, timeout=timeout_s) as resp:
+            reply = json.loads(resp.read().decode("utf-8"))
+        return [not next(iter(item.values())).get("error") for item in reply.get("items", [])]
 
-    return send
+    return retrying(send, retries, backoff_s)
 
 
 def deliver_partitions(docs: DataFrame, index: str, transport: Transport, batch_size: int = 500, id_col: str | None = "doc_id", doc_col: str = "document") -> DataFrame:

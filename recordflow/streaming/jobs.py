@@ -19,7 +19,7 @@ from recordflow.functions.text import append_suffix
 from recordflow.operators.aggregates import distinct_rows, line_counts, word_count
 from recordflow.operators.ordering import running_sum
 from recordflow.sinks.files import merge_new_keys
-from recordflow.sinks.index import write_bulk_files
+from recordflow.sinks.index import Transport, deliver_partitions, write_bulk_files
 from recordflow.sinks.paths import path_exists
 from recordflow.streaming.runner import start
 from recordflow.streaming.state import read_batches, upsert_log, write_batch
@@ -131,6 +131,40 @@ def stream_index(docs: DataFrame, path: str, index: str, checkpoint: str, trigge
     return start(docs.writeStream.foreachBatch(bulk), checkpoint, trigger)
 
 
+def stream_deliver(
+    docs: DataFrame,
+    index: str,
+    transport: Transport,
+    acks_path: str,
+    checkpoint: str,
+    batch_size: int = 500,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Deliver ``(doc_id, document)`` rows live through ``transport``.
+
+    Each micro-batch is sent from the executors in chunks of ``batch_size``
+    (the flush size); the per-batch document and acknowledgement counts are
+    recorded under ``acks_path`` by batch id. If any document stays
+    unacknowledged the batch fails and is not committed, so a restart sends
+    it again; stable document ids make the resend overwrite.
+    """
+
+    def deliver(batch: DataFrame, batch_id: int) -> None:
+        acks = deliver_partitions(batch, index, transport, batch_size).agg(
+            F.coalesce(F.sum("documents"), F.lit(0)).cast("bigint").alias("documents"),
+            F.coalesce(F.sum("acknowledged"), F.lit(0)).cast("bigint").alias("acknowledged"),
+        ).persist()
+        row = acks.first()
+        write_batch(acks, acks_path, batch_id)
+        acks.unpersist()
+        if row["documents"] != row["acknowledged"]:
+            raise RuntimeError(
+                f"batch {batch_id}: {row['documents'] - row['acknowledged']} documents not acknowledged"
+            )
+
+    return start(docs.writeStream.foreachBatch(deliver), checkpoint, trigger)
+
+
 def stream_merge(
     stream: DataFrame,
     target: str,

@@ -151,3 +151,57 @@ def test_running_counts_across_arrow_chunks(spark, scratch_dir):
             seen[word] += 1
             expected.append((line_id, pos, word, seen[word]))
     assert sorted(tuple(r) for r in got) == sorted(expected)
+
+
+def test_live_delivery_records_acknowledgements(spark, src, scratch_dir):
+    from recordflow.operators.flows import index_documents
+    from recordflow.sources.files import stream_table
+    from recordflow.streaming.jobs import stream_deliver
+    from recordflow.streaming.runner import await_all
+    from recordflow.streaming.state import read_batches
+
+    dest = f"{scratch_dir}/in"
+    os.makedirs(dest)
+    _arrive(src, dest, "text_lines", "line_id", range(0, CHUNKS))
+    sent_dir = f"{scratch_dir}/sent"
+    os.makedirs(sent_dir)
+
+    # A stand-in transport made up for this test: stores each chunk in a local
+    # file and acknowledges every document.
+    def store(entries):
+        with open(f"{sent_dir}/{uuid.uuid4().hex}.ndjson", "w", encoding="utf-8") as fh:
+            fh.write("\n".join(entries) + "\n")
+        return [True] * len(entries)
+
+    docs = index_documents(stream_table(spark, dest, "text_lines", 1), "line_id", "value")
+    q = stream_deliver(docs, "messages", store, f"{scratch_dir}/acks", f"{scratch_dir}/ckpt", batch_size=300)
+    await_all([q])
+    acks = read_batches(spark, f"{scratch_dir}/acks").collect()
+    n = pq.read_table(f"{src}/text_lines.parquet").num_rows
+    assert len(acks) == CHUNKS
+    assert sum(r.documents for r in acks) == n == sum(r.acknowledged for r in acks)
+    sent = [line for p in glob.glob(f"{sent_dir}/*.ndjson") for line in open(p, encoding="utf-8").read().splitlines()]
+    assert len(sent) == 2 * n
+
+
+def test_live_delivery_fails_batch_without_acknowledgement(spark, src, scratch_dir):
+    from recordflow.operators.flows import index_documents
+    from recordflow.sources.files import stream_table
+    from recordflow.streaming.jobs import stream_deliver
+    from recordflow.streaming.runner import await_all
+
+    dest = f"{scratch_dir}/in"
+    os.makedirs(dest)
+    _arrive(src, dest, "text_lines", "line_id", range(0, 1))
+
+    # A made-up transport that rejects every document.
+    def reject(entries):
+        return [False] * len(entries)
+
+    docs = index_documents(stream_table(spark, dest, "text_lines"), "line_id", "value")
+    from pyspark.errors import StreamingQueryException
+
+    q = stream_deliver(docs, "messages", reject, f"{scratch_dir}/acks", f"{scratch_dir}/ckpt")
+    with pytest.raises(StreamingQueryException, match="not acknowledged"):
+        await_all([q])
+    assert not glob.glob(f"{scratch_dir}/ckpt/commits/0")
