@@ -11,14 +11,38 @@ from recordflow.functions.times import utc_date
 from recordflow.sinks.paths import path_exists
 
 
-def dated_file_sink(df: DataFrame, path: str | None, ts_col: str, fmt: str = "parquet", mode: str = "errorifexists") -> None:
-    """Write rows under ``dt=yyyy-MM-dd`` folders by the UTC date of ``ts_col``.
+DEFAULT_DAY_PATTERN = "yyyy-MM-dd"
 
-    The target path is required.
+
+def utc_folder_value(df: DataFrame, ts_col: str, pattern: str = DEFAULT_DAY_PATTERN):
+    """The folder value of each row: its UTC date, or UTC time in ``pattern``."""
+    if pattern == DEFAULT_DAY_PATTERN:
+        return utc_date(ts_col)
+    if "Y" in pattern:
+        raise ValueError("use 'yyyy' (calendar year), not week-based 'YYYY'")
+    zone = df.sparkSession.conf.get("spark.sql.session.timeZone")
+    wall = F.convert_timezone(F.lit(zone), F.lit("UTC"), F.col(ts_col).cast("timestamp_ntz"))
+    return F.date_format(wall, pattern)
+
+
+def dated_file_sink(
+    df: DataFrame,
+    path: str | None,
+    ts_col: str,
+    fmt: str = "parquet",
+    mode: str = "errorifexists",
+    pattern: str = DEFAULT_DAY_PATTERN,
+) -> None:
+    """Write rows under ``dt=<value>`` folders by the UTC time of ``ts_col``.
+
+    The default pattern gives ``dt=yyyy-MM-dd`` folders that read back as a
+    date column; other patterns (``yyyy-MM-dd-HH`` for hourly folders) read
+    back as text. The target path is required.
     """
     if not path:
         raise ValueError("dated_file_sink needs a target path")
-    df.withColumn("dt", utc_date(ts_col)).write.mode(mode).partitionBy("dt").format(fmt).save(path)
+    out = df.withColumn("dt", utc_folder_value(df, ts_col, pattern))
+    out.write.mode(mode).partitionBy("dt").format(fmt).save(path)
 
 
 def drain_sink(df: DataFrame) -> None:

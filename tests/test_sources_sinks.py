@@ -173,3 +173,19 @@ def test_cli_resolves_jobs():
         resolve("yearly_max_temperature")
     with pytest.raises(SystemExit):
         resolve("lines.nothing_here")
+
+
+def test_dated_sink_hourly_pattern_in_utc(spark, scratch_dir):
+    import datetime as dt
+
+    df = spark.createDataFrame([(dt.datetime(2019, 12, 30, 23, 30, tzinfo=dt.timezone.utc), "x")], "ts timestamp, v string")
+    old = spark.conf.get("spark.sql.session.timeZone")
+    out = os.path.join(scratch_dir, "hourly")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        dated_file_sink(df, out, "ts", pattern="yyyy-MM-dd-HH")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert os.path.isdir(os.path.join(out, "dt=2019-12-30-23"))
+    with pytest.raises(ValueError):
+        dated_file_sink(df, os.path.join(scratch_dir, "weekly"), "ts", pattern="YYYY-MM-dd")
