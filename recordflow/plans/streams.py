@@ -95,7 +95,7 @@ def stream_yearly_max(
     rejected = parsed.where(~F.col("valid")).select("line_id", "value")
     await_all(
         [
-            jobs.stream_counts(maxima, f"{w}/updates", f"{w}/checkpoint-max", trigger),
+            jobs.stream_counts(maxima, f"{w}/updates", f"{w}/checkpoint-max", trigger, keys=["year"]),
             jobs.stream_append(rejected, f"{w}/quarantine", f"{w}/checkpoint-quarantine", trigger),
         ],
         timeout_s,

@@ -25,20 +25,32 @@ from recordflow.streaming.runner import start
 from recordflow.streaming.state import read_batches, upsert_log, write_batch
 
 
-def stream_counts(counts: DataFrame, log_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Run a streaming aggregation in update mode into an upsert log."""
-    writer = counts.writeStream.outputMode("update").foreachBatch(upsert_log(log_path))
+def stream_counts(
+    counts: DataFrame,
+    log_path: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    keys: Sequence[str] | None = None,
+    compact_every: int = 50,
+) -> StreamingQuery:
+    """Run a streaming aggregation in update mode into an upsert log.
+
+    ``keys`` are the grouping columns; with them the log is compacted into
+    a snapshot every ``compact_every`` batches.
+    """
+    values = [c for c in counts.columns if keys and c not in keys] if keys else None
+    writer = counts.writeStream.outputMode("update").foreachBatch(upsert_log(log_path, keys, values, compact_every))
     return start(writer, checkpoint, trigger)
 
 
 def stream_word_count(stream: DataFrame, col: str, log_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Cumulative ``(word, count)``; each batch logs the words it changed."""
-    return stream_counts(word_count(stream, col), log_path, checkpoint, trigger)
+    return stream_counts(word_count(stream, col), log_path, checkpoint, trigger, keys=["word"])
 
 
 def stream_line_counts(stream: DataFrame, col: str, log_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Cumulative ``(line, count)`` of non-empty lines."""
-    return stream_counts(line_counts(stream, col), log_path, checkpoint, trigger)
+    return stream_counts(line_counts(stream, col), log_path, checkpoint, trigger, keys=["line"])
 
 
 def stream_distinct(

@@ -20,25 +20,69 @@ def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -
     df.write.mode("overwrite").format(fmt).save(batch_path(path, batch_id))
 
 
-def upsert_log(path: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function logging each batch's updated rows."""
+SNAPSHOT_DIR = "_snapshot"
+
+
+def upsert_log(
+    path: str, keys: Sequence[str] | None = None, values: Sequence[str] | None = None, compact_every: int = 50
+) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function logging each batch's updated rows.
+
+    With ``keys`` and ``values``, every ``compact_every`` batches the latest
+    value of every key is also saved as a snapshot, so reading the state
+    touches one snapshot and the batches after it rather than the whole log.
+    Snapshots are named by batch id, so a replayed batch rewrites its own.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, path, batch_id)
+        if keys and values and compact_every and (batch_id + 1) % compact_every == 0:
+            spark = batch.sparkSession
+            state = latest_per_key(spark, path, keys, values, upto=batch_id)
+            state.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{SNAPSHOT_DIR}/upto={batch_id}")
 
     return write
 
 
 def read_batches(spark: SparkSession, path: str, schema=None) -> DataFrame:
     """All batch folders of a batch-keyed output, with ``batch_id``."""
-    reader = spark.read
+    reader = spark.read.option("basePath", path)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(path)
-
-
-def latest_per_key(spark: SparkSession, path: str, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """The newest logged values of every key of an upsert log."""
+    return reader.parquet(f"{path.rstrip('/')}/{BATCH_COL}=*")
+
+
+def _latest_snapshot(spark: SparkSession, path: str, upto: int | None) -> int | None:
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{SNAPSHOT_DIR}")
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return None
+    ids = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if name.startswith("upto=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            ids.append(int(name[len("upto="):]))
+    ids = [i for i in ids if upto is None or i < upto]
+    return max(ids) if ids else None
+
+
+def latest_per_key(
+    spark: SparkSession, path: str, keys: Sequence[str], values: Sequence[str], upto: int | None = None
+) -> DataFrame:
+    """The newest logged values of every key of an upsert log.
+
+    Starts from the newest complete snapshot (before ``upto`` when given)
+    and applies only the batches logged after it.
+    """
     log = read_batches(spark, path)
+    if upto is not None:
+        log = log.where(F.col(BATCH_COL) <= upto)
+    snap = _latest_snapshot(spark, path, upto)
+    cols = [*keys, *values, BATCH_COL]
+    if snap is not None:
+        base = spark.read.parquet(f"{path.rstrip('/')}/{SNAPSHOT_DIR}/upto={snap}")
+        base = base.select(*keys, *values, F.lit(snap).cast("int").alias(BATCH_COL))
+        log = log.where(F.col(BATCH_COL) > snap).select(*cols).unionByName(base)
     latest = F.max_by(F.struct(*[F.col(v) for v in values]), F.col(BATCH_COL)).alias("_v")
     return log.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])

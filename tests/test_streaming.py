@@ -205,3 +205,19 @@ def test_live_delivery_fails_batch_without_acknowledgement(spark, src, scratch_d
     with pytest.raises(StreamingQueryException, match="not acknowledged"):
         await_all([q])
     assert not glob.glob(f"{scratch_dir}/ckpt/commits/0")
+
+
+def test_upsert_log_compaction(spark, scratch_dir):
+    from recordflow.streaming.state import latest_per_key, upsert_log
+
+    path = f"{scratch_dir}/log"
+    write = upsert_log(path, ["k"], ["n"], compact_every=2)
+    batches = [[("a", 1), ("b", 1)], [("a", 2)], [("c", 1)], [("b", 5)], [("a", 3)]]
+    for i, rows_ in enumerate(batches):
+        write(spark.createDataFrame(rows_, "k string, n long"), i)
+    write(spark.createDataFrame(batches[3], "k string, n long"), 3)  # a replayed batch
+    assert os.path.isdir(f"{path}/_snapshot/upto=1") and os.path.isdir(f"{path}/_snapshot/upto=3")
+    got = {r.k: r.n for r in latest_per_key(spark, path, ["k"], ["n"]).collect()}
+    assert got == {"a": 3, "b": 5, "c": 1}
+    before = {r.k: r.n for r in latest_per_key(spark, path, ["k"], ["n"], upto=2).collect()}
+    assert before == {"a": 2, "b": 1, "c": 1}
