@@ -86,3 +86,36 @@ def text_to_events(spark: SparkSession, folder: str) -> DataFrame:
     """Each text line as an event: header ``id`` = line_id, body = UTF-8 of the line."""
     lines = table(spark, folder, "text_lines").select("line_id", "value")
     return event_envelope(lines, "line_id", "value", keep=["line_id"])
+
+
+EVENT_INGEST_LAG_SQL = """
+WITH e AS (
+  SELECT headers['host'] AS host,
+         CASE WHEN regexp_full_match(headers['timestamp'], '[0-9]+') THEN TRY_CAST(headers['timestamp'] AS BIGINT) END AS sent_ms,
+         epoch_us(received_at) // 1000 AS received_ms
+  FROM agent_events
+)
+SELECT host, count(*) AS events, count(sent_ms) AS stamped,
+       min(received_ms - sent_ms) AS min_lag_ms, max(received_ms - sent_ms) AS max_lag_ms,
+       avg(received_ms - sent_ms) AS avg_lag_ms
+FROM e GROUP BY host
+"""
+
+
+def event_ingest_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ``host`` header: events, events carrying a usable ``timestamp`` header,
+    and the minimum, maximum and mean delay in milliseconds from that time to
+    receipt. The header counts when it is plain decimal digits; events
+    without a host form one group.
+    """
+    ev = _events(spark, folder)
+    stamp = header_value("headers", "timestamp")
+    sent = F.when(stamp.rlike(r"\A[0-9]+\z"), stamp.try_cast("bigint"))
+    lag = F.unix_millis("received_at") - sent
+    return ev.groupBy(header_value("headers", "host").alias("host")).agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count(sent).alias("stamped"),
+        F.min(lag).alias("min_lag_ms"),
+        F.max(lag).alias("max_lag_ms"),
+        F.avg(lag).alias("avg_lag_ms"),
+    )
