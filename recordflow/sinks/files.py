@@ -86,14 +86,16 @@ def merge_new_keys(
             existing = spark.read.parquet(target).select(*keys)
             if partition_col is not None and ordered_col is not None:
                 floors_df = batch.groupBy(partition_col).agg(F.min(ordered_col).alias("_floor"))
-                # One row per partition of the source: a small, bounded table.
+                # Up to max_literal_partitions floors travel as a literal
+                # filter (partition pruning, row-group skipping); beyond that
+                # they are joined, with the strategy left to Spark.
                 floors = [(r[0], r[1]) for r in floors_df.limit(max_literal_partitions + 1).collect()]
                 if not floors:
                     existing = existing.limit(0)
                 elif len(floors) <= max_literal_partitions:
                     existing = existing.where(_tail_filter(floors, partition_col, ordered_col))
                 else:
-                    existing = existing.join(F.broadcast(floors_df), partition_col).where(
+                    existing = existing.join(floors_df, partition_col).where(
                         F.col(ordered_col) >= F.col("_floor")
                     ).select(*keys)
             fresh = batch.join(existing, keys, "left_anti")

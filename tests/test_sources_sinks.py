@@ -189,3 +189,12 @@ def test_dated_sink_hourly_pattern_in_utc(spark, scratch_dir):
     assert os.path.isdir(os.path.join(out, "dt=2019-12-30-23"))
     with pytest.raises(ValueError):
         dated_file_sink(df, os.path.join(scratch_dir, "weekly"), "ts", pattern="YYYY-MM-dd")
+
+
+def test_merge_with_many_partitions_joins_floors(spark, scratch_dir):
+    rows = spark.createDataFrame([(p, o, "v") for p in range(6) for o in range(3)], "p int, o long, v string")
+    target = os.path.join(scratch_dir, "wide")
+    assert merge_new_keys(spark, rows, target, ["p", "o"], "p", "o", max_literal_partitions=2) == 18
+    more = spark.createDataFrame([(p, o, "v") for p in range(6) for o in range(2, 5)], "p int, o long, v string")
+    assert merge_new_keys(spark, more, target, ["p", "o"], "p", "o", max_literal_partitions=2) == 12
+    assert spark.read.parquet(target).count() == 30
