@@ -153,7 +153,8 @@ def numbered_in_order(df: DataFrame, col: str, out: str = "position", block_rows
     blocks' rows in order. Writing the result gives files in position order
     without shuffling or sorting the N numbered rows.
     """
-    starts = value_starts(df, col, buckets)
+    # One row per distinct value, used twice below: saved once, read twice.
+    starts = cut_lineage(value_starts(df, col, buckets))
     total = starts.agg(F.coalesce(F.max(F.col("_start") + F.col("_n")), F.lit(0))).first()[0]
     blocks = max(1, -(-int(total) // block_rows))
     first = F.expr(f"_start div {block_rows}")
