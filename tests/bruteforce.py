@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import math
+import re
 from decimal import Decimal
 
 
@@ -56,10 +57,15 @@ def _json_text(v) -> str:
     if isinstance(v, float):
         return double_text(v)
     if isinstance(v, str):
-        return json.dumps(v, ensure_ascii=False)
+        return _json_string(v)
     if isinstance(v, list):
         return "[" + ",".join(_json_text(x) for x in v) + "]"
-    return "{" + ",".join(json.dumps(k, ensure_ascii=False) + ":" + _json_text(x) for k, x in v.items()) + "}"
+    return "{" + ",".join(_json_string(k) + ":" + _json_text(x) for k, x in v.items()) + "}"
+
+
+def _json_string(s: str) -> str:
+    # Control characters escape as \u00XX with upper-case hex, as the JVM writes them.
+    return re.sub(r"\\u00([0-9a-f]{2})", lambda m: "\\u00" + m.group(1).upper(), json.dumps(s, ensure_ascii=False))
 
 
 def member_text(obj: dict, name: str):
