@@ -59,7 +59,11 @@ def stream_word_count(
     spark: SparkSession, folder: str, work: str | None = None, trigger: dict | None = None,
     max_files_per_trigger: int | None = None, timeout_s: float | None = None,
 ) -> DataFrame:
-    """Cumulative word counts of the text line stream, kept across restarts."""
+    """Cumulative word counts of the text line stream, kept across restarts.
+
+    Runs until the available input is processed; for a long-running job pass
+    ``trigger=every("1 second")`` to commit offsets and state every second.
+    """
     w = _work(spark, "stream-word-count", work)
     use_rocksdb_state(spark)
     src = _source(spark, folder, "text_lines", max_files_per_trigger).select("value")
@@ -184,6 +188,7 @@ def stream_flow_distinct(
 
     The distinct pairs come from SQL over the registered table; messages
     that are not JSON objects are quarantined with partition and offset.
+    For a long-running job pass ``trigger=every("5 seconds")``.
     """
     w = _work(spark, "stream-flow-distinct", work)
     use_rocksdb_state(spark)

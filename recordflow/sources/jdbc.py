@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# Rows fetched per round trip; some drivers otherwise buffer a whole slice.
+DEFAULT_FETCH_SIZE = 10_000
+
+
 def jdbc_scan(
     spark: SparkSession,
     url: str,
@@ -38,6 +42,7 @@ def jdbc_scan(
             .option("upperBound", str(upper_bound))
             .option("numPartitions", str(num_partitions))
         )
+    options.setdefault("fetchsize", str(DEFAULT_FETCH_SIZE))
     for key, value in options.items():
         reader = reader.option(key, value)
     return reader.load()
@@ -103,5 +108,5 @@ def jdbc_scan_sliced(
     Uses :func:`slice_predicates`, so NULLs and values outside the bounds
     are read too, each row exactly once.
     """
-    props = {k: str(v) for k, v in options.items()}
+    props = {"fetchsize": str(DEFAULT_FETCH_SIZE), **{k: str(v) for k, v in options.items()}}
     return spark.read.jdbc(url, table, predicates=slice_predicates(column, lower, upper, n), properties=props)
