@@ -103,15 +103,21 @@ def prefix_before(
 def expand_counts(df: DataFrame, count: str, start: str, keep: Sequence[str], out: str = "k") -> DataFrame:
     """Turn each row with ``count = c`` into rows ``k = 1..c`` (plus ``start``).
 
-    ``out`` gets ``start + k``. Large counts are cut into chunks of
+    ``out`` gets ``start + k``. Rows with counts up to ``EXPAND_CHUNK``
+    expand where they are. Larger counts are cut into chunks of
     ``EXPAND_CHUNK`` rows that are redistributed before expansion, so no
-    task expands more than one chunk's rows from a single input row.
+    task expands more than one chunk's rows from a single input row, and
+    only those few rows are shuffled.
     """
     keep = list(keep)
-    chunks = df.select(
+    c, s = F.col(count), F.col(start)
+    small = df.where(c <= EXPAND_CHUNK).select(
+        *keep, F.explode(F.sequence(s + 1, s + c)).alias(out)
+    )
+    chunks = df.where(c > EXPAND_CHUNK).select(
         *keep,
-        F.col(start).alias("_s"),
-        F.col(count).alias("_c"),
+        s.alias("_s"),
+        c.alias("_c"),
         F.explode(F.sequence(F.lit(0).cast("bigint"), F.expr(f"(`{count}` - 1) div {EXPAND_CHUNK}"))).alias("_k"),
     ).select(
         *keep,
@@ -119,10 +125,11 @@ def expand_counts(df: DataFrame, count: str, start: str, keep: Sequence[str], ou
         F.least(F.lit(EXPAND_CHUNK).cast("bigint"), F.col("_c") - F.col("_k") * EXPAND_CHUNK).alias("_len"),
     )
     spread = chunks.repartition(_spread_parallelism(df), *keep, "_from")
-    return spread.select(
+    large = spread.select(
         *keep,
         F.explode(F.sequence(F.col("_from") + 1, F.col("_from") + F.col("_len"))).alias(out),
     )
+    return small.unionByName(large)
 
 
 def value_starts(df: DataFrame, col: str, buckets: Buckets = INT32_BUCKETS) -> DataFrame:
