@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from recordflow.operators.ordering import running_sum
 from recordflow.operators.relational import in_range, validate_rows
 from recordflow.plans.tables import table
-from recordflow.sources.ticks import SPOUT_WORDS, event_source, sequence_source, tick_range, word_source
+from recordflow.sources.ticks import SOURCE_WORDS, event_source, sequence_source, tick_range, word_source
 
 # Numbers in (ACCEPT_LOW, ACCEPT_HIGH] are accepted.
 ACCEPT_LOW = 0
@@ -44,7 +44,7 @@ def sequence_ticks(spark: SparkSession, folder: str) -> DataFrame:
     return sequence_source(tick_range(spark, _count(spark, folder, "num_ticks")))
 
 
-def random_word_ticks(spark: SparkSession, folder: str, seed: int = 42, words=SPOUT_WORDS) -> DataFrame:
+def random_word_ticks(spark: SparkSession, folder: str, seed: int = 42, words=SOURCE_WORDS) -> DataFrame:
     """One reproducible word per tick 1..N, N being the text line count."""
     return word_source(tick_range(spark, _count(spark, folder, "text_lines")), seed, words)
 

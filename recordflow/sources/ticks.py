@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from recordflow.functions.digest import seeded_draw
 from recordflow.functions.events import id_header_map, utf8_bytes
 
-# The five names the word spout draws from, in its order.
-SPOUT_WORDS = ("nathan", "mike", "jackson", "golda", "bertels")
+# The five names the word source draws from, in its order.
+SOURCE_WORDS = ("nathan", "mike", "jackson", "golda", "bertels")
 
 # Body prefix of the greeting events.
 GREETING = "Hello World :"
@@ -28,7 +28,7 @@ def sequence_source(ticks: DataFrame, tick: str = "tick") -> DataFrame:
     return ticks.select(n.alias("msg_id"), n.alias("num"))
 
 
-def word_source(ticks: DataFrame, seed: int, words: Sequence[str] = SPOUT_WORDS, tick: str = "tick") -> DataFrame:
+def word_source(ticks: DataFrame, seed: int, words: Sequence[str] = SOURCE_WORDS, tick: str = "tick") -> DataFrame:
     """One word per tick: ``words[draw(seed:tick) mod len(words)]``."""
     if not words:
         raise ValueError("words must not be empty")

@@ -15,7 +15,7 @@ from recordflow.operators.events import (
 )
 from recordflow.operators.flows import decode_json, field_messages, flow_metric_points, flow_pairs, index_documents
 from recordflow.sinks.files import drain_sink
-from recordflow.sources.ticks import SPOUT_WORDS, event_source, sequence_source, tick_range, word_source
+from recordflow.sources.ticks import SOURCE_WORDS, event_source, sequence_source, tick_range, word_source
 
 
 def _events(spark):
@@ -109,7 +109,7 @@ def test_tick_sources(spark):
     words = {r.tick: r.word for r in word_source(ticks, 3).collect()}
     for t, w in words.items():
         h = int(hashlib.md5(f"3:{t}".encode()).hexdigest()[:8], 16)
-        assert w == SPOUT_WORDS[h % 5]
+        assert w == SOURCE_WORDS[h % 5]
     for r in event_source(ticks, 3).collect():
         i = int(hashlib.md5(f"3:id:{r.tick}".encode()).hexdigest()[:8], 16) % 100
         n = int(hashlib.md5(f"3:body:{r.tick}".encode()).hexdigest()[:8], 16) % 100
