@@ -3,7 +3,9 @@
 Each job reads its table as a stream (``<table>.parquet`` and later files
 ``<table>.<part>.parquet``), runs until the available input is processed
 (or with the given trigger), and returns its final result read back from
-its outputs. Passing the same ``work`` folder again resumes from the
+its outputs. The flow jobs read a live topic instead when given ``topic``,
+the Kafka source options (``{"kafka.bootstrap.servers": ..., "subscribe":
+...}``). Passing the same ``work`` folder again resumes from the
 checkpoints there, so only new files are processed.
 """
 
@@ -23,7 +25,7 @@ from recordflow.sinks.console import console_sink
 from recordflow.sinks.index import read_bulk_files
 from recordflow.sinks.paths import path_exists
 from recordflow.sources.files import stream_table
-from recordflow.sources.topics import json_topic_table
+from recordflow.sources.topics import json_topic_table, topic_source
 from recordflow.streaming import jobs
 from recordflow.streaming.runner import AVAILABLE_NOW, await_all, use_rocksdb_state
 from recordflow.streaming.state import latest_per_key, read_batches, write_batch
@@ -55,6 +57,13 @@ def _source(spark, folder, name, max_files):
     return stream_table(spark, folder, name, max_files)
 
 
+def _records(spark: SparkSession, folder: str, max_files: int | None, topic: dict | None) -> DataFrame:
+    """Flow records from a broker when ``topic`` options are given, else from files."""
+    if topic:
+        return topic_source(spark, "kafka", **topic)
+    return _source(spark, folder, "flow_messages", max_files)
+
+
 def stream_word_count(
     spark: SparkSession, folder: str, work: str | None = None, trigger: dict | None = None,
     max_files_per_trigger: int | None = None, timeout_s: float | None = None,
@@ -183,6 +192,7 @@ def word_count_index_fan_out(
 def stream_flow_distinct(
     spark: SparkSession, folder: str, work: str | None = None, trigger: dict | None = None,
     max_files_per_trigger: int | None = None, timeout_s: float | None = None, view: str = "flows",
+    topic: dict | None = None,
 ) -> DataFrame:
     """Register the topic as table ``view`` and emit each distinct pair once.
 
@@ -192,7 +202,7 @@ def stream_flow_distinct(
     """
     w = _work(spark, "stream-flow-distinct", work)
     use_rocksdb_state(spark)
-    src = _source(spark, folder, "flow_messages", max_files_per_trigger)
+    src = _records(spark, folder, max_files_per_trigger, topic)
     json_topic_table(src, view, FLOW_FIELDS)
     pairs = spark.sql(f"SELECT flowId, requestTime FROM {view}")
     bad = bad_messages(src.select(*RECORD_KEY, "value")).dropDuplicates(list(RECORD_KEY))
@@ -209,10 +219,11 @@ def stream_flow_distinct(
 def stream_flow_landing(
     spark: SparkSession, folder: str, work: str | None = None, trigger: dict | None = None,
     max_files_per_trigger: int | None = None, timeout_s: float | None = None,
+    topic: dict | None = None,
 ) -> DataFrame:
     """Land the topic into a table with one row per (partition, offset)."""
     w = _work(spark, "stream-flow-landing", work)
-    src = _source(spark, folder, "flow_messages", max_files_per_trigger).select(*RECORD_KEY, "ts", "msg_key", "value")
+    src = _records(spark, folder, max_files_per_trigger, topic).select(*RECORD_KEY, "ts", "msg_key", "value")
     q = jobs.stream_merge(src, f"{w}/landed", list(RECORD_KEY), f"{w}/checkpoint", "topic_partition", "msg_offset", trigger)
     await_all([q], timeout_s)
     landed = _read_parquet(
@@ -224,11 +235,12 @@ def stream_flow_landing(
 def stream_flow_quarantine(
     spark: SparkSession, folder: str, work: str | None = None, trigger: dict | None = None,
     max_files_per_trigger: int | None = None, timeout_s: float | None = None,
+    topic: dict | None = None,
 ) -> DataFrame:
     """Pass JSON-object messages on and quarantine the rest, once per record."""
     w = _work(spark, "stream-flow-quarantine", work)
     use_rocksdb_state(spark)
-    src = _source(spark, folder, "flow_messages", max_files_per_trigger).select(*RECORD_KEY, "ts", "msg_key", "value")
+    src = _records(spark, folder, max_files_per_trigger, topic).select(*RECORD_KEY, "ts", "msg_key", "value")
     decoded = decode_text_fields("value", FLOW_FIELDS)
     good = src.where(~decoded["corrupt"])
     bad = src.where(decoded["corrupt"]).select(*RECORD_KEY, "value").dropDuplicates(list(RECORD_KEY))

@@ -198,3 +198,9 @@ def test_merge_with_many_partitions_joins_floors(spark, scratch_dir):
     more = spark.createDataFrame([(p, o, "v") for p in range(6) for o in range(2, 5)], "p int, o long, v string")
     assert merge_new_keys(spark, more, target, ["p", "o"], "p", "o", max_literal_partitions=2) == 12
     assert spark.read.parquet(target).count() == 30
+
+
+def test_broker_source_is_wired_to_the_kafka_format(spark):
+    # No broker connector is installed here: the reader must ask for it by name.
+    with pytest.raises(Exception, match="(?i)kafka"):
+        topic_source(spark, "kafka", **{"kafka.bootstrap.servers": "localhost:1", "subscribe": "flows"})
