@@ -35,10 +35,14 @@ EXPAND_CHUNK = 1 << 20
 
 @dataclass(frozen=True)
 class Buckets:
-    """Fixed-width ranges of an integral key: ``(key - low) div width``."""
+    """Fixed-width ranges of an integral key: ``(key - low) div width``.
+
+    ``count`` is the number of ranges when known.
+    """
 
     low: int
     width: int
+    count: int | None = None
 
     def of(self, col: str) -> Column:
         return F.expr(f"(cast(`{col}` as bigint) - ({self.low})) div {self.width}")
@@ -46,7 +50,7 @@ class Buckets:
 
 # 32-bit integers in 65,536 ranges of 65,536 values: no statistics needed,
 # at most 65,536 distinct values per range and 65,536 ranges.
-INT32_BUCKETS = Buckets(INT_MIN, 1 << 16)
+INT32_BUCKETS = Buckets(INT_MIN, 1 << 16, 1 << 16)
 
 
 def plan_buckets(df: DataFrame, col: str, rows_per_bucket: int = 1 << 20, max_buckets: int = 1 << 16) -> Buckets:
@@ -58,11 +62,11 @@ def plan_buckets(df: DataFrame, col: str, rows_per_bucket: int = 1 << 20, max_bu
     row = df.agg(F.min(col).alias("lo"), F.max(col).alias("hi"), F.count(F.lit(1)).alias("n")).first()
     lo, hi, n = row["lo"], row["hi"], row["n"]
     if lo is None or n == 0:
-        return Buckets(0, 1)
+        return Buckets(0, 1, 1)
     lo, hi = int(lo), int(hi)
     count = min(max_buckets, max(1, math.ceil(n / rows_per_bucket)))
     width = max(1, math.ceil((hi - lo + 1) / count))
-    return Buckets(lo, width)
+    return Buckets(lo, width, (hi - lo) // width + 1)
 
 
 def _spread_parallelism(df: DataFrame) -> int:
@@ -87,6 +91,10 @@ def prefix_before(
         # The input feeds the statistics, the totals and the final window.
         df = cut_lineage(df)
         buckets = plan_buckets(df, lead)
+    if buckets.count == 1:
+        # One range of at most rows_per_bucket rows: a plain window suffices.
+        earlier_rows = Window.orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
+        return df.withColumn(out, F.coalesce(F.sum(weight).over(earlier_rows), F.lit(0)).cast("bigint"))
     with_b = df.withColumn("_b", buckets.of(lead))
     totals = with_b.groupBy("_b").agg(F.sum(weight).alias("_bt"))
     before_bucket = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
@@ -218,6 +226,9 @@ def running_count(
     lead = order_cols[0]
     if buckets is None:
         buckets = plan_buckets(df, lead)
+    if buckets.count == 1:
+        # One range: each key's rows are already bounded by the range size.
+        return df.withColumn(out, F.row_number().over(Window.partitionBy(key).orderBy(*order_cols)).cast("bigint"))
     with_b = df.withColumn("_b", buckets.of(lead))
     per = with_b.groupBy(key, "_b").agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
@@ -271,6 +282,9 @@ def running_max_before(
     lead = order_cols[0]
     if buckets is None:
         buckets = plan_buckets(df, lead)
+    if buckets.count == 1:
+        earlier_rows = Window.partitionBy(key).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
+        return df.withColumn(out, F.max(value).over(earlier_rows))
     with_b = df.withColumn("_b", buckets.of(lead))
     per = with_b.groupBy(key, "_b").agg(F.max(value).alias("_bm"))
     earlier = Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)

@@ -327,14 +327,17 @@ def stream_word_running_counts(
     spark: SparkSession, folder: str, work: str | None = None, trigger: dict | None = None,
     max_files_per_trigger: int | None = None, timeout_s: float | None = None,
 ) -> DataFrame:
-    """For every streamed word occurrence, its word's count so far."""
+    """For every streamed word occurrence, its word's count so far.
+
+    Lines must arrive in ``line_id`` order (files in order of arrival).
+    """
     w = _work(spark, "stream-word-running-counts", work)
-    use_rocksdb_state(spark)
     src = _source(spark, folder, "text_lines", max_files_per_trigger).select("line_id", "value")
     tokens = explode_words(src, "value", keep=["line_id"])
-    q = jobs.stream_running_count(tokens, "word", ["line_id", "token_pos"], f"{w}/counts", f"{w}/checkpoint", trigger)
-    await_all([q], timeout_s)
-    return _read_parquet(spark, f"{w}/counts", "line_id bigint, token_pos int, word string, count bigint").select(
-        "line_id", "token_pos", "word", "count"
+    q = jobs.stream_running_count(
+        tokens, "word", ["line_id", "token_pos"], f"{w}/counts", f"{w}/state", f"{w}/checkpoint", trigger
     )
-
+    await_all([q], timeout_s)
+    if not path_exists(spark, f"{w}/counts"):
+        return spark.createDataFrame([], "line_id bigint, token_pos int, word string, count bigint")
+    return read_batches(spark, f"{w}/counts").select("line_id", "token_pos", "word", "count")

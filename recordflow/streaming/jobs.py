@@ -9,20 +9,19 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from recordflow.functions.text import append_suffix
 from recordflow.operators.aggregates import distinct_rows, line_counts, word_count
-from recordflow.operators.ordering import running_sum
+from recordflow.operators.ordering import running_count, running_sum
 from recordflow.sinks.files import merge_new_keys
 from recordflow.sinks.index import Transport, deliver_partitions, write_bulk_files
 from recordflow.sinks.paths import path_exists
 from recordflow.streaming.runner import start
-from recordflow.streaming.state import read_batches, upsert_log, write_batch
+from recordflow.streaming.state import latest_per_key, read_batches, upsert_log, write_batch
 
 
 def stream_counts(
@@ -232,42 +231,48 @@ def stream_running_sum(
     return start(stream.writeStream.foreachBatch(process), checkpoint, trigger)
 
 
-RUNNING_COUNT_STATE = "seen long"
-
-
 def stream_running_count(
-    stream: DataFrame, key: str, order_cols: Sequence[str], path: str, checkpoint: str, trigger: dict | None = None
+    stream: DataFrame,
+    key: str,
+    order_cols: Sequence[str],
+    path: str,
+    state_path: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    compact_every: int = 50,
 ) -> StreamingQuery:
-    """For every row, the occurrences of its key so far (kept across restarts).
-
-    Per-key counts live in streaming state; within a batch a key's rows are
-    numbered in ``order_cols`` order (two columns).
+    """For every row, the occurrences of its key so far, kept across restarts.
+
+    Each micro-batch is numbered in ``order_cols`` order with the ranged
+    running count (a frequent key is split over many small windows, never
+    gathered into one task) and offset by the key's count carried from
+    earlier batches. Carried counts live in a batch-keyed log under
+    ``state_path`` (compacted every ``compact_every`` batches) and only the
+    keys present in a batch are read, so a replayed batch reads the same
+    carry and rewrites the same rows. Batches must arrive in order.
     """
-    o1, o2 = order_cols
-
-    # Defined here so it travels to the Python workers by value. A key's rows
-    # of one micro-batch may arrive in several Arrow chunks in any order, so
-    # they are gathered and sorted before numbering; a micro-batch's size is
-    # bounded by the source's rate limits (files or bytes per trigger).
-    def count_occurrences(key: tuple, pdfs, state: GroupState):
-        seen = state.get[0] if state.exists else 0
-        chunks = [pdf for pdf in pdfs if not pdf.empty]
-        if chunks:
-            pdf = pd.concat(chunks, ignore_index=True).sort_values(["_o1", "_o2"], kind="stable")
-            counts = pd.RangeIndex(seen + 1, seen + len(pdf) + 1)
-            seen = int(counts[-1])
-            out = pdf[["_o1", "_o2"]].copy()
-            out.insert(0, "_key", key[0])
-            out["count"] = counts.to_numpy()
-            yield out
-        state.update((seen,))
-
-    keyed = stream.select(F.col(key).alias("_key"), F.col(o1).alias("_o1"), F.col(o2).alias("_o2"))
-    o1_type = stream.schema[o1].dataType.simpleString()
-    o2_type = stream.schema[o2].dataType.simpleString()
-    out_schema = f"_key string, _o1 {o1_type}, _o2 {o2_type}, count long"
-    counted = keyed.groupBy("_key").applyInPandasWithState(
-        count_occurrences, out_schema, RUNNING_COUNT_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    renamed = counted.select(F.col("_o1").alias(o1), F.col("_o2").alias(o2), F.col("_key").alias(key), "count")
-    return stream_append(renamed, path, checkpoint, trigger)
+    order_cols = list(order_cols)
+    save_state = upsert_log(state_path, [key], ["count"], compact_every)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = batch.select(key, *order_cols).persist()
+        present = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+        if path_exists(spark, state_path):
+            carried = latest_per_key(spark, state_path, [key], ["count"], upto=batch_id - 1, only=present)
+            carried = carried.select(key, F.col("count").alias("_carry"))
+        else:
+            empty = T.StructType([rows.schema[key], T.StructField("_carry", T.LongType())])
+            carried = spark.createDataFrame([], empty)
+        numbered = running_count(rows, key, order_cols, "_within")
+        out = numbered.join(carried, key, "left").select(
+            *order_cols, key, (F.coalesce(F.col("_carry"), F.lit(0)) + F.col("_within")).cast("bigint").alias("count")
+        )
+        write_batch(out, path, batch_id)
+        totals = present.join(carried, key, "left").select(
+            key, (F.coalesce(F.col("_carry"), F.lit(0)) + F.col("_n")).cast("bigint").alias("count")
+        )
+        save_state(totals, batch_id)
+        rows.unpersist()
+
+    return start(stream.writeStream.foreachBatch(process), checkpoint, trigger)

@@ -68,12 +68,19 @@ def _latest_snapshot(spark: SparkSession, path: str, upto: int | None) -> int |
 
 
 def latest_per_key(
-    spark: SparkSession, path: str, keys: Sequence[str], values: Sequence[str], upto: int | None = None
+    spark: SparkSession,
+    path: str,
+    keys: Sequence[str],
+    values: Sequence[str],
+    upto: int | None = None,
+    only: DataFrame | None = None,
 ) -> DataFrame:
     """The newest logged values of every key of an upsert log.
 
     Starts from the newest complete snapshot (before ``upto`` when given)
-    and applies only the batches logged after it.
+    and applies only the batches logged up to ``upto`` after it. ``only``
+    (a DataFrame of keys) restricts the result to those keys before any
+    aggregation.
     """
     log = read_batches(spark, path)
     if upto is not None:
@@ -84,5 +91,7 @@ def latest_per_key(
         base = spark.read.parquet(f"{path.rstrip('/')}/{SNAPSHOT_DIR}/upto={snap}")
         base = base.select(*keys, *values, F.lit(snap).cast("int").alias(BATCH_COL))
         log = log.where(F.col(BATCH_COL) > snap).select(*cols).unionByName(base)
+    if only is not None:
+        log = log.join(only.select(*keys), list(keys), "left_semi")
     latest = F.max_by(F.struct(*[F.col(v) for v in values]), F.col(BATCH_COL)).alias("_v")
     return log.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])

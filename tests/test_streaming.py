@@ -128,8 +128,8 @@ def test_tick_total_and_rejects(spark, src, scratch_dir):
     assert len(got) == len(failing) and set(got) == failing
 
 
-def test_running_counts_across_arrow_chunks(spark, scratch_dir):
-    """A word with more rows in one batch than an Arrow chunk is numbered in order."""
+def test_running_counts_with_rows_out_of_order(spark, scratch_dir):
+    """Rows stored out of line order, in small Arrow chunks, are numbered in line order."""
     import pyarrow as pa
 
     dest = f"{scratch_dir}/in"
@@ -221,3 +221,30 @@ def test_upsert_log_compaction(spark, scratch_dir):
     assert got == {"a": 3, "b": 5, "c": 1}
     before = {r.k: r.n for r in latest_per_key(spark, path, ["k"], ["n"], upto=2).collect()}
     assert before == {"a": 2, "b": 1, "c": 1}
+
+
+def test_running_counts_with_compacted_state_and_replay(spark, src, scratch_dir):
+    from recordflow.operators.aggregates import explode_words
+    from recordflow.sources.files import stream_table
+    from recordflow.streaming.jobs import stream_running_count
+    from recordflow.streaming.runner import await_all
+    from recordflow.streaming.state import read_batches
+
+    dest = f"{scratch_dir}/in"
+    os.makedirs(dest)
+    _arrive(src, dest, "text_lines", "line_id", range(0, CHUNKS))
+    work = f"{scratch_dir}/work"
+
+    def run():
+        tokens = explode_words(stream_table(spark, dest, "text_lines", 1).select("line_id", "value"), "value",
+                               keep=["line_id"])
+        q = stream_running_count(tokens, "word", ["line_id", "token_pos"], f"{work}/counts", f"{work}/state",
+                                 f"{work}/ckpt", compact_every=2)
+        await_all([q])
+
+    run()
+    _forget_last_commit(f"{work}/ckpt")
+    run()
+    assert glob.glob(f"{work}/state/_snapshot/upto=*")
+    got = read_batches(spark, f"{work}/counts").select("line_id", "token_pos", "word", "count")
+    assert rows(got.collect()) == rows(words.running_word_occurrence(spark, src).collect())
