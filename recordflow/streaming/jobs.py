@@ -21,7 +21,7 @@ from recordflow.sinks.files import merge_new_keys
 from recordflow.sinks.index import Transport, deliver_partitions, write_bulk_files
 from recordflow.sinks.paths import path_exists
 from recordflow.streaming.runner import start
-from recordflow.streaming.state import latest_per_key, read_batches, upsert_log, write_batch
+from recordflow.streaming.state import batch_path, latest_per_key, read_batches, upsert_log, write_batch
 
 
 def stream_counts(
@@ -215,7 +215,10 @@ def stream_running_sum(
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         carry = 0
-        if path_exists(spark, carry_path):
+        previous = batch_path(carry_path, batch_id - 1)
+        if batch_id > 0 and path_exists(spark, previous):
+            carry = int(spark.read.parquet(previous).first()["total"])
+        elif path_exists(spark, carry_path):
             prior = read_batches(spark, carry_path).where(F.col("batch_id") < batch_id)
             row = prior.orderBy(F.col("batch_id").desc()).select("total").first()
             carry = int(row["total"]) if row is not None else 0
