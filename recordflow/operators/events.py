@@ -82,6 +82,18 @@ def observed(df: DataFrame, name: str, body: str = "body") -> tuple[DataFrame, O
     return out, obs
 
 
+def event_digest(headers: str = "headers", body: str = "body") -> Column:
+    """SHA-256 of an event's headers (as sorted key/value entries) and body.
+
+    The headers are serialised as a JSON array of sorted entries, which can
+    never be a prefix of another such array, followed by the body bytes, so
+    different events give different inputs. Used as a compact identity for
+    seen-event state instead of the full body.
+    """
+    entries = F.to_json(F.array_sort(F.map_entries(F.col(headers))))
+    return F.sha2(F.concat(entries.cast("binary"), F.col(body)), 256)
+
+
 def with_day(df: DataFrame, ts: str, out: str = "dt") -> DataFrame:
     """Add the UTC calendar date of ``ts``."""
     return df.withColumn(out, utc_date(ts))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from recordflow.functions.json import decode_text_fields
 from recordflow.operators.aggregates import explode_words, max_per_key
-from recordflow.operators.events import day_summary, with_day
+from recordflow.operators.events import day_summary, event_digest, with_day
 from recordflow.operators.flows import FLOW_FIELDS, RECORD_KEY, bad_messages, index_documents
 from recordflow.operators.parsing import drop_empty_lines, parse_readings
 from recordflow.operators.relational import in_range
@@ -120,11 +120,17 @@ def stream_event_dedup(
     spark: SparkSession, folder: str, work: str | None = None, trigger: dict | None = None,
     max_files_per_trigger: int | None = None, timeout_s: float | None = None,
 ) -> DataFrame:
-    """Each distinct agent event once; headers compare as key/value sets."""
+    """Each distinct agent event once; headers compare as key/value sets.
+
+    The seen-event state holds the receipt time and a SHA-256 digest of
+    headers and body per event, not the bodies themselves.
+    """
     w = _work(spark, "stream-event-dedup", work)
     use_rocksdb_state(spark)
     src = _source(spark, folder, "agent_events", max_files_per_trigger).select("received_at", "headers", "body")
-    await_all([jobs.stream_distinct(src, f"{w}/events", f"{w}/checkpoint", trigger=trigger)], timeout_s)
+    keyed = src.withColumn("_digest", event_digest("headers", "body"))
+    unique = keyed.dropDuplicates(["received_at", "_digest"]).drop("_digest")
+    await_all([jobs.stream_append(unique, f"{w}/events", f"{w}/checkpoint", trigger)], timeout_s)
     return _read_parquet(
         spark, f"{w}/events", "received_at timestamp, headers map<string,string>, body binary"
     ).select("received_at", "headers", "body")

@@ -114,3 +114,14 @@ def test_tick_sources(spark):
         i = int(hashlib.md5(f"3:id:{r.tick}".encode()).hexdigest()[:8], 16) % 100
         n = int(hashlib.md5(f"3:body:{r.tick}".encode()).hexdigest()[:8], 16) % 100
         assert r.headers == {"id": str(i)} and bytes(r.body) == f"Hello World :{n}".encode()
+
+
+def test_event_digest_ignores_header_order_only(spark):
+    from recordflow.operators.events import event_digest
+
+    rows = [({"id": "1", "h": "x"}, bytearray(b"a")), ({"h": "x", "id": "1"}, bytearray(b"a")),
+            ({"id": "1", "h": "x"}, bytearray(b"b")), ({"id": "1"}, bytearray(b"")), ({}, bytearray(b'[{"key":"id"}]'))]
+    df = spark.createDataFrame(rows, "headers map<string,string>, body binary")
+    digests = [r.d for r in df.select(event_digest().alias("d")).collect()]
+    assert digests[0] == digests[1]
+    assert len(set(digests)) == 4

@@ -8,6 +8,7 @@ last committed batch is also forgotten once so that it is replayed.
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import os
 import time
@@ -83,8 +84,10 @@ def test_stream_equals_batch(spark, src, scratch_dir, label, job, batch, name, o
 def test_event_dedup(spark, src, scratch_dir):
     got = _run_twice(spark, streams.stream_event_dedup, src, "agent_events", "received_at", scratch_dir)
     table = pq.read_table(f"{src}/agent_events.parquet").to_pylist()
-    expected = {(r["received_at"], tuple(sorted(dict(r["headers"]).items())), r["body"]) for r in table}
-    assert got.count() == len(expected)
+    expected = {(r["received_at"].astimezone(dt.timezone.utc).replace(tzinfo=None),
+                 tuple(sorted(dict(r["headers"]).items())), bytes(r["body"])) for r in table}
+    seen = [(r.received_at, tuple(sorted(r.headers.items())), bytes(r.body)) for r in got.collect()]
+    assert len(seen) == len(expected) and set(seen) == expected
 
 
 def test_raw_index_one_document_per_line(spark, src, scratch_dir):
