@@ -197,3 +197,33 @@ def group_parent_check(spark: SparkSession, folder: str) -> DataFrame:
         F.col("_known").isNull().alias("missing_parent"),
     )
     return flagged.where(F.col("self_parent") | F.col("missing_parent"))
+
+
+USER_MEMBERSHIP_COUNTS_SQL = """
+SELECT u.userid, u.username, count(m.id) AS memberships, count(DISTINCT m.groupid) AS groups
+FROM sys_user u LEFT JOIN (
+  SELECT id, userid, groupid FROM sys_user_group WHERE groupid IN (SELECT groupid FROM sys_group)
+) m ON m.userid = u.userid
+GROUP BY u.userid, u.username
+"""
+
+
+def user_membership_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per user: memberships in existing groups and distinct groups (0 when none).
+
+    Memberships are counted per user first (combined map-side, so the very
+    active users stay cheap) and then joined to all users.
+    """
+    groups = table(spark, folder, "sys_group").select("groupid")
+    members = table(spark, folder, "sys_user_group").select("userid", "groupid")
+    live = members.join(groups, "groupid", "left_semi").where(F.col("userid").isNotNull())
+    counts = live.groupBy("userid").agg(
+        F.count(F.lit(1)).alias("memberships"), F.count_distinct("groupid").alias("groups")
+    )
+    users = table(spark, folder, "sys_user").select("userid", "username")
+    return users.join(counts, "userid", "left").select(
+        "userid",
+        "username",
+        F.coalesce("memberships", F.lit(0)).cast("bigint").alias("memberships"),
+        F.coalesce("groups", F.lit(0)).cast("bigint").alias("groups"),
+    )

@@ -119,3 +119,23 @@ def event_ingest_lag(spark: SparkSession, folder: str) -> DataFrame:
         F.max(lag).alias("max_lag_ms"),
         F.avg(lag).alias("avg_lag_ms"),
     )
+
+
+HOURLY_EVENT_VOLUME_SQL = """
+SELECT date_trunc('hour', received_at AT TIME ZONE 'UTC') AS hour_utc, count(*) AS events,
+       coalesce(sum(octet_length(body)), 0) AS body_bytes
+FROM agent_events GROUP BY 1
+"""
+
+
+def hourly_event_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Events and body bytes per UTC hour of receipt (``hour_utc`` as a wall-clock time)."""
+    ev = _events(spark, folder)
+    micros = F.unix_micros("received_at")
+    hour = F.timestamp_micros(micros - F.pmod(micros, F.lit(3_600_000_000)))
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    wall = F.convert_timezone(F.lit(zone), F.lit("UTC"), hour.cast("timestamp_ntz"))
+    return ev.groupBy(wall.alias("hour_utc")).agg(
+        F.count(F.lit(1)).alias("events"),
+        F.coalesce(F.sum(F.length("body")), F.lit(0)).cast("bigint").alias("body_bytes"),
+    )

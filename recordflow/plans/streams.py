@@ -19,7 +19,8 @@ from recordflow.operators.aggregates import explode_words, max_per_key
 from recordflow.operators.events import day_summary, event_digest, with_day
 from recordflow.operators.flows import FLOW_FIELDS, RECORD_KEY, bad_messages, index_documents
 from recordflow.operators.parsing import drop_empty_lines, parse_readings
-from recordflow.operators.relational import in_range
+from recordflow.operators.relational import digest_outcomes, in_range
+from recordflow.plans.logins import credentials
 from recordflow.sinks.console import console_sink
 from recordflow.sinks.index import read_bulk_files
 from recordflow.sinks.paths import path_exists
@@ -347,3 +348,26 @@ def stream_word_running_counts(
     if not path_exists(spark, f"{w}/counts"):
         return spark.createDataFrame([], "line_id bigint, token_pos int, word string, count bigint")
     return read_batches(spark, f"{w}/counts").select("line_id", "token_pos", "word", "count")
+
+
+def stream_login_failures(
+    spark: SparkSession, folder: str, work: str | None = None, trigger: dict | None = None,
+    max_files_per_trigger: int | None = None, timeout_s: float | None = None,
+) -> DataFrame:
+    """Attempts and failed attempts per user name, counted as attempts stream in.
+
+    Each streamed attempt is checked against the credential file, a static
+    table joined to the stream; the per-name counts are kept in state and
+    each batch logs the names it changed. The final state equals the batch
+    failure count.
+    """
+    w = _work(spark, "stream-login-failures", work)
+    use_rocksdb_state(spark)
+    attempts = _source(spark, folder, "login_attempts", max_files_per_trigger).select("attempt_id", "username", "password")
+    outcomes = digest_outcomes(attempts, credentials(spark, folder), "username", "password", "ok")
+    counts = outcomes.groupBy("username").agg(
+        F.count(F.lit(1)).alias("attempts"), F.count_if(~F.col("ok")).alias("failures")
+    )
+    await_all([jobs.stream_counts(counts, f"{w}/updates", f"{w}/checkpoint", trigger, keys=["username"])], timeout_s)
+    return _latest(spark, f"{w}/updates", ["username"], ["attempts", "failures"],
+                   "username string, attempts bigint, failures bigint")

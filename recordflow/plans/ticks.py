@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from recordflow.operators.ordering import running_sum
 from recordflow.operators.relational import in_range, validate_rows
@@ -58,3 +59,23 @@ def tick_acceptance(df: DataFrame) -> DataFrame:
     """Add ``accepted`` for the ``(0, 10]`` rule."""
     return df.withColumn("accepted", in_range("num", ACCEPT_LOW, ACCEPT_HIGH))
 
+
+
+TICK_REDELIVERY_REPORT_SQL = """
+SELECT count(*) AS messages, CAST(sum(n) AS BIGINT) AS deliveries,
+       count(*) FILTER (WHERE n > 1) AS redelivered, CAST(coalesce(max(n), 0) AS BIGINT) AS max_copies
+FROM (SELECT msg_id, count(*) AS n FROM num_ticks GROUP BY msg_id)
+"""
+
+
+def tick_redelivery_report(spark: SparkSession, folder: str) -> DataFrame:
+    """One row: distinct messages, rows delivered, messages delivered more than
+    once, and the most copies of one message. Copies are counted per id
+    (combined map-side) before the single summary row."""
+    per_id = _ticks(spark, folder).groupBy("msg_id").agg(F.count(F.lit(1)).alias("_n"))
+    return per_id.agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("deliveries"),
+        F.count_if(F.col("_n") > 1).alias("redelivered"),
+        F.coalesce(F.max("_n"), F.lit(0)).cast("bigint").alias("max_copies"),
+    )

@@ -45,9 +45,11 @@ def _forget_last_commit(checkpoint: str) -> None:
         os.remove(crc)
 
 
-def _run_twice(spark, job, src, name, order, scratch, replay_checkpoint=None):
+def _run_twice(spark, job, src, name, order, scratch, replay_checkpoint=None, static=()):
     dest = f"{scratch}/in-{uuid.uuid4().hex[:6]}"
     os.makedirs(dest)
+    for table in static:
+        pq.write_table(pq.read_table(f"{src}/{table}.parquet"), f"{dest}/{table}.parquet")
     work = f"{scratch}/work"
     _arrive(src, dest, name, order, range(0, CHUNKS // 2))
     job(spark, dest, work=work, max_files_per_trigger=1).collect()
@@ -251,3 +253,11 @@ def test_running_counts_with_compacted_state_and_replay(spark, src, scratch_dir)
     assert glob.glob(f"{work}/state/_snapshot/upto=*")
     got = read_batches(spark, f"{work}/counts").select("line_id", "token_pos", "word", "count")
     assert rows(got.collect()) == rows(words.running_word_occurrence(spark, src).collect())
+
+
+def test_stream_login_failures_equal_batch(spark, src, scratch_dir):
+    from recordflow.plans import logins
+
+    streamed = _run_twice(spark, streams.stream_login_failures, src, "login_attempts", "attempt_id", scratch_dir,
+                          "checkpoint", static=("auth_lines",))
+    assert rows(streamed.collect()) == rows(logins.login_failures_by_user(spark, src).collect())
