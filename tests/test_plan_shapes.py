@@ -17,7 +17,9 @@ BATCH_JOBS = [
     logins.login_digest_matches, logins.login_digest_mismatches, logins.login_failures_by_user,
     flows.flow_json_decode, flows.flow_first_seen, flows.flow_metric_points, flows.late_flow_records,
     events.event_body_decode, events.intercept_audit_counts, events.text_to_events,
-    ticks.tick_running_total_batch,
+    ticks.tick_running_total_batch, ticks.tick_redelivery_report,
+    accounts.user_membership_counts, accounts.group_parent_check, logins.login_activity_by_user,
+    events.hourly_event_volume, events.event_ingest_lag, words.top_words, flows.flow_redelivery_report,
 ]
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")

@@ -62,3 +62,21 @@ def test_java_split(spark, values, sep):
 @given(LINES)
 def test_lower_agrees_with_python(spark, values):
     assert _column(spark, values, F.lower("v")) == [v.lower() for v in values]
+
+
+PERSON_ALPHABET = list("ab ,,,0123456789+-.\"") + ["é", "\t"]
+PERSON_LINES = st.lists(st.text(alphabet=st.sampled_from(PERSON_ALPHABET), max_size=10), min_size=1, max_size=30)
+
+
+@SETTINGS
+@given(PERSON_LINES)
+def test_people_parse(spark, values):
+    from recordflow.operators.parsing import parse_people
+
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "line_id long, value string")
+    got = {r.line_id: (r.age, r.name, r.valid) for r in parse_people(df).collect()}
+    for i, v in enumerate(values):
+        fields = py_split(v, ",")
+        age = _py_int(fields[1]) if len(fields) >= 2 else None
+        expected = (age, fields[0], True) if age is not None else (None, None, False)
+        assert got[i] == expected, v
