@@ -82,7 +82,10 @@ def slice_predicates(column: str, lower: int, upper: int, n: int) -> list[str]:
 
 def parse_type_overrides(custom_schema: str) -> T.StructType:
     """Parse ``"userid STRING, username STRING"`` into a StructType."""
-    return T._parse_datatype_string(custom_schema) if custom_schema.strip() else T.StructType([])
+    if not custom_schema.strip():
+        return T.StructType([])
+    parsed = T.DataType.fromDDL(custom_schema)
+    return parsed if isinstance(parsed, T.StructType) else T.StructType([])
 
 
 def apply_type_overrides(df: DataFrame, custom_schema: str) -> DataFrame:
