@@ -220,8 +220,9 @@ def running_count(
     """Add ``out``: occurrences of the row's ``key`` at or before it in order.
 
     A frequent key is not numbered by one task: rows are split into ranges
-    of the first order column, each (key, range) is counted, and a per-key
-    prefix over those small counts offsets the per-range row numbers.
+    of the first order column and numbered within each (key, range); the
+    same window also counts each (key, range), and a per-key prefix over
+    those small counts offsets the row numbers. The input is read once.
     """
     order_cols = list(order_cols)
     lead = order_cols[0]
@@ -231,12 +232,14 @@ def running_count(
         # One range: each key's rows are already bounded by the range size.
         return df.withColumn(out, F.row_number().over(Window.partitionBy(key).orderBy(*order_cols)).cast("bigint"))
     with_b = df.withColumn("_b", buckets.of(lead))
-    per = with_b.groupBy(key, "_b").agg(F.count(F.lit(1)).alias("_n"))
+    spec = Window.partitionBy(key, "_b").orderBy(*order_cols)
+    whole = spec.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    numbered = with_b.withColumn("_rn", F.row_number().over(spec)).withColumn("_n", F.count(F.lit(1)).over(whole))
+    per = numbered.where(F.col("_rn") == 1).select(key, "_b", "_n")
     earlier = Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per.select(key, "_b", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"))
-    joined = with_b.join(offsets, on=[key, "_b"], how="inner")
-    within = Window.partitionBy(key, "_b").orderBy(*order_cols)
-    return joined.withColumn(out, (F.col("_off") + F.row_number().over(within)).cast("bigint")).drop("_b", "_off")
+    joined = numbered.join(offsets, on=[key, "_b"], how="inner")
+    return joined.withColumn(out, (F.col("_off") + F.col("_rn")).cast("bigint")).drop("_b", "_off", "_rn", "_n")
 
 
 def range_bucket(df: DataFrame, col: str, max_value: int, n: int, out: str = "bucket") -> DataFrame:
@@ -274,8 +277,9 @@ def running_max_before(
 
     Earlier means before in ``order_cols`` order (null when there is none).
     As in :func:`running_count`, a key holding many rows is cut into ranges
-    of the first order column: a per-range maximum and a per-key prefix
-    over those ranges replace one window over all of the key's rows.
+    of the first order column: one window per (key, range) gives both the
+    running maximum inside the range and the range's maximum, and a per-key
+    prefix over the range maxima replaces one window over all the key's rows.
     """
     order_cols = list(order_cols)
     lead = order_cols[0]
@@ -285,10 +289,16 @@ def running_max_before(
         earlier_rows = Window.partitionBy(key).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
         return df.withColumn(out, F.max(value).over(earlier_rows))
     with_b = df.withColumn("_b", buckets.of(lead))
-    per = with_b.groupBy(key, "_b").agg(F.max(value).alias("_bm"))
+    spec = Window.partitionBy(key, "_b").orderBy(*order_cols)
+    before = spec.rowsBetween(Window.unboundedPreceding, -1)
+    whole = spec.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    scanned = with_b.withColumns(
+        {"_within": F.max(value).over(before), "_bm": F.max(value).over(whole), "_rn": F.row_number().over(spec)}
+    )
+    per = scanned.where(F.col("_rn") == 1).select(key, "_b", "_bm")
     earlier = Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per.select(key, "_b", F.max("_bm").over(earlier).alias("_prev"))
-    joined = with_b.join(offsets, on=[key, "_b"], how="inner")
-    within = Window.partitionBy(key, "_b").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
+    joined = scanned.join(offsets, on=[key, "_b"], how="inner")
     # greatest() skips nulls: no earlier range, or first row of its range.
-    return joined.withColumn(out, F.greatest(F.col("_prev"), F.max(value).over(within))).drop("_b", "_prev")
+    result = joined.withColumn(out, F.greatest(F.col("_prev"), F.col("_within")))
+    return result.drop("_b", "_prev", "_within", "_bm", "_rn")

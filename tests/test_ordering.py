@@ -94,3 +94,20 @@ def test_numbered_in_order_partitions_follow_positions(spark, values, block):
     parts = ordering.numbered_in_order(df, "value", block_rows=block).rdd.glom().collect()
     flat = [tuple(r) for part in parts for r in part]
     assert flat == [(i + 1, v) for i, v in enumerate(sorted(values))]
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.tuples(st.integers(1, 40), st.integers(1, 3), st.sampled_from(["a", "a", "a", "b", "c"])),
+                max_size=60, unique_by=lambda t: (t[0], t[1])),
+       st.integers(1, 7))
+def test_running_count_matches_sequential(spark, rows, width):
+    if not rows:
+        return
+    df = spark.createDataFrame(rows, "line_id long, token_pos int, word string").repartition(3)
+    got = {(r.line_id, r.token_pos): r["count"] for r in
+           ordering.running_count(df, "word", ["line_id", "token_pos"], buckets=ordering.Buckets(1, width)).collect()}
+    seen, expected = {}, {}
+    for line_id, pos, word in sorted(rows):
+        seen[word] = seen.get(word, 0) + 1
+        expected[(line_id, pos)] = seen[word]
+    assert got == expected
