@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.functions.times import utc_date
@@ -80,11 +80,15 @@ def merge_new_keys(
     twice adds nothing the second time. Returns the number of rows appended.
     """
     keys = list(keys)
-    batch = rows.dropDuplicates(keys).persist()
+    batch = rows.dropDuplicates(keys)
+    cached = False
     try:
         if path_exists(spark, target):
             existing = spark.read.parquet(target).select(*keys)
             if partition_col is not None and ordered_col is not None:
+                # The batch feeds both the floors and the anti join.
+                batch = batch.persist()
+                cached = True
                 floors_df = batch.groupBy(partition_col).agg(F.min(ordered_col).alias("_floor"))
                 # Up to max_literal_partitions floors travel as a literal
                 # filter (partition pruning, row-group skipping); beyond that
@@ -101,13 +105,13 @@ def merge_new_keys(
             fresh = batch.join(existing, keys, "left_anti")
         else:
             fresh = batch
-        fresh = fresh.persist()
-        added = fresh.count()
-        writer = fresh.write.mode("append")
+        # The appended row count is observed during the write itself.
+        appended = Observation("merged_rows")
+        writer = fresh.observe(appended, F.count(F.lit(1)).alias("rows")).write.mode("append")
         if partition_col is not None:
             writer = writer.partitionBy(partition_col)
         writer.parquet(target)
-        fresh.unpersist()
-        return added
+        return int(appended.get["rows"])
     finally:
-        batch.unpersist()
+        if cached:
+            batch.unpersist()
