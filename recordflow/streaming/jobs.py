@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from recordflow.functions.text import append_suffix
 from recordflow.operators.aggregates import distinct_rows, line_counts, word_count
-from recordflow.operators.ordering import running_count, running_sum
+from recordflow.operators.ordering import plan_buckets, running_count, running_sum
 from recordflow.sinks.files import merge_new_keys
 from recordflow.sinks.index import Transport, deliver_partitions, write_bulk_files
 from recordflow.sinks.paths import path_exists
@@ -222,7 +222,10 @@ def stream_running_sum(
             prior = read_batches(spark, carry_path).where(F.col("batch_id") < batch_id)
             row = prior.orderBy(F.col("batch_id").desc()).select("total").first()
             carry = int(row["total"]) if row is not None else 0
-        totals = running_sum(batch.select(order_by, value), value, order_by, "total")
+        # A micro-batch is bounded: keep it in memory for the range statistics
+        # and the totals rather than checkpointing every batch.
+        rows = batch.select(order_by, value).persist()
+        totals = running_sum(rows, value, order_by, "total", plan_buckets(rows, order_by))
         totals = totals.withColumn("total", (F.col("total") + F.lit(carry)).cast("bigint")).persist()
         write_batch(totals, out_path, batch_id)
         batch_sum = totals.agg(F.coalesce(F.sum(F.coalesce(F.col(value), F.lit(0))), F.lit(0))).first()[0]
@@ -230,6 +233,7 @@ def stream_running_sum(
         if extra is not None:
             extra(totals, batch_id)
         totals.unpersist()
+        rows.unpersist()
 
     return start(stream.writeStream.foreachBatch(process), checkpoint, trigger)
 
