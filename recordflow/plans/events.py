@@ -18,6 +18,7 @@ from recordflow.operators.events import (
 )
 from recordflow.plans.tables import table
 from recordflow.sinks.files import dated_file_sink, drain_sink
+from recordflow.sinks.paths import read_parquet_or_empty
 from recordflow.workspace import run_folder
 
 EVENT_ID_COUNTS_SQL = "SELECT headers['id'] AS id, count(*) AS events FROM agent_events GROUP BY 1"
@@ -79,7 +80,10 @@ def event_dated_archive(spark: SparkSession, folder: str, target: str | None = N
     """
     target = target or f"{run_folder(spark, 'event-archive')}/events"
     dated_file_sink(_events(spark, folder), target, "received_at")
-    return day_summary(spark.read.parquet(target)).select("dt", "events", "body_bytes")
+    archive = read_parquet_or_empty(
+        spark, target, "received_at timestamp, headers map<string,string>, body binary, dt date"
+    )
+    return day_summary(archive).select("dt", "events", "body_bytes")
 
 
 def text_to_events(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from recordflow.functions.digest import md5_hex
 from recordflow.operators.relational import credential_pairs, digest_matches, digest_mismatches, digest_outcomes
 from recordflow.plans.tables import table
+from recordflow.sinks.paths import read_parquet_or_empty
 from recordflow.workspace import run_folder
 
 CREDENTIALS_SQL = """
@@ -74,7 +75,8 @@ def login_digest_check(spark: SparkSession, folder: str) -> DataFrame:
     login_outcomes(spark, folder).select("attempt_id", "username", "ok").write.mode("errorifexists").partitionBy(
         "ok"
     ).parquet(out)
-    return spark.read.parquet(out).select("attempt_id", "username", F.col("ok").cast("boolean").alias("ok"))
+    written = read_parquet_or_empty(spark, out, "attempt_id bigint, username string, ok boolean")
+    return written.select("attempt_id", "username", F.col("ok").cast("boolean").alias("ok"))
 
 
 def login_digest_matches(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,7 +23,7 @@ from recordflow.operators.relational import digest_outcomes, in_range
 from recordflow.plans.logins import credentials
 from recordflow.sinks.console import console_sink
 from recordflow.sinks.index import read_bulk_files
-from recordflow.sinks.paths import path_exists
+from recordflow.sinks.paths import path_exists, read_parquet_or_empty
 from recordflow.sources.files import stream_table
 from recordflow.sources.topics import json_topic_table, topic_source
 from recordflow.streaming import jobs
@@ -43,9 +43,7 @@ def _work(spark: SparkSession, name: str, work: str | None) -> str:
 
 
 def _read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    if path_exists(spark, path):
-        return spark.read.parquet(path)
-    return spark.createDataFrame([], schema)
+    return read_parquet_or_empty(spark, path, schema)
 
 
 def _latest(spark: SparkSession, path: str, keys, values, schema: str) -> DataFrame:
