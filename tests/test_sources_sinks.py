@@ -204,3 +204,10 @@ def test_broker_source_is_wired_to_the_kafka_format(spark):
     # No broker connector is installed here: the reader must ask for it by name.
     with pytest.raises(Exception, match="(?i)kafka"):
         topic_source(spark, "kafka", **{"kafka.bootstrap.servers": "localhost:1", "subscribe": "flows"})
+
+
+def test_text_scan_skips_byte_order_mark(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "bom.txt")
+    with open(path, "wb") as fh:
+        fh.write("\ufeffa\r\nb\n".encode("utf-8"))
+    assert [r.value for r in text_scan(spark, path).collect()] == ["a", "b"]
