@@ -26,7 +26,7 @@ def _one(spark, values, expr, schema="v string"):
 
 def test_strict_int_accepts_only_plain_decimal_integers(spark):
     values = ["10", "+07", "-0", "007", "2147483647", "-2147483648", " 5", "5 ", "5.0", "x", "2147483648",
-              "", "1e3", "0x1F", "٣", "5\n", "5\r", None]
+              "", "1e3", "0x1F", "\u0663", "5\n", "5\r", None]
     got = _one(spark, values, strict_int("v"))
     assert got == [10, 7, 0, 7, 2147483647, -2147483648] + [None] * 12
 

@@ -11,15 +11,20 @@ from pyspark.sql import functions as F
 from recordflow.functions import java_split, strict_int, word_tokens
 from tests.bruteforce import java_split as py_split
 
-# Letters, digits, separators, signs and characters whose case mapping is
-# special (dotted capital I, Kelvin sign, sharp s, final sigma).
-ALPHABET = list("aAzZ09_ ,\t\r\n+-.e'") + ["İ", "K", "ß", "Σ", "ς", "é", "Å", "你", "😀", "٣", " ", " "]
+# Letters, digits, separators and signs, plus characters whose case mapping
+# is special: dotted capital I, Kelvin sign, sharp s, capital and final
+# sigma, e acute, angstrom sign, a CJK letter, an emoji, an Arabic-Indic
+# digit, a no-break space and a line separator.
+ALPHABET = list("aAzZ09_ ,\t\r\n+-.e'") + [
+    "\u0130", "\u212a", "\u00df", "\u03a3", "\u03c2", "\u00e9", "\u212b", "\u4f60", "\U0001f600", "\u0663",
+    "\u00a0", "\u2028",
+]
 LINES = st.lists(st.text(alphabet=st.sampled_from(ALPHABET), max_size=14), min_size=1, max_size=30)
 NUMBERS = st.lists(
     st.one_of(
         st.integers(-(2**33), 2**33).map(str),
         st.from_regex(r"\A[+-]?0*[0-9]{1,12}\Z", fullmatch=True),
-        st.text(alphabet=st.sampled_from(list("+-0123456789 .e\n٣")), max_size=12),
+        st.text(alphabet=st.sampled_from(list("+-0123456789 .e\n\u0663")), max_size=12),
     ),
     min_size=1,
     max_size=30,
@@ -64,7 +69,7 @@ def test_lower_agrees_with_python(spark, values):
     assert _column(spark, values, F.lower("v")) == [v.lower() for v in values]
 
 
-PERSON_ALPHABET = list("ab ,,,0123456789+-.\"") + ["é", "\t"]
+PERSON_ALPHABET = list("ab ,,,0123456789+-.\"") + ["\u00e9", "\t"]
 PERSON_LINES = st.lists(st.text(alphabet=st.sampled_from(PERSON_ALPHABET), max_size=10), min_size=1, max_size=30)
 
 
