@@ -5,8 +5,9 @@
     python -m recordflow flows.flow_json_decode /data/tables --out /data/out/decoded
 
 The job is ``<module>.<function>`` of ``recordflow.plans``; it receives the
-session and the table folder. The result is shown, or written as Parquet
-with ``--out``.
+session and the table folder. The result is shown, written as Parquet with
+``--out``, or its physical plan printed with ``--explain`` (jobs that write
+side outputs still write them).
 """
 
 from __future__ import annotations
@@ -35,12 +36,16 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("folder", help="folder holding <table>.parquet files")
     parser.add_argument("--show", type=int, default=20, help="rows to print (default 20)")
     parser.add_argument("--out", help="write the result as Parquet to this new folder instead of printing")
+    parser.add_argument("--explain", action="store_true",
+                        help="print the result's formatted physical plan instead of showing rows")
     args = parser.parse_args(argv)
 
     job = resolve(args.job)
     spark = SparkSession.builder.appName(f"recordflow {args.job}").getOrCreate()
     result = job(spark, args.folder)
-    if args.out:
+    if args.explain:
+        result.explain("formatted")
+    elif args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:
         result.show(args.show, truncate=False)
