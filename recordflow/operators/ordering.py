@@ -1,15 +1,14 @@
 """Global numbering, running totals and running counts without one partition.
 
 A window ordered over a whole table (``Window.orderBy`` with no partition)
-runs in a single task. These operators compute the same results with
-two-level prefix sums instead:
+runs in a single task, and so does a window over all rows of a frequent key.
+These operators compute the same results in two steps:
 
-1. rows get an order-preserving bucket (fixed-width ranges of the leading
-   order key, with at most ``max_buckets`` buckets);
-2. each bucket's total is computed with a hash aggregate, and a prefix sum
-   over the small bucket table gives each bucket's offset;
-3. the offsets are broadcast back (their size is bounded by the bucket
-   count) and a window partitioned by bucket finishes the job.
+1. Rows are range-partitioned by their complete order key. Spark samples the
+   keys, so the ranges hold about equally many rows however the keys are
+   spread. Each row keeps the number of its range.
+2. Each range is totalled, and the totals of the ranges before it, of which
+   there are only as many as partitions, offset a window within the range.
 
 Duplicate-heavy inputs are first collapsed to ``(key, count)`` and expanded
 again in bounded chunks, so a value holding a third of all rows is spread
@@ -18,56 +17,28 @@ over many tasks instead of being numbered by one.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordflow.operators.parsing import drop_empty_lines, parse_int_column
 from recordflow.workspace import cut_lineage
 
-INT_MIN = -(2**31)
-
 # Rows produced per expansion chunk; chunks are spread across tasks.
 EXPAND_CHUNK = 1 << 20
+# Most partitions, and so files, of a numbered sort.
+MAX_PARTITIONS = 50_000
 
 
-@dataclass(frozen=True)
-class Buckets:
-    """Fixed-width ranges of an integral key: ``(key - low) div width``.
+def in_ranges(df: DataFrame, order_cols: Sequence[str], ranges: int | None = None, out: str = "_range") -> DataFrame:
+    """Range-partition rows by ``order_cols`` and add the number of their range.
 
-    ``count`` is the number of ranges when known.
+    The result is saved: computed again, sampling might draw other edges.
+    ``ranges`` defaults to the session's shuffle partitions.
     """
-
-    low: int
-    width: int
-    count: int | None = None
-
-    def of(self, col: str) -> Column:
-        return F.expr(f"(cast(`{col}` as bigint) - ({self.low})) div {self.width}")
-
-
-# 32-bit integers in 65,536 ranges of 65,536 values: no statistics needed,
-# at most 65,536 distinct values per range and 65,536 ranges.
-INT32_BUCKETS = Buckets(INT_MIN, 1 << 16, 1 << 16)
-
-
-def plan_buckets(df: DataFrame, col: str, rows_per_bucket: int = 1 << 20, max_buckets: int = 1 << 16) -> Buckets:
-    """Choose fixed-width ranges of ``col`` from its min, max and row count.
-
-    Runs one small aggregate. The bucket count never exceeds
-    ``max_buckets``, which bounds every table derived per bucket.
-    """
-    row = df.agg(F.min(col).alias("lo"), F.max(col).alias("hi"), F.count(F.lit(1)).alias("n")).first()
-    lo, hi, n = row["lo"], row["hi"], row["n"]
-    if lo is None or n == 0:
-        return Buckets(0, 1, 1)
-    lo, hi = int(lo), int(hi)
-    count = min(max_buckets, max(1, math.ceil(n / rows_per_bucket)))
-    width = max(1, math.ceil((hi - lo + 1) / count))
-    return Buckets(lo, width, (hi - lo) // width + 1)
+    count = [] if ranges is None else [ranges]
+    return cut_lineage(df.repartitionByRange(*count, *order_cols).withColumn(out, F.spark_partition_id()))
 
 
 def _spread_parallelism(df: DataFrame) -> int:
@@ -75,38 +46,20 @@ def _spread_parallelism(df: DataFrame) -> int:
 
 
 def prefix_before(
-    df: DataFrame,
-    order_cols: Sequence[str],
-    weight: str,
-    out: str = "before",
-    buckets: Buckets | None = None,
+    df: DataFrame, order_cols: Sequence[str], weight: str, out: str = "before", ranges: int | None = None
 ) -> DataFrame:
     """Add ``out``: the sum of ``weight`` over all rows earlier in order.
 
-    Rows are ordered by ``order_cols`` (which should identify a row); the
-    first order column must be integral and is used for bucketing.
+    Rows are ordered by ``order_cols``, which should identify a row.
     """
-    order_cols = list(order_cols)
-    lead = order_cols[0]
-    if buckets is None:
-        # The input feeds the statistics, the totals and the final window.
-        df = cut_lineage(df)
-        buckets = plan_buckets(df, lead)
-    if buckets.count == 1:
-        # One range of at most rows_per_bucket rows: a plain window suffices.
-        earlier_rows = Window.orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
-        return df.withColumn(out, F.coalesce(F.sum(weight).over(earlier_rows), F.lit(0)).cast("bigint"))
-    with_b = df.withColumn("_b", buckets.of(lead))
-    totals = with_b.groupBy("_b").agg(F.sum(weight).alias("_bt"))
-    before_bucket = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("_b", F.coalesce(F.sum("_bt").over(before_bucket), F.lit(0)).alias("_boff"))
-    # The offsets table has one row per bucket, bounded by the bucket plan.
-    joined = with_b.join(F.broadcast(offsets), on="_b", how="inner")
-    in_bucket = Window.partitionBy("_b").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
-    result = joined.withColumn(
-        out, (F.col("_boff") + F.coalesce(F.sum(weight).over(in_bucket), F.lit(0))).cast("bigint")
-    )
-    return result.drop("_b", "_boff")
+    ranged = in_ranges(df, order_cols, ranges)
+    totals = ranged.groupBy("_range").agg(F.sum(weight).alias("_total"))
+    earlier_ranges = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_range", F.coalesce(F.sum("_total").over(earlier_ranges), F.lit(0)).alias("_offset"))
+    in_range = Window.partitionBy("_range").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
+    before = F.col("_offset") + F.coalesce(F.sum(weight).over(in_range), F.lit(0))
+    # One row per range is broadcast.
+    return ranged.join(F.broadcast(offsets), "_range").withColumn(out, before.cast("bigint")).drop("_range", "_offset")
 
 
 def expand_counts(df: DataFrame, count: str, start: str, keep: Sequence[str], out: str = "k") -> DataFrame:
@@ -141,36 +94,36 @@ def expand_counts(df: DataFrame, count: str, start: str, keep: Sequence[str], ou
     return small.unionByName(large)
 
 
-def value_starts(df: DataFrame, col: str, buckets: Buckets = INT32_BUCKETS) -> DataFrame:
+def value_starts(df: DataFrame, col: str) -> DataFrame:
     """``(col, _n, _start)``: each distinct non-null value, its count, and the
     number of rows with smaller values (so its positions are
     ``_start + 1 .. _start + _n``)."""
     counts = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
-    return prefix_before(counts, [col], "_n", "_start", buckets)
+    return prefix_before(counts, [col], "_n", "_start")
 
 
-def global_row_number(df: DataFrame, col: str, out: str = "position", buckets: Buckets = INT32_BUCKETS) -> DataFrame:
+def global_row_number(df: DataFrame, col: str, out: str = "position") -> DataFrame:
     """``(out, col)`` with positions 1..N in ascending ``col`` order.
 
     Equal values take consecutive positions (a row number, not a rank).
-    Nulls are left out. The default buckets suit 32-bit integer values.
+    Nulls are left out.
     """
-    numbered = expand_counts(value_starts(df, col, buckets), "_n", "_start", [col], out)
+    numbered = expand_counts(value_starts(df, col), "_n", "_start", [col], out)
     return numbered.select(F.col(out).cast("bigint").alias(out), col)
 
 
-def numbered_in_order(df: DataFrame, col: str, out: str = "position", block_rows: int = EXPAND_CHUNK,
-                      buckets: Buckets = INT32_BUCKETS) -> DataFrame:
+def numbered_in_order(df: DataFrame, col: str, out: str = "position", block_rows: int = EXPAND_CHUNK) -> DataFrame:
     """Like :func:`global_row_number`, but partitioned and sorted by position.
 
     Positions are cut into fixed blocks of ``block_rows``. Each value's run
     of positions is split at block edges into pieces; only this small piece
-    table is range-partitioned by block, and every task then generates its
-    blocks' rows in order. Writing the result gives files in position order
-    without shuffling or sorting the N numbered rows.
+    table is shuffled, to the partition of its block, and every task then
+    generates its blocks' rows in order. So partitions are equally large
+    however often a value occurs, and writing the result gives files in
+    position order without shuffling or sorting the N numbered rows.
     """
     # One row per distinct value, used twice below: saved once, read twice.
-    starts = cut_lineage(value_starts(df, col, buckets))
+    starts = cut_lineage(value_starts(df, col))
     total = starts.agg(F.coalesce(F.max(F.col("_start") + F.col("_n")), F.lit(0))).first()[0]
     blocks = max(1, -(-int(total) // block_rows))
     first = F.expr(f"_start div {block_rows}")
@@ -179,21 +132,22 @@ def numbered_in_order(df: DataFrame, col: str, out: str = "position", block_rows
     lo = F.greatest(F.col("_start"), F.col("_block") * block_rows)
     hi = F.least(F.col("_start") + F.col("_n"), (F.col("_block") + 1) * block_rows)
     pieces = pieces.select(col, "_block", lo.alias("_from"), (hi - lo).alias("_len"))
-    ordered = pieces.repartitionByRange(blocks, "_block", "_from").sortWithinPartitions("_block", "_from")
+    each = -(-blocks // MAX_PARTITIONS)
+    ordered = pieces.repartitionById(-(-blocks // each), F.expr(f"cast(_block div {each} as int)")).sortWithinPartitions("_from")
     rows = ordered.select(
         F.explode(F.sequence(F.col("_from") + 1, F.col("_from") + F.col("_len"))).alias(out), col
     )
     return rows.select(F.col(out).cast("bigint").alias(out), col)
 
 
-def dense_positions(df: DataFrame, col: str, out: str = "position", buckets: Buckets = INT32_BUCKETS) -> DataFrame:
+def dense_positions(df: DataFrame, col: str, out: str = "position") -> DataFrame:
     """``(out, col)`` numbering each distinct non-null value 1, 2, 3, ..."""
     distinct = df.where(F.col(col).isNotNull()).select(col).distinct().withColumn("_one", F.lit(1))
-    ranked = prefix_before(distinct, [col], "_one", "_before", buckets)
+    ranked = prefix_before(distinct, [col], "_one", "_before")
     return ranked.select((F.col("_before") + 1).cast("bigint").alias(out), col)
 
 
-def running_sum(df: DataFrame, value: str, order_by: str, out: str = "total", buckets: Buckets | None = None) -> DataFrame:
+def running_sum(df: DataFrame, value: str, order_by: str, out: str = "total", ranges: int | None = None) -> DataFrame:
     """Add the running total of ``value`` in ``order_by`` order.
 
     Rows with equal ``order_by`` and ``value`` are interchangeable copies;
@@ -202,7 +156,7 @@ def running_sum(df: DataFrame, value: str, order_by: str, out: str = "total", bu
     """
     per = df.groupBy(order_by, value).agg(F.count(F.lit(1)).alias("_n"))
     per = per.withColumn("_w", F.coalesce(F.col(value), F.lit(0)).cast("bigint") * F.col("_n"))
-    starts = prefix_before(per, [order_by, value], "_w", "_before", buckets)
+    starts = prefix_before(per, [order_by, value], "_w", "_before", ranges)
     copies = expand_counts(
         starts.withColumn("_zero", F.lit(0).cast("bigint")), "_n", "_zero", [order_by, value, "_before"], "_copy"
     )
@@ -211,35 +165,22 @@ def running_sum(df: DataFrame, value: str, order_by: str, out: str = "total", bu
 
 
 def running_count(
-    df: DataFrame,
-    key: str,
-    order_cols: Sequence[str],
-    out: str = "count",
-    buckets: Buckets | None = None,
+    df: DataFrame, key: str, order_cols: Sequence[str], out: str = "count", ranges: int | None = None
 ) -> DataFrame:
     """Add ``out``: occurrences of the row's ``key`` at or before it in order.
 
-    A frequent key is not numbered by one task: rows are split into ranges
-    of the first order column and numbered within each (key, range); the
-    same window also counts each (key, range), and a per-key prefix over
-    those small counts offsets the row numbers. The input is read once.
+    Ranges are cut by key and order, so a frequent key spans several. Rows are
+    numbered within each (key, range), and a per-key prefix over the ranges'
+    counts offsets the numbers.
     """
-    order_cols = list(order_cols)
-    lead = order_cols[0]
-    if buckets is None:
-        buckets = plan_buckets(df, lead)
-    if buckets.count == 1:
-        # One range: each key's rows are already bounded by the range size.
-        return df.withColumn(out, F.row_number().over(Window.partitionBy(key).orderBy(*order_cols)).cast("bigint"))
-    with_b = df.withColumn("_b", buckets.of(lead))
-    spec = Window.partitionBy(key, "_b").orderBy(*order_cols)
-    whole = spec.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    numbered = with_b.withColumn("_rn", F.row_number().over(spec)).withColumn("_n", F.count(F.lit(1)).over(whole))
-    per = numbered.where(F.col("_rn") == 1).select(key, "_b", "_n")
-    earlier = Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per.select(key, "_b", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"))
-    joined = numbered.join(offsets, on=[key, "_b"], how="inner")
-    return joined.withColumn(out, (F.col("_off") + F.col("_rn")).cast("bigint")).drop("_b", "_off", "_rn", "_n")
+    spec = Window.partitionBy(key, "_range").orderBy(*order_cols)
+    ranged = in_ranges(df, [key, *order_cols], ranges)
+    per = ranged.groupBy(key, "_range").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(key).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per.select(F.col(key).alias("_key"), F.col("_range").alias("_at"), F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    numbered = ranged.withColumn("_number", F.row_number().over(spec))
+    joined = numbered.join(offsets, F.col(key).eqNullSafe(F.col("_key")) & (F.col("_range") == F.col("_at")))
+    return joined.withColumn(out, (F.col("_offset") + F.col("_number")).cast("bigint")).select(*df.columns, out)
 
 
 def range_bucket(df: DataFrame, col: str, max_value: int, n: int, out: str = "bucket") -> DataFrame:
@@ -266,39 +207,21 @@ def numeric_sort(df: DataFrame, col: str = "value", on_error: str = "fail") -> D
 
 
 def running_max_before(
-    df: DataFrame,
-    key: str,
-    order_cols: Sequence[str],
-    value: str,
-    out: str = "max_before",
-    buckets: Buckets | None = None,
+    df: DataFrame, key: str, order_cols: Sequence[str], value: str, out: str = "max_before", ranges: int | None = None
 ) -> DataFrame:
     """Add ``out``: the largest ``value`` among earlier rows of the same ``key``.
 
     Earlier means before in ``order_cols`` order (null when there is none).
-    As in :func:`running_count`, a key holding many rows is cut into ranges
-    of the first order column: one window per (key, range) gives both the
-    running maximum inside the range and the range's maximum, and a per-key
-    prefix over the range maxima replaces one window over all the key's rows.
+    As in :func:`running_count`, a key holding many rows spans several ranges:
+    a window per (key, range) gives the running maximum inside the range, and
+    a per-key prefix over the ranges' maxima that of the ranges before.
     """
-    order_cols = list(order_cols)
-    lead = order_cols[0]
-    if buckets is None:
-        buckets = plan_buckets(df, lead)
-    if buckets.count == 1:
-        earlier_rows = Window.partitionBy(key).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
-        return df.withColumn(out, F.max(value).over(earlier_rows))
-    with_b = df.withColumn("_b", buckets.of(lead))
-    spec = Window.partitionBy(key, "_b").orderBy(*order_cols)
-    before = spec.rowsBetween(Window.unboundedPreceding, -1)
-    whole = spec.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    scanned = with_b.withColumns(
-        {"_within": F.max(value).over(before), "_bm": F.max(value).over(whole), "_rn": F.row_number().over(spec)}
-    )
-    per = scanned.where(F.col("_rn") == 1).select(key, "_b", "_bm")
-    earlier = Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per.select(key, "_b", F.max("_bm").over(earlier).alias("_prev"))
-    joined = scanned.join(offsets, on=[key, "_b"], how="inner")
+    ranged = in_ranges(df, [key, *order_cols], ranges)
+    per = ranged.groupBy(key, "_range").agg(F.max(value).alias("_highest"))
+    earlier = Window.partitionBy(key).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    before = per.select(F.col(key).alias("_key"), F.col("_range").alias("_at"), F.max("_highest").over(earlier).alias("_previous"))
+    rows_before = Window.partitionBy(key, "_range").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
+    scanned = ranged.withColumn("_within", F.max(value).over(rows_before))
+    joined = scanned.join(before, F.col(key).eqNullSafe(F.col("_key")) & (F.col("_range") == F.col("_at")))
     # greatest() skips nulls: no earlier range, or first row of its range.
-    result = joined.withColumn(out, F.greatest(F.col("_prev"), F.col("_within")))
-    return result.drop("_b", "_prev", "_within", "_bm", "_rn")
+    return joined.withColumn(out, F.greatest(F.col("_previous"), F.col("_within"))).select(*df.columns, out)

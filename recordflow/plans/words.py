@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recordflow.operators.aggregates import approx_distinct, explode_words, word_count
-from recordflow.operators.ordering import plan_buckets, running_count
+from recordflow.operators.ordering import running_count
 from recordflow.operators.text import append_suffix, split_on_space, split_on_tab
 from recordflow.plans.tables import table
 
@@ -67,12 +67,8 @@ def approx_distinct_words(spark: SparkSession, folder: str) -> DataFrame:
 
 def running_word_occurrence(spark: SparkSession, folder: str) -> DataFrame:
     """For each token in line order, how often its word has occurred so far."""
-    lines = _lines(spark, folder, "line_id", "value")
-    # Ranges of about 65k lines, up to a million of them: a frequent word's
-    # occurrences are numbered in many small windows, not one large one.
-    buckets = plan_buckets(lines, "line_id", rows_per_bucket=1 << 16, max_buckets=1 << 20)
-    tokens = explode_words(lines, "value", keep=["line_id"])
-    counted = running_count(tokens, "word", ["line_id", "token_pos"], "count", buckets)
+    tokens = explode_words(_lines(spark, folder, "line_id", "value"), "value", keep=["line_id"])
+    counted = running_count(tokens, "word", ["line_id", "token_pos"], "count")
     return counted.select("line_id", "token_pos", "word", "count")
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 import recordflow.operators.ordering as ordering
 
@@ -57,7 +58,7 @@ def test_running_sum_matches_sequential(spark, rows, width):
         first.setdefault(mid, num)
     rows = sorted((mid, first[mid]) for mid, _ in rows)
     df = spark.createDataFrame(rows, "msg_id long, num long").repartition(2)
-    result = ordering.running_sum(df, "num", "msg_id", buckets=ordering.Buckets(0, width)).collect()
+    result = ordering.running_sum(df, "num", "msg_id", ranges=width).collect()
     total, expected = 0, []
     for mid, num in rows:
         total += num or 0
@@ -78,7 +79,7 @@ def test_running_max_before_matches_sequential(spark, rows, width):
         return
     df = spark.createDataFrame(rows, "k string, o long, v long").repartition(3)
     got = {(r.k, r.o): r.max_before for r in
-           ordering.running_max_before(df, "k", ["o"], "v", buckets=ordering.Buckets(0, width)).collect()}
+           ordering.running_max_before(df, "k", ["o"], "v", ranges=width).collect()}
     expected = {}
     for k, o, v in rows:
         earlier = [v2 for k2, o2, v2 in rows if k2 == k and o2 < o and v2 is not None]
@@ -105,9 +106,24 @@ def test_running_count_matches_sequential(spark, rows, width):
         return
     df = spark.createDataFrame(rows, "line_id long, token_pos int, word string").repartition(3)
     got = {(r.line_id, r.token_pos): r["count"] for r in
-           ordering.running_count(df, "word", ["line_id", "token_pos"], buckets=ordering.Buckets(1, width)).collect()}
+           ordering.running_count(df, "word", ["line_id", "token_pos"], ranges=width).collect()}
     seen, expected = {}, {}
     for line_id, pos, word in sorted(rows):
         seen[word] = seen.get(word, 0) + 1
         expected[(line_id, pos)] = seen[word]
     assert got == expected
+
+
+def test_one_far_id_leaves_ranges_equal(spark):
+    """Consecutive ids and one very large id: no range holds far more rows than the average."""
+    ids = spark.range(100_000).unionByName(spark.range(10**15, 10**15 + 1))
+    counts = [r["count"] for r in ordering.in_ranges(ids, ["id"], 10).groupBy("_range").count().collect()]
+    assert len(counts) == 10 and max(counts) < 2 * 100_000 / 10
+
+
+def test_frequent_value_spreads_over_blocks(spark):
+    """A third of the rows share one value: no partition gets more than its block."""
+    values = spark.range(90_000).selectExpr("cast(if(id % 3 = 0, 7, id) as int) as value")
+    parts = ordering.numbered_in_order(values, "value", block_rows=1000)
+    sizes = parts.groupBy(F.spark_partition_id()).count().select("count").collect()
+    assert [r[0] for r in sizes] == [1000] * 90

@@ -50,9 +50,11 @@ def test_scans_read_only_needed_columns(spark, sf001):
     assert "ReadSchema: struct<attempt_id:bigint,password:string>" in plan
 
 
-def test_numbering_uses_no_window_over_whole_input(spark, sf001):
-    plan = _plan(lines.sorted_distinct_integers(spark, sf001))
-    # The only unpartitioned window runs over the per-range totals table.
-    for line in plan.splitlines():
+@pytest.mark.parametrize("job", [
+    lines.sorted_distinct_integers, ticks.tick_running_total_batch, words.running_word_occurrence, flows.late_flow_records,
+])
+def test_no_window_over_all_rows(spark, sf001, job):
+    """The only unpartitioned window runs over the totals, one row for each range."""
+    for line in _plan(job(spark, sf001)).splitlines():
         if "Window [" in line and "[], [" in line:
-            assert "_bt" in line
+            assert "_total" in line
