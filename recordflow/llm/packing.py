@@ -21,15 +21,18 @@ from operator import neg
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from recordflow.llm.text import per_batch, saved, with_text_bytes
+from recordflow.llm.text import per_batch, saved
 
 #: Parts into which the pieces of one length are numbered.
 PARTS = 1024
-#: Words whose tokens a Python worker remembers.
-REMEMBERED = 500_000
+#: Words, and words without the marks at their end, whose tokens a Python worker remembers.
+REMEMBERED = 1_000_000
+#: Texts whose words are looked up together.
+TEXTS = 1000
 #: Bytes of new words encoded at once.
 ENCODED_BYTES = 1 << 20
 
@@ -47,6 +50,7 @@ class WordTokens:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[bytes, bytes] = {}
+        self.parts: dict[bytes, bytes] = {}
 
     def _learn(self, words: list[bytes]) -> None:
         """Encode words joined to one text, which costs far less than one by one."""
@@ -58,22 +62,57 @@ class WordTokens:
         cuts = np.searchsorted(starts, ends)
         first = 0
         for word, last in zip(words, cuts.tolist()):
-            self.known[word] = ids[first:last].tobytes()
+            self.parts[word] = ids[first:last].tobytes()
             first = last
 
-    def encode(self, texts: list[list[bytes]]) -> Iterator[bytes]:
-        """Little-endian 32-bit ids of each text, given as its words."""
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        new = [word for word in set().union(*texts) if word not in self.known]
+    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The token ids of each text; each different word is looked up once."""
+        split = pc.ascii_split_whitespace(texts.fill_null(""))
+        coded = split.flatten().dictionary_encode()
+        found = self._tokens(coded.dictionary.cast(pa.binary()).to_pylist())
+        ids = np.frombuffer(b"".join(found), "<u4")
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        word = coded.indices.to_numpy()
+        lengths = sizes[word]
+        stops = np.append(0, np.cumsum(lengths))
+        shift = (np.cumsum(sizes) - sizes)[word] - stops[:-1]
+        tokens = ids[np.repeat(shift, lengths) + np.arange(stops[-1])]
+        edges = stops[split.offsets.to_numpy()]
+        return (tokens[start:stop] for start, stop in zip(edges, edges[1:]))
+
+    def _tokens(self, words: list[bytes]) -> list[bytes]:
+        """Little-endian 32-bit ids of each word."""
+        for cache in (self.known, self.parts):
+            if len(cache) > REMEMBERED:
+                cache.clear()
+        known, parts = self.known, self.parts
+        plain = {word: self._plain(word) for word in words if word not in known}
+        self._learn_all([part for part in {part for both in plain.values() for part in both} if part not in parts])
+        for word, (core, marks) in plain.items():
+            known[word] = parts[core] + parts[marks]
+        return list(map(known.__getitem__, words))
+
+    @staticmethod
+    def _plain(word: bytes) -> tuple[bytes, bytes]:
+        """An ASCII word in lower case without the marks at its end, and the marks.
+
+        Its tokens are those of both: the vocabulary ignores case and has no
+        token of letters and marks. Special tokens, which have bars, stay whole.
+        """
+        if not word.isascii() or b"|" in word:
+            return word, b""
+        word = word.lower()
+        core = word.rstrip(b".,!$%&*#")
+        return (core, word[len(core) :]) if core[-1:].isalnum() else (word, b"")
+
+    def _learn_all(self, new: list[bytes]) -> None:
+        """Encode words in texts of bounded size."""
         size, start = 0, 0
         for place, word in enumerate(new, 1):
             size += len(word)
             if size > ENCODED_BYTES or place == len(new):
                 self._learn(new[start:place])
                 size, start = 0, place
-        for words in texts:
-            yield b"".join(map(self.known.__getitem__, words))
 
 
 _vocabularies: dict[str, WordTokens] = {}
@@ -89,10 +128,9 @@ def _pieces(path: str, capacity: int, end_id: int):
         tokens = _vocabularies[path]
         rows: list[tuple[int, int, int, int]] = []
         counts = []
-        texts = batch["text"].to_pylist()
-        for at in range(0, len(texts), 256):
-            for ids in tokens.encode([(text or b"").split() for text in texts[at : at + 256]]):
-                ids += end
+        for at in range(0, batch.num_rows, TEXTS):
+            for found_ids in tokens.encode(batch["text"].slice(at, TEXTS)):
+                ids = found_ids.tobytes() + end
                 found = [(k, 4 * capacity * k) for k in range(-(-len(ids) // (4 * capacity)))]
                 counts.append(len(found))
                 rows += [(k, start // 4, min(capacity, (len(ids) - start) // 4), zlib.crc32(ids[start : start + 4 * capacity])) for k, start in found]
@@ -167,7 +205,7 @@ def pack(documents: DataFrame, tokenizer: str, capacity: int = 4096, end_id: int
     Other columns are ignored.
     """
     columns = "doc_id long, piece int, start long, length long, ids_crc32 long"
-    pieces = saved(per_batch(with_text_bytes(documents, "doc_id"), _pieces(tokenizer, capacity, end_id), columns), "pieces")
+    pieces = saved(per_batch(documents.select("doc_id", "text"), _pieces(tokenizer, capacity, end_id), columns), "pieces")
     # One row for each length, of which there are at most `capacity`.
     histogram = {row["length"]: row["count"] for row in pieces.groupBy("length").count().collect()}
     places = _places(plan(histogram, capacity))
