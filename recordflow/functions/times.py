@@ -16,6 +16,15 @@ def utc_date(ts: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(micros / F.lit(_MICROS_PER_DAY)).cast("int"))
 
 
+def utc_wall_time(ts: Column | str) -> Column:
+    """The date and time in UTC of an instant, whatever the session zone."""
+    micros = F.unix_micros(as_col(ts))
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    days = F.floor(micros / F.lit(_MICROS_PER_DAY)).cast("int")
+    seconds = F.pmod(micros, F.lit(_MICROS_PER_DAY)).cast("decimal(18,0)") / F.lit(1_000_000)
+    return epoch + F.make_dt_interval(days, F.lit(0), F.lit(0), seconds.cast("decimal(18,6)"))
+
+
 def epoch_millis(ts: Column | str) -> Column:
     """Milliseconds since 1970-01-01 UTC, sub-millisecond part dropped."""
     return F.unix_millis(as_col(ts))

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recordflow.functions.json import decode_number_fields, decode_text_fields, looks_like_object
+from recordflow.functions.json import decode_number_fields, decode_text_fields, is_single_object
 from recordflow.operators.events import metric_records
 
 FLOW_FIELDS = ("flowId", "requestTime")
@@ -41,9 +41,9 @@ def flow_pairs(df: DataFrame, col: str = "value") -> DataFrame:
     return good_messages(df.select(col), col).select(*FLOW_FIELDS).distinct()
 
 
-def dedup_records(df: DataFrame, key: Sequence[str] = RECORD_KEY) -> DataFrame:
-    """One row per record key; redelivered copies collapse."""
-    return df.dropDuplicates(list(key))
+def dedup_records(df: DataFrame) -> DataFrame:
+    """One row per record; redelivered copies, which are equal in all columns, collapse."""
+    return df.distinct()
 
 
 def first_seen(df: DataFrame, col: str = "value", ts: str = "ts") -> DataFrame:
@@ -70,7 +70,7 @@ def numeric_flows(df: DataFrame, col: str = "value") -> DataFrame:
     nums = decode_number_fields(col, FLOW_FIELDS)
     return (
         df.withColumn("_nums", nums)
-        .where(looks_like_object(col) & F.col("_nums.flowId").isNotNull())
+        .where(is_single_object(col) & F.col("_nums.flowId").isNotNull())
         .withColumns({f: F.col(f"_nums.{f}") for f in FLOW_FIELDS})
         .drop("_nums")
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.functions.events import body_text, header_value
+from recordflow.functions.times import utc_wall_time
 from recordflow.operators.events import (
     audit_counts,
     day_summary,
@@ -136,10 +137,8 @@ def hourly_event_volume(spark: SparkSession, folder: str) -> DataFrame:
     """Events and body bytes per UTC hour of receipt (``hour_utc`` as a wall-clock time)."""
     ev = _events(spark, folder)
     micros = F.unix_micros("received_at")
-    hour = F.timestamp_micros(micros - F.pmod(micros, F.lit(3_600_000_000)))
-    zone = spark.conf.get("spark.sql.session.timeZone")
-    wall = F.convert_timezone(F.lit(zone), F.lit("UTC"), hour.cast("timestamp_ntz"))
-    return ev.groupBy(wall.alias("hour_utc")).agg(
+    hour = utc_wall_time(F.timestamp_micros(micros - F.pmod(micros, F.lit(3_600_000_000))))
+    return ev.groupBy(hour.alias("hour_utc")).agg(
         F.count(F.lit(1)).alias("events"),
         F.coalesce(F.sum(F.length("body")), F.lit(0)).cast("bigint").alias("body_bytes"),
     )

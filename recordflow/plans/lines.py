@@ -11,7 +11,7 @@ from recordflow.operators.parsing import drop_empty_lines, parse_int_lines, pars
 from recordflow.plans.tables import table
 from recordflow.sinks.text import kv_text_sink, read_kv_text
 from recordflow.sources.files import text_scan
-from recordflow.workspace import run_folder
+from recordflow.workspace import cut_lineage, run_folder
 
 DUPLICATE_LINE_COUNTS_SQL = """
 SELECT value AS line, count(*) AS count
@@ -213,10 +213,9 @@ def duplicate_line_counts_in_files(spark: SparkSession, text_path: str, out: str
 
     Reads the files line by line (line feeds end lines; carriage returns stay
     part of a line). The output folder must not exist; by default a new one
-    under the shared work folder is used. Returns the counts read back.
+    under the shared work folder is used. Returns the counts, not read back
+    from the text, whose reader drops a byte-order mark at the start of a file.
     """
-    lines_df = text_scan(spark, text_path, line_sep="\n")
-    counts = line_counts(lines_df, "value")
-    out = out or f"{run_folder(spark, 'duplicate-line-counts')}/counts"
-    kv_text_sink(counts, out, "line", "count")
-    return read_kv_text(spark, out, "line", "count", "string", "bigint")
+    counts = cut_lineage(line_counts(text_scan(spark, text_path, line_sep="\n"), "value"))
+    kv_text_sink(counts, out or f"{run_folder(spark, 'duplicate-line-counts')}/counts", "line", "count")
+    return counts

@@ -9,6 +9,7 @@ from recordflow.operators.parsing import parse_people
 from recordflow.operators.relational import filter_rows, relabel_when
 from recordflow.plans.tables import table
 from recordflow.sources.records import PERSON_SCHEMA, register_table
+from recordflow.workspace import run_folder
 
 PEOPLE_SQL = """
 WITH s AS (SELECT string_split(regexp_replace(value, ',+$', ''), ',') AS f FROM person_lines)
@@ -42,7 +43,11 @@ def rejected_people(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def people_age_filter(spark: SparkSession, folder: str, min_age_exclusive: int = 1) -> DataFrame:
-    """People older than ``min_age_exclusive``."""
+    """People older than ``min_age_exclusive``.
+
+    Lines that do not parse go to a reject output with their ``line_id``.
+    """
+    rejected_people(spark, folder).write.parquet(f"{run_folder(spark, 'people-age-filter')}/rejects")
     return filter_rows(people(spark, folder), F.col("age") > F.lit(min_age_exclusive))
 
 

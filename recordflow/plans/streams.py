@@ -28,7 +28,7 @@ from recordflow.sources.files import stream_table
 from recordflow.sources.topics import json_topic_table, topic_source
 from recordflow.streaming import jobs
 from recordflow.streaming.runner import AVAILABLE_NOW, await_all, use_rocksdb_state
-from recordflow.streaming.state import latest_per_key, read_batches, write_batch
+from recordflow.streaming.state import finished_batches, latest_per_key, read_batches, write_batch
 from recordflow.workspace import run_folder
 
 # Suffix stages of the exclamation stream.
@@ -47,7 +47,7 @@ def _read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def _latest(spark: SparkSession, path: str, keys, values, schema: str) -> DataFrame:
-    if path_exists(spark, path):
+    if finished_batches(spark, path):
         return latest_per_key(spark, path, keys, values)
     return spark.createDataFrame([], schema)
 
@@ -323,7 +323,7 @@ def stream_tick_reject_log(
         src, in_range("num", 0, 10), f"{w}/accepted", f"{w}/rejected", f"{w}/checkpoint", key=["msg_id"], trigger=trigger
     )
     await_all([q], timeout_s)
-    if not path_exists(spark, f"{w}/rejected"):
+    if not finished_batches(spark, f"{w}/rejected"):
         return spark.createDataFrame([], "msg_id bigint, num bigint")
     return read_batches(spark, f"{w}/rejected").select("msg_id", "num")
 
@@ -343,7 +343,7 @@ def stream_word_running_counts(
         tokens, "word", ["line_id", "token_pos"], f"{w}/counts", f"{w}/state", f"{w}/checkpoint", trigger
     )
     await_all([q], timeout_s)
-    if not path_exists(spark, f"{w}/counts"):
+    if not finished_batches(spark, f"{w}/counts"):
         return spark.createDataFrame([], "line_id bigint, token_pos int, word string, count bigint")
     return read_batches(spark, f"{w}/counts").select("line_id", "token_pos", "word", "count")
 

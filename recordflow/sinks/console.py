@@ -12,12 +12,8 @@ def console_sink(df: DataFrame, n: int = 20, truncate: bool = True, checkpoint:
     ``n`` rows of every micro-batch.
     """
     if df.isStreaming:
-        writer = (
-            df.writeStream.format("console")
-            .option("numRows", n)
-            .option("truncate", str(truncate).lower())
-            .outputMode("append")
-        )
+        # Spark's own console stream would bring every row to the driver.
+        writer = df.writeStream.foreachBatch(lambda batch, batch_id: batch.show(n, truncate=truncate))
         if checkpoint:
             writer = writer.option("checkpointLocation", checkpoint)
         if trigger:

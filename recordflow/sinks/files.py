@@ -7,22 +7,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from recordflow.functions.times import utc_date
-from recordflow.sinks.paths import path_exists
+from recordflow.functions.times import utc_date, utc_wall_time
+from recordflow.sinks.paths import read_parquet_or_empty
 
 
 DEFAULT_DAY_PATTERN = "yyyy-MM-dd"
 
 
-def utc_folder_value(df: DataFrame, ts_col: str, pattern: str = DEFAULT_DAY_PATTERN):
+def utc_folder_value(ts_col: str, pattern: str = DEFAULT_DAY_PATTERN):
     """The folder value of each row: its UTC date, or UTC time in ``pattern``."""
     if pattern == DEFAULT_DAY_PATTERN:
         return utc_date(ts_col)
     if "Y" in pattern:
         raise ValueError("use 'yyyy' (calendar year), not week-based 'YYYY'")
-    zone = df.sparkSession.conf.get("spark.sql.session.timeZone")
-    wall = F.convert_timezone(F.lit(zone), F.lit("UTC"), F.col(ts_col).cast("timestamp_ntz"))
-    return F.date_format(wall, pattern)
+    return F.date_format(utc_wall_time(ts_col), pattern)
 
 
 def dated_file_sink(
@@ -37,12 +35,13 @@ def dated_file_sink(
 
     The default pattern gives ``dt=yyyy-MM-dd`` folders that read back as a
     date column; other patterns (``yyyy-MM-dd-HH`` for hourly folders) read
-    back as text. The target path is required.
+    back as text. The target path is required. Rows are brought together by
+    folder first, large ones over several tasks, so that a folder gets few files.
     """
     if not path:
         raise ValueError("dated_file_sink needs a target path")
-    out = df.withColumn("dt", utc_folder_value(df, ts_col, pattern))
-    out.write.mode(mode).partitionBy("dt").format(fmt).save(path)
+    out = df.withColumn("dt", utc_folder_value(ts_col, pattern))
+    out.hint("rebalance", "dt").write.mode(mode).partitionBy("dt").format(fmt).save(path)
 
 
 def drain_sink(df: DataFrame) -> None:
@@ -50,15 +49,6 @@ def drain_sink(df: DataFrame) -> None:
     df.write.format("noop").mode("overwrite").save()
 
 
-def _tail_filter(floors: list[tuple], partition_col: str, ordered_col: str):
-    """``(p = a AND o >= x) OR ...``: only the part of the target a batch can hit."""
-    cond = None
-    for part, floor in floors:
-        term = (F.col(partition_col) == F.lit(part)) & (F.col(ordered_col) >= F.lit(floor))
-        cond = term if cond is None else cond | term
-    return cond
-
-
 def merge_new_keys(
     spark: SparkSession,
     rows: DataFrame,
@@ -66,45 +56,26 @@ def merge_new_keys(
     keys: Sequence[str],
     partition_col: str | None = None,
     ordered_col: str | None = None,
-    max_literal_partitions: int = 1024,
 ) -> int:
     """Upsert-by-insert: append rows whose key is not yet in the target.
 
-    ``rows`` are de-duplicated on ``keys`` first. The target is a Parquet
-    folder, partitioned by ``partition_col`` when given. When keys grow
-    within a partition (like topic offsets), ``ordered_col`` limits the
-    existing keys that are read to those at or above the batch's smallest
-    value per partition: the folders of other partitions are pruned and
-    row groups below the floor are skipped by their statistics, so a merge
-    reads the tail of the target, not all of it. Running the same merge
-    twice adds nothing the second time. Returns the number of rows appended.
+    Rows of one key are copies, equal in all columns, and collapse first. The
+    target is a Parquet folder, partitioned by ``partition_col`` when given; it
+    may be missing or empty. When keys grow within a partition (like topic
+    offsets), ``ordered_col`` limits the existing keys that are compared to
+    those at or above the batch's smallest value per partition, and folders of
+    partitions that the batch lacks aren't read. Running the same merge twice
+    adds nothing the second time. Returns the number of rows appended.
     """
     keys = list(keys)
-    batch = rows.dropDuplicates(keys)
-    cached = False
+    # The batch feeds both the smallest values and the anti join.
+    batch = rows.distinct().persist()
     try:
-        if path_exists(spark, target):
-            existing = spark.read.parquet(target).select(*keys)
-            if partition_col is not None and ordered_col is not None:
-                # The batch feeds both the floors and the anti join.
-                batch = batch.persist()
-                cached = True
-                floors_df = batch.groupBy(partition_col).agg(F.min(ordered_col).alias("_floor"))
-                # Up to max_literal_partitions floors travel as a literal
-                # filter (partition pruning, row-group skipping); beyond that
-                # they are joined, with the strategy left to Spark.
-                floors = [(r[0], r[1]) for r in floors_df.limit(max_literal_partitions + 1).collect()]
-                if not floors:
-                    existing = existing.limit(0)
-                elif len(floors) <= max_literal_partitions:
-                    existing = existing.where(_tail_filter(floors, partition_col, ordered_col))
-                else:
-                    existing = existing.join(floors_df, partition_col).where(
-                        F.col(ordered_col) >= F.col("_floor")
-                    ).select(*keys)
-            fresh = batch.join(existing, keys, "left_anti")
-        else:
-            fresh = batch
+        existing = read_parquet_or_empty(spark, target, rows.schema).select(*keys)
+        if partition_col is not None and ordered_col is not None:
+            floors = batch.groupBy(partition_col).agg(F.min(ordered_col).alias("_floor"))
+            existing = existing.join(floors, partition_col).where(F.col(ordered_col) >= F.col("_floor")).select(*keys)
+        fresh = batch.join(existing, keys, "left_anti")
         # The appended row count is observed during the write itself.
         appended = Observation("merged_rows")
         writer = fresh.observe(appended, F.count(F.lit(1)).alias("rows")).write.mode("append")
@@ -113,5 +84,4 @@ def merge_new_keys(
         writer.parquet(target)
         return int(appended.get["rows"])
     finally:
-        if cached:
-            batch.unpersist()
+        batch.unpersist()

@@ -19,9 +19,8 @@ from recordflow.operators.aggregates import distinct_rows, line_counts, word_cou
 from recordflow.operators.ordering import running_count, running_sum
 from recordflow.sinks.files import merge_new_keys
 from recordflow.sinks.index import Transport, deliver_partitions, write_bulk_files
-from recordflow.sinks.paths import path_exists
 from recordflow.streaming.runner import start
-from recordflow.streaming.state import batch_path, latest_per_key, read_batches, upsert_log, write_batch
+from recordflow.streaming.state import finished_batches, latest_per_key, read_batches, upsert_log, write_batch
 
 
 def stream_counts(
@@ -214,14 +213,8 @@ def stream_running_sum(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        carry = 0
-        previous = batch_path(carry_path, batch_id - 1)
-        if batch_id > 0 and path_exists(spark, previous):
-            carry = int(spark.read.parquet(previous).first()["total"])
-        elif path_exists(spark, carry_path):
-            prior = read_batches(spark, carry_path).where(F.col("batch_id") < batch_id)
-            row = prior.orderBy(F.col("batch_id").desc()).select("total").first()
-            carry = int(row["total"]) if row is not None else 0
+        prior = read_batches(spark, carry_path, "total bigint").where(F.col("batch_id") < batch_id)
+        carry = int(prior.agg(F.max_by("total", "batch_id")).first()[0] or 0)
         totals = running_sum(batch.select(order_by, value), value, order_by, "total")
         totals = totals.withColumn("total", (F.col("total") + F.lit(carry)).cast("bigint")).persist()
         write_batch(totals, out_path, batch_id)
@@ -261,7 +254,7 @@ def stream_running_count(
         spark = batch.sparkSession
         rows = batch.select(key, *order_cols).persist()
         present = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-        if path_exists(spark, state_path):
+        if finished_batches(spark, state_path):
             carried = latest_per_key(spark, state_path, [key], ["count"], upto=batch_id - 1, only=present)
             carried = carried.select(key, F.col("count").alias("_carry"))
         else:

@@ -44,12 +44,27 @@ def upsert_log(
     return write
 
 
-def read_batches(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """All batch folders of a batch-keyed output, with ``batch_id``."""
+def finished_batches(spark: SparkSession, path: str) -> list[int]:
+    """Ids of the batches written to the end; a crash may leave others half-written."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{BATCH_COL}=*/_SUCCESS")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    return sorted(int(status.getPath().getParent().getName().split("=")[1]) for status in found or ())
+
+
+def read_batches(spark: SparkSession, path: str, schema: str | None = None, after: int = -1) -> DataFrame:
+    """The finished batches of a batch-keyed output, with ``batch_id``.
+
+    ``schema`` is needed where no batch may have finished yet; the result is
+    then empty. Batches up to ``after`` are left out.
+    """
+    ids = [i for i in finished_batches(spark, path) if i > after]
+    if not ids:
+        return spark.createDataFrame([], f"{schema}, {BATCH_COL} int")
     reader = spark.read.option("basePath", path)
     if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(f"{path.rstrip('/')}/{BATCH_COL}=*")
+        reader = reader.schema(f"{schema}, {BATCH_COL} int")
+    return reader.parquet(*[batch_path(path, i) for i in ids])
 
 
 def _latest_snapshot(spark: SparkSession, path: str, upto: int | None) -> int | None:
@@ -82,15 +97,16 @@ def latest_per_key(
     (a DataFrame of keys) restricts the result to those keys before any
     aggregation.
     """
-    log = read_batches(spark, path)
+    snap = _latest_snapshot(spark, path, upto)
+    schema = None
+    if snap is not None:
+        base = spark.read.parquet(f"{path.rstrip('/')}/{SNAPSHOT_DIR}/upto={snap}").select(*keys, *values)
+        schema = ", ".join(f"`{name}` {kind}" for name, kind in base.dtypes)
+    log = read_batches(spark, path, schema, -1 if snap is None else snap).select(*keys, *values, BATCH_COL)
     if upto is not None:
         log = log.where(F.col(BATCH_COL) <= upto)
-    snap = _latest_snapshot(spark, path, upto)
-    cols = [*keys, *values, BATCH_COL]
     if snap is not None:
-        base = spark.read.parquet(f"{path.rstrip('/')}/{SNAPSHOT_DIR}/upto={snap}")
-        base = base.select(*keys, *values, F.lit(snap).cast("int").alias(BATCH_COL))
-        log = log.where(F.col(BATCH_COL) > snap).select(*cols).unionByName(base)
+        log = log.unionByName(base.withColumn(BATCH_COL, F.lit(snap).cast("int")))
     if only is not None:
         log = log.join(only.select(*keys), list(keys), "left_semi")
     latest = F.max_by(F.struct(*[F.col(v) for v in values]), F.col(BATCH_COL)).alias("_v")

@@ -191,12 +191,12 @@ def test_dated_sink_hourly_pattern_in_utc(spark, scratch_dir):
         dated_file_sink(df, os.path.join(scratch_dir, "weekly"), "ts", pattern="YYYY-MM-dd")
 
 
-def test_merge_with_many_partitions_joins_floors(spark, scratch_dir):
+def test_merge_into_many_partitions(spark, scratch_dir):
     rows = spark.createDataFrame([(p, o, "v") for p in range(6) for o in range(3)], "p int, o long, v string")
     target = os.path.join(scratch_dir, "wide")
-    assert merge_new_keys(spark, rows, target, ["p", "o"], "p", "o", max_literal_partitions=2) == 18
+    assert merge_new_keys(spark, rows, target, ["p", "o"], "p", "o") == 18
     more = spark.createDataFrame([(p, o, "v") for p in range(6) for o in range(2, 5)], "p int, o long, v string")
-    assert merge_new_keys(spark, more, target, ["p", "o"], "p", "o", max_literal_partitions=2) == 12
+    assert merge_new_keys(spark, more, target, ["p", "o"], "p", "o") == 12
     assert spark.read.parquet(target).count() == 30
 
 
@@ -211,3 +211,20 @@ def test_text_scan_skips_byte_order_mark(spark, scratch_dir):
     with open(path, "wb") as fh:
         fh.write("\ufeffa\r\nb\n".encode("utf-8"))
     assert [r.value for r in text_scan(spark, path).collect()] == ["a", "b"]
+
+
+def test_merge_into_a_target_whose_first_load_was_empty(spark, scratch_dir):
+    rows = spark.createDataFrame([(1, 1, "v"), (1, 1, "v")], "p int, o long, v string")
+    target = os.path.join(scratch_dir, "empty-first")
+    assert merge_new_keys(spark, rows.limit(0), target, ["p", "o"], "p", "o") == 0
+    assert merge_new_keys(spark, rows, target, ["p", "o"], "p", "o") == 1
+    assert spark.read.parquet(target).count() == 1
+
+
+def test_archive_has_few_files_per_day(spark, scratch_dir):
+    df = spark.range(400, numPartitions=40).selectExpr("id", "timestamp_seconds(86400 * (id % 3)) as ts")
+    out = os.path.join(scratch_dir, "days")
+    dated_file_sink(df, out, "ts")
+    days = [d for d in os.listdir(out) if d.startswith("dt=")]
+    assert len(days) == 3
+    assert all(sum(f.endswith(".parquet") for f in os.listdir(os.path.join(out, d))) <= 2 for d in days)

@@ -261,3 +261,32 @@ def test_stream_login_failures_equal_batch(spark, src, scratch_dir):
     streamed = _run_twice(spark, streams.stream_login_failures, src, "login_attempts", "attempt_id", scratch_dir,
                           "checkpoint", static=("auth_lines",))
     assert rows(streamed.collect()) == rows(logins.login_failures_by_user(spark, src).collect())
+
+
+def test_running_jobs_start_again_after_a_crash_in_the_first_write(spark, scratch_dir):
+    """Only the leftovers of a first state write exist: the jobs begin anew."""
+    import os
+
+    from recordflow.streaming import jobs
+    from recordflow.streaming.state import read_batches
+
+    source = f"{scratch_dir}/in"
+    spark.createDataFrame([(1, 5, "a"), (2, 6, "a")], "id long, num long, word string").write.parquet(source)
+    for state in ("carry", "state"):
+        os.makedirs(f"{scratch_dir}/{state}/batch_id=0/_temporary/0")
+    stream = spark.readStream.schema("id long, num long, word string").parquet(source)
+    once = {"availableNow": True}
+    jobs.stream_running_sum(stream, "num", "id", f"{scratch_dir}/sums", f"{scratch_dir}/carry", f"{scratch_dir}/c1", trigger=once).awaitTermination()
+    jobs.stream_running_count(stream, "word", ["id"], f"{scratch_dir}/counts", f"{scratch_dir}/state", f"{scratch_dir}/c2", trigger=once).awaitTermination()
+    assert sorted(r.total for r in read_batches(spark, f"{scratch_dir}/sums").collect()) == [5, 11]
+    assert sorted(r["count"] for r in read_batches(spark, f"{scratch_dir}/counts").collect()) == [1, 2]
+
+
+def test_console_stream_prints_at_most_n_rows_per_batch(spark, scratch_dir, capsys):
+    from recordflow.sinks.console import console_sink
+
+    spark.range(50).write.parquet(f"{scratch_dir}/in")
+    stream = spark.readStream.schema("id long").parquet(f"{scratch_dir}/in")
+    console_sink(stream, 3, checkpoint=f"{scratch_dir}/c", trigger={"availableNow": True}).awaitTermination()
+    printed = capsys.readouterr().out
+    assert sum(line.strip("| ").isdigit() for line in printed.splitlines()) == 3
