@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from recordflow.functions.json import decode_number_fields, decode_text_fields, is_single_object
 from recordflow.operators.events import metric_records
+from recordflow.operators.ordering import prefix_before
+from recordflow.workspace import cut_lineage
 
 FLOW_FIELDS = ("flowId", "requestTime")
 RECORD_KEY = ("topic_partition", "msg_offset")
@@ -76,6 +78,47 @@ def numeric_flows(df: DataFrame, col: str = "value") -> DataFrame:
     )
 
 
+def finite_flows(df: DataFrame, col: str = "value") -> DataFrame:
+    """Like :func:`numeric_flows`, without the numbers beyond the range of doubles.
+
+    Rows with such a ``flowId`` are left out; such a ``requestTime`` is null.
+    Both zeros are one number.
+    """
+    finite = {f: F.when(F.abs(f) < float("inf"), F.col(f) + F.lit(0.0)) for f in FLOW_FIELDS}
+    return numeric_flows(df, col).withColumns(finite).where("flowId is not null")
+
+
+def request_profile(df: DataFrame, col: str = "value") -> DataFrame:
+    """Number, smallest, average, exact median and 95th percentile, and largest request time per flow.
+
+    Times are counted per flow and value. The number of records before each
+    value, in order of flow and value, then tells its rank within the flow,
+    so that no task needs all records of a frequent flow.
+    """
+    records = finite_flows(df.select(*RECORD_KEY, col), col).where("requestTime is not null")
+    counts = records.select(*RECORD_KEY, *FLOW_FIELDS).distinct().groupBy(*FLOW_FIELDS).agg(F.count("*").alias("n"))
+    ranked = cut_lineage(prefix_before(counts, list(FLOW_FIELDS), "n", "before"))
+    per_flow = ranked.groupBy("flowId").agg(
+        F.sum("n").alias("records"), F.min("before").alias("first"), (F.sum(F.col("requestTime") * F.col("n")) / F.sum("n")).alias("mean_time")
+    )
+    placed = ranked.join(per_flow, "flowId").withColumn("rank", F.col("before") - F.col("first") + F.col("n"))
+
+    def percentile(share: int) -> Column:
+        return F.min(F.when(100 * F.col("rank") >= share * F.col("records"), F.col("requestTime")))
+
+    return placed.groupBy("flowId").agg(
+        F.first("records").alias("records"), F.min("requestTime").alias("min_time"), F.first("mean_time").alias("mean_time"),
+        percentile(50).alias("median_time"), percentile(95).alias("p95_time"), F.max("requestTime").alias("max_time"),
+    )
+
+
+def latest_flows(df: DataFrame, col: str = "value") -> DataFrame:
+    """The latest record of every flow: the greatest time, then partition, then offset."""
+    latest = F.max(F.struct("ts", *RECORD_KEY, "requestTime")).alias("latest")
+    found = finite_flows(df.select(*RECORD_KEY, "ts", col), col).groupBy("flowId").agg(latest)
+    return found.select("flowId", "latest.requestTime", "latest.ts", *(f"latest.{c}" for c in RECORD_KEY))
+
+
 def _fields_map():
     entries = F.create_map(
         F.lit("flowId"), F.col("flowId"), F.lit("requestTime"), F.col("requestTime")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from recordflow.functions.digest import md5_hex
 from recordflow.operators.parsing import keep_field_count
+from recordflow.workspace import cut_lineage
 
 
 def filter_rows(df: DataFrame, predicate: Column | str, columns: Sequence[str] | None = None) -> DataFrame:
@@ -69,6 +70,27 @@ def membership_join(
     return joined
 
 
+def ancestors(parents: DataFrame, node: str, parent: str) -> DataFrame:
+    """``(node, above, depth)``: each node with itself and all nodes above it.
+
+    ``depth`` is the smallest number of steps up. Nodes may name themselves as
+    parent or form a circle; a parent that is null or no node ends the climb.
+    Every round joins the pairs found so far with themselves, which doubles
+    the depth reached, until no pair is new.
+    """
+    nodes = parents.select(F.col(node).alias("node")).distinct()
+    steps = parents.select(F.col(node).alias("node"), F.col(parent).alias("above")).join(nodes.withColumnRenamed("node", "above"), "above", "left_semi")
+    pairs = nodes.select("node", F.col("node").alias("above"), F.lit(0).alias("depth"))
+    pairs = pairs.unionByName(steps.withColumn("depth", F.lit(1)))
+    known, found = None, 0
+    while found != known:
+        reached = cut_lineage(pairs.groupBy("node", "above").agg(F.min("depth").alias("depth")))
+        known, found = found, reached.count()
+        upper = reached.select(F.col("node").alias("above"), F.col("above").alias("top"), F.col("depth").alias("more"))
+        pairs = reached.join(upper, "above").select("node", F.col("top").alias("above"), (F.col("depth") + F.col("more")).alias("depth"))
+    return reached
+
+
 def credential_pairs(lines: DataFrame, col: str = "value", sep: str = ",") -> DataFrame:
     """``user,digest`` lines with exactly two fields (empty ones counted)."""
     return keep_field_count(lines, col, 2, sep, names=("user", "digest"))

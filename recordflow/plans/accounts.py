@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordflow.operators.relational import membership_join
+from recordflow.operators.relational import ancestors, membership_join
 from recordflow.plans.tables import table
 from recordflow.sinks.console import console_sink
 from recordflow.sources.jdbc import apply_type_overrides, jdbc_scan, jdbc_scan_typed
@@ -227,3 +227,30 @@ def user_membership_counts(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce("memberships", F.lit(0)).cast("bigint").alias("memberships"),
         F.coalesce("groups", F.lit(0)).cast("bigint").alias("groups"),
     )
+
+
+NESTED_GROUP_MEMBERS_SQL = """
+WITH RECURSIVE up AS (
+  SELECT groupid, groupid AS above, 0 AS depth FROM sys_group
+  UNION
+  SELECT up.groupid, p.groupid, depth + 1
+  FROM up JOIN sys_group g ON g.groupid = up.above JOIN sys_group p ON p.groupid = g.parent_groupid
+  WHERE depth < (SELECT count(*) FROM sys_group)
+)
+SELECT up.above AS groupid, m.userid, min(depth) AS depth
+FROM sys_user_group m JOIN up USING (groupid)
+WHERE m.userid IN (SELECT userid FROM sys_user)
+GROUP BY 1, 2
+"""
+
+
+def nested_group_members(spark: SparkSession, folder: str) -> DataFrame:
+    """Who belongs to each group once the members of all groups below it are included.
+
+    ``depth`` is the smallest number of steps up from a group that the user is
+    a member of. Memberships of unknown users or groups don't count.
+    """
+    above = ancestors(table(spark, folder, "sys_group"), "groupid", "parent_groupid").withColumnRenamed("node", "groupid")
+    members = table(spark, folder, "sys_user_group").select("userid", "groupid").distinct()
+    known = members.join(table(spark, folder, "sys_user").select("userid"), "userid", "left_semi")
+    return known.join(above, "groupid").groupBy(F.col("above").alias("groupid"), "userid").agg(F.min("depth").alias("depth"))

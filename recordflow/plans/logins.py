@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.functions.digest import md5_hex
+from recordflow.operators.ordering import prefix_before
 from recordflow.operators.relational import credential_pairs, digest_matches, digest_mismatches, digest_outcomes
 from recordflow.plans.tables import table
 from recordflow.sinks.paths import read_parquet_or_empty
@@ -129,3 +130,65 @@ def login_activity_by_user(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce("attempts", F.lit(0)).cast("bigint").alias("attempts"),
         F.coalesce("successes", F.lit(0)).cast("bigint").alias("successes"),
     )
+
+
+LOGIN_FAILURE_RUNS_SQL = f"""
+WITH o AS (
+  SELECT a.attempt_id, a.username, a.attempted_at, c.ok
+  FROM login_attempts a JOIN ({LOGIN_DIGEST_CHECK_SQL}) c USING (attempt_id) WHERE a.username IS NOT NULL
+), n AS (
+  SELECT *, coalesce(sum(ok::INT) OVER (PARTITION BY username ORDER BY attempted_at, attempt_id
+                                        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS run
+  FROM o
+)
+SELECT username, arg_min(attempt_id, (attempted_at, attempt_id)) AS first_attempt_id,
+       min(attempted_at) FILTER (WHERE NOT ok) AS started_at, max(attempted_at) FILTER (WHERE NOT ok) AS ended_at,
+       count(*) FILTER (WHERE NOT ok) AS failures, bool_or(ok) AS then_succeeded
+FROM n GROUP BY username, run HAVING count(*) FILTER (WHERE NOT ok) > 0
+"""
+
+
+def login_failure_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Every unbroken run of failed attempts of a user name, and whether a success ended it.
+
+    Long runs that end in a success point to guessed passwords. With all
+    attempts in order of name and time, the number of successes before an
+    attempt is the same throughout a run and the success after it, and differs
+    between runs of a name. So one aggregation finds all runs, also those of a
+    name that holds much of the table.
+    """
+    attempts = table(spark, folder, "login_attempts").select("attempt_id", "attempted_at", "username", "password")
+    known = digest_outcomes(attempts.where("username is not null"), credentials(spark, folder), "username", "password", "ok")
+    ordered = prefix_before(known.withColumn("success", F.col("ok").cast("int")), ["username", "attempted_at", "attempt_id"], "success", "run")
+    failed_at = F.when(~F.col("ok"), F.col("attempted_at"))
+    runs = ordered.groupBy("username", "run").agg(
+        F.min_by("attempt_id", F.struct("attempted_at", "attempt_id")).alias("first_attempt_id"),
+        F.min(failed_at).alias("started_at"),
+        F.max(failed_at).alias("ended_at"),
+        F.count_if(~F.col("ok")).alias("failures"),
+        F.bool_or("ok").alias("then_succeeded"),
+    )
+    return runs.where("failures > 0").drop("run")
+
+
+CREDENTIAL_ACCOUNT_CHECK_SQL = f"""
+SELECT username, count(*) FILTER (WHERE account) AS accounts, count(*) FILTER (WHERE NOT account) AS credential_lines,
+       count(*) FILTER (WHERE NOT account AND regexp_full_match(digest, '[0-9a-f]{{32}}')) AS usable_lines
+FROM (SELECT username, true AS account, NULL AS digest FROM sys_user
+      UNION ALL SELECT "user", false, digest FROM ({CREDENTIALS_SQL}))
+GROUP BY username
+"""
+
+
+def credential_account_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Per user name: its accounts, its credential lines, and those a password can match.
+
+    Shows accounts nobody can log in to and credentials without an account. A
+    digest that isn't 32 lower-case hex digits never matches a password.
+    """
+    usable = F.col("digest").rlike(r"\A[0-9a-f]{32}\z").cast("long")
+    accounts = table(spark, folder, "sys_user").select("username", F.lit(1).alias("account"), F.lit(0).alias("line"), F.lit(0).cast("long").alias("usable"))
+    lines = credentials(spark, folder).select(F.col("user").alias("username"), F.lit(0).alias("account"), F.lit(1).alias("line"), usable.alias("usable"))
+    return accounts.unionByName(lines).groupBy("username").agg(
+        F.sum("account").alias("accounts"), F.sum("line").alias("credential_lines"), F.sum("usable").alias("usable_lines")
+    )

@@ -22,6 +22,12 @@ PEOPLE_AGE_FILTER_SQL = f"SELECT age, name FROM ({PEOPLE_SQL}) WHERE age > 1"
 
 PEOPLE_CHILD_RELABEL_SQL = f"SELECT age, CASE WHEN age < 6 THEN 'child' ELSE name END AS name FROM ({PEOPLE_SQL})"
 
+REJECTED_PEOPLE_SQL = """
+WITH s AS (SELECT line_id, value, string_split(regexp_replace(value, ',+$', ''), ',') AS f FROM person_lines)
+SELECT line_id, value FROM s
+WHERE (len(f) >= 2 AND regexp_full_match(f[2], '[+-]?[0-9]+') AND TRY_CAST(f[2] AS INTEGER) IS NOT NULL) IS NOT TRUE
+"""
+
 PERSON_MAX_AGE_BY_NAME_SQL = f"SELECT name, max(age) AS max_age FROM ({PEOPLE_SQL}) GROUP BY name"
 
 
@@ -38,7 +44,7 @@ def people(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rejected_people(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines that do not parse, with their ``line_id``."""
+    """Lines that can't be read as a person, unchanged, so that they can be corrected."""
     return parsed_people(spark, folder).where(~F.col("valid")).select("line_id", "value")
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from recordflow.functions.json import decode_text_fields
 from recordflow.operators.aggregates import explode_words, max_per_key
 from recordflow.operators.events import day_summary, event_digest, with_day
-from recordflow.operators.flows import FLOW_FIELDS, RECORD_KEY, bad_messages, index_documents
+from recordflow.operators.flows import FLOW_FIELDS, RECORD_KEY, bad_messages, index_documents, latest_flows
 from recordflow.operators.parsing import drop_empty_lines, parse_readings
 from recordflow.operators.relational import digest_outcomes, in_range
 from recordflow.plans.logins import credentials
@@ -261,6 +261,24 @@ def stream_flow_quarantine(
     )
 
 
+def stream_flow_latest(
+    spark: SparkSession, folder: str, work: str | None = None, trigger: dict | None = None,
+    max_files_per_trigger: int | None = None, timeout_s: float | None = None,
+    topic: dict | None = None,
+) -> DataFrame:
+    """A table with the latest state of every flow, updated with each batch.
+
+    The latest record is told by its own time, so late and repeated messages
+    don't change the table, in whatever batches they arrive.
+    """
+    w = _work(spark, "stream-flow-latest", work)
+    use_rocksdb_state(spark)
+    latest = latest_flows(_records(spark, folder, max_files_per_trigger, topic))
+    await_all([jobs.stream_counts(latest, f"{w}/updates", f"{w}/checkpoint", trigger, keys=["flowId"])], timeout_s)
+    return _latest(spark, f"{w}/updates", ["flowId"], ["requestTime", "ts", *RECORD_KEY],
+                   "flowId double, requestTime double, ts timestamp, topic_partition int, msg_offset bigint")
+
+
 def exclaim_word_stream(
     spark: SparkSession, folder: str, work: str | None = None, trigger: dict | None = None,
     max_files_per_trigger: int | None = None, timeout_s: float | None = None, show: bool = True,
