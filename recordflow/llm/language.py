@@ -68,10 +68,17 @@ class Model:
 
 
 def _sample(documents: DataFrame) -> DataFrame:
-    """A reproducible sample of the labelled texts, with as many of each language."""
-    order = F.xxhash64("doc_id")
+    """A reproducible sample of the labelled texts, with as many of each language.
+
+    It has the smallest hashes of each language. A language's count tells below
+    which value a few times as many are expected, and only those are ranked.
+    """
     labelled = documents.where("lang is not null and text is not null").select("doc_id", "lang")
-    ranked = labelled.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(order, "doc_id")))
+    counts = labelled.groupBy("lang").count().orderBy("lang").limit(SAMPLE)
+    hashed = labelled.join(F.broadcast(counts), "lang").withColumn("order", F.xxhash64("doc_id"))  # at most SAMPLE rows
+    share = F.least(F.lit(1.0), 4 * SAMPLE_PER_LANGUAGE / F.col("count"))
+    low = hashed.where(F.col("order") <= (2 * share - 1) * 2.0**63).select("doc_id", "lang", "order")
+    ranked = low.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("order", "doc_id")))
     chosen = ranked.where(F.col("rank") <= SAMPLE_PER_LANGUAGE).orderBy("rank", "lang").limit(SAMPLE)
     return with_text_bytes(documents, "doc_id").join(F.broadcast(chosen), "doc_id")  # at most SAMPLE rows
 

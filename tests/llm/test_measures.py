@@ -172,6 +172,18 @@ def test_languages_of_unseen_texts(spark):
     assert {r.lang_pred for r in language.identify(corpus, None).collect()} == {"und"}
 
 
+def test_language_sample_has_the_smallest_hashes(spark):
+    corpus = spark.range(9000).select(
+        F.col("id").alias("doc_id"), F.lit("text").alias("text"),
+        F.when(F.col("id") < 10, "rare").when(F.col("id") < 600, "some").otherwise("common").alias("lang"),
+    )
+    chosen = {(r.lang, r.doc_id) for r in language._sample(corpus).select("lang", "doc_id").collect()}
+    by_hash = defaultdict(list)
+    for r in corpus.withColumn("hash", F.xxhash64("doc_id")).orderBy("hash").collect():
+        by_hash[r.lang].append((r.lang, r.doc_id))
+    assert chosen == {row for own in by_hash.values() for row in own[: language.SAMPLE_PER_LANGUAGE]}
+
+
 def test_quality_ranks_unseen_texts(spark):
     draw = random.Random(10)
     plain = ["".join(draw.choices("abcdefgh", k=draw.randint(2, 8))) for _ in range(400)]
