@@ -3,7 +3,9 @@
 ``STAGES`` are applied in order. Each takes the session, the documents that
 the stage before it kept, and the folder of the tables, and returns a table
 that is written as Parquet and read again by the next one. All but the last
-return the columns of ``documents``. An empty table passes through every stage.
+return the columns of ``documents``, extra ones included. An empty table passes
+through every stage. Rows without a ``doc_id`` can't be told apart and are left
+out; rows that repeat one stay or go together.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.llm import jobs, language, mixing, packing, simhash, substrings
-from recordflow.llm.text import saved
+from recordflow.llm.text import saved, updated
 from recordflow.plans.tables import table
 
 
@@ -25,21 +27,20 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """
     found = language.identify(docs, language.train(docs)).where(F.col("lang_pred") != language.UNKNOWN)
     languages = found.groupBy("doc_id").agg(F.first("lang_pred").alias("lang_pred"))
-    return docs.join(languages, "doc_id").withColumn("lang", F.col("lang_pred")).select(*docs.columns)
+    return updated(docs, languages, lang=F.col("f.lang_pred"))
 
 
 def one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near duplicates."""
     groups = simhash.near_duplicates(docs, shingle_words=3, max_bits=2)
     kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id").select(*docs.columns)
+    return updated(docs, kept)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages of 50 words that an earlier one has."""
     kept = substrings.without_repeats(docs).groupBy("doc_id").agg(F.first("kept_text").alias("kept_text"))
-    changed = docs.join(kept, "doc_id").withColumn("text", F.col("kept_text"))
-    return changed.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    return updated(docs, kept, text=F.col("f.kept_text"), n_chars=F.length("f.kept_text").cast("long"))
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

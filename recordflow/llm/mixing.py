@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordflow.llm.rules import words_of
-from recordflow.llm.text import saved
+from recordflow.llm.text import saved, updated
 from recordflow.operators.ordering import prefix_before
 from recordflow.workspace import cut_lineage
 
@@ -83,12 +83,11 @@ def repeated(documents: DataFrame, mixed: DataFrame) -> DataFrame:
     """The mix as rows of ``documents``: each as often as taken, the last time perhaps in part.
 
     A partial repetition has the first words of the text, joined by one space.
-    Rows that repeat a ``doc_id`` are taken as the first of them is.
+    Rows that repeat a ``doc_id`` are taken as the first of them is; rows without
+    one are left out. Other columns stay as they are.
     """
     taken = mixed.where("taken > 0").groupBy("doc_id").agg(F.first("taken").alias("taken"), F.first("size").alias("size"))
-    copies = F.explode(F.expr("sequence(0L, (taken - 1) div size)"))
-    left = F.col("taken") - F.col("copy") * F.col("size")
-    part = F.array_join(F.slice(words_of("text"), F.lit(1), left.cast("int")), " ")
-    rows = documents.join(taken.withColumn("copy", copies), "doc_id")
-    text = F.when(left < F.col("size"), part).otherwise(F.col("text"))
-    return rows.withColumn("text", text).select(*documents.columns)
+    copies = taken.withColumn("copy", F.explode(F.expr("sequence(0L, (taken - 1) div size)")))
+    left = F.col("f.taken") - F.col("f.copy") * F.col("f.size")
+    part = F.array_join(F.slice(words_of("d.text"), F.lit(1), left.cast("int")), " ")
+    return updated(documents, copies, text=F.when(left < F.col("f.size"), part).otherwise(F.col("d.text")))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordflow.workspace import run_folder
@@ -28,6 +28,16 @@ def with_text_bytes(df: DataFrame, *columns: str) -> DataFrame:
     return df.select(*columns, F.col("text").cast("binary").alias("text"))
 
 
+def updated(documents: DataFrame, found: DataFrame, **columns: Column) -> DataFrame:
+    """``documents`` whose id is in ``found``, with some columns replaced.
+
+    The expressions name columns of a document as ``d.text`` and those of its
+    row in ``found`` as ``f.text``, so extra columns of either can't clash.
+    """
+    joined = documents.alias("d").join(found.alias("f"), F.expr("d.doc_id = f.doc_id"))
+    return joined.select(*(columns.get(name, F.col(f"d.`{name}`")).alias(name) for name in documents.columns))
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared work folder and read it back.
 
