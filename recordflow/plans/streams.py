@@ -16,20 +16,23 @@ from pyspark.sql import functions as F
 
 from recordflow.functions.json import decode_text_fields
 from recordflow.operators.aggregates import explode_words, max_per_key
+from recordflow.operators.delivery import delivery_outcomes
 from recordflow.operators.events import day_summary, event_digest, with_day
-from recordflow.operators.flows import FLOW_FIELDS, RECORD_KEY, bad_messages, index_documents, latest_flows
+from recordflow.operators.flows import FLOW_FIELDS, RECORD_KEY, bad_messages, field_messages, index_documents, latest_flows
 from recordflow.operators.parsing import drop_empty_lines, parse_readings
 from recordflow.operators.relational import digest_outcomes, in_range
 from recordflow.plans.logins import credentials
+from recordflow.plans.tables import table
 from recordflow.sinks.console import console_sink
-from recordflow.sinks.index import read_bulk_files
+from recordflow.sinks.index import read_bulk_files, write_bulk_files
 from recordflow.sinks.paths import path_exists, read_parquet_or_empty
-from recordflow.sources.files import stream_table
+from recordflow.sinks.topic import json_topic_sink
+from recordflow.sources.files import DEFAULT_FILES_PER_TRIGGER, arriving_files_glob, stream_table
 from recordflow.sources.topics import json_topic_table, topic_source
 from recordflow.streaming import jobs
 from recordflow.streaming.runner import AVAILABLE_NOW, await_all, use_rocksdb_state
-from recordflow.streaming.state import finished_batches, latest_per_key, read_batches, write_batch
-from recordflow.workspace import run_folder
+from recordflow.streaming.state import batch_path, finished_batches, latest_per_key, read_batches, write_batch
+from recordflow.workspace import cut_lineage, run_folder
 
 # Suffix stages of the exclamation stream.
 EXCLAIM_STAGES = ("!!!", " Hello World!")
@@ -37,6 +40,9 @@ EXCLAIM_STAGES = ("!!!", " Hello World!")
 # Index that raw messages are delivered to.
 MESSAGE_INDEX = "messages"
 
+# Files that a micro-batch adds to a day of the event archive, at most.
+ARCHIVE_FILES = 8
+
 
 def _work(spark: SparkSession, name: str, work: str | None) -> str:
     return (work or run_folder(spark, name)).rstrip("/")
@@ -60,7 +66,8 @@ def _records(spark: SparkSession, folder: str, max_files: int | None, topic: dic
     """Flow records from a broker when ``topic`` options are given, else from files."""
     if topic:
         return topic_source(spark, "kafka", **topic)
-    return _source(spark, folder, "flow_messages", max_files)
+    files = {"pathGlobFilter": arriving_files_glob("flow_messages"), "maxFilesPerTrigger": max_files or DEFAULT_FILES_PER_TRIGGER}
+    return topic_source(spark, "parquet", folder, **files)
 
 
 def stream_word_count(
@@ -142,7 +149,7 @@ def stream_event_archive(
     """Archive events under ``dt=yyyy-MM-dd`` folders; summary per day."""
     w = _work(spark, "stream-event-archive", work)
     src = _source(spark, folder, "agent_events", max_files_per_trigger).select("received_at", "headers", "body")
-    dated = with_day(src, "received_at", "dt")
+    dated = with_day(src, "received_at", "dt").repartition("dt", F.pmod(F.xxhash64("received_at"), F.lit(ARCHIVE_FILES)))
     await_all([jobs.stream_append(dated, f"{w}/archive", f"{w}/checkpoint", trigger, partition_by=["dt"])], timeout_s)
     archive = _read_parquet(spark, f"{w}/archive", "received_at timestamp, headers map<string,string>, body binary, dt date")
     return day_summary(archive).select("dt", "events", "body_bytes")
@@ -172,6 +179,45 @@ def stream_raw_index(
     return _index_contents(spark, f"{w}/index")
 
 
+SEARCH_INDEX_DELIVERY_SQL = """
+WITH tried AS (
+  SELECT line_id, status, status IS NULL OR status IN (408, 429) OR status >= 500 AS retried,
+         row_number() OVER (PARTITION BY line_id ORDER BY reply_id, status NULLS LAST) AS attempt
+  FROM (SELECT DISTINCT line_id, reply_id, status FROM index_replies)
+  QUALIFY attempt <= 5
+),
+ends AS (
+  SELECT line_id, coalesce(min(attempt) FILTER (NOT retried), max(attempt)) AS attempt FROM tried GROUP BY line_id
+)
+SELECT line_id, CAST(coalesce(attempt, 0) AS INT) AS attempts, status,
+       CASE WHEN attempt IS NULL THEN 'unanswered' WHEN NOT retried AND status < 300 THEN 'delivered'
+            WHEN NOT retried THEN 'refused' WHEN attempt = 5 THEN 'given up' ELSE 'waiting' END AS outcome
+FROM (SELECT DISTINCT line_id FROM text_lines) LEFT JOIN (ends JOIN tried USING (line_id, attempt)) USING (line_id)
+"""
+
+
+def search_index_delivery(
+    spark: SparkSession, folder: str, work: str | None = None, trigger: dict | None = None,
+    max_files_per_trigger: int | None = None, timeout_s: float | None = None, index: str = MESSAGE_INDEX,
+    max_attempts: int = 5,
+) -> DataFrame:
+    """Send streamed lines to a search cluster and tell from its replies which arrived.
+
+    Each micro-batch is flushed as bulk requests. The replies in
+    ``index_replies`` then settle the documents sent so far, and those waiting
+    or unanswered are written as bulk requests under ``<work>/resend``. Running
+    the job again sends new lines and takes the replies received since.
+    """
+    w = _work(spark, "search-index-delivery", work)
+    src = _source(spark, folder, "text_lines", max_files_per_trigger).select("line_id", "value")
+    await_all([jobs.stream_index(_raw_documents(src), f"{w}/requests", index, f"{w}/checkpoint", trigger)], timeout_s)
+    outcomes = delivery_outcomes(table(spark, folder, "index_replies"), max_attempts).withColumnRenamed("line_id", "doc_id")
+    sent = _index_contents(spark, f"{w}/requests").join(outcomes, "doc_id", "left")
+    sent = cut_lineage(sent.fillna({"attempts": 0, "outcome": "unanswered"}))
+    write_bulk_files(sent.where("outcome in ('waiting', 'unanswered')"), f"{w}/resend", index)
+    return sent.select(F.col("doc_id").alias("line_id"), "attempts", "status", "outcome")
+
+
 def word_count_index_fan_out(
     spark: SparkSession, folder: str, work: str | None = None, trigger: dict | None = None,
     max_files_per_trigger: int | None = None, timeout_s: float | None = None, index: str = MESSAGE_INDEX,
@@ -279,6 +325,43 @@ def stream_flow_latest(
                    "flowId double, requestTime double, ts timestamp, topic_partition int, msg_offset bigint")
 
 
+TOPIC_BROKER_DELIVERY_SQL = """
+SELECT topic_partition, count(DISTINCT msg_offset) AS records, min(msg_offset) AS first_offset,
+       max(msg_offset) + 1 AS next_offset, max(msg_offset) + 1 - min(msg_offset) - count(DISTINCT msg_offset) AS missing
+FROM flow_messages GROUP BY topic_partition
+"""
+
+
+def topic_broker_delivery(
+    spark: SparkSession, folder: str, work: str | None = None, trigger: dict | None = None,
+    max_files_per_trigger: int | None = None, timeout_s: float | None = None,
+    topic: dict | None = None, target: dict | None = None,
+) -> DataFrame:
+    """Relay the numbers of each flow record to another topic; report the positions read.
+
+    Redelivered records are published once. With ``target``, the Kafka sink
+    options, messages go to a broker that picks their partitions, otherwise to
+    files under ``<work>/published``. Per partition, the result has the offset
+    to read next and how many offsets before it never came.
+    """
+    w = _work(spark, "topic-broker-delivery", work)
+    use_rocksdb_state(spark)
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        if target:
+            json_topic_sink(field_messages(batch), "kafka", **target)
+        else:
+            json_topic_sink(field_messages(batch), "json", batch_path(f"{w}/published", batch_id), "overwrite", ignoreNullFields="false")
+
+    records = _records(spark, folder, max_files_per_trigger, topic).select(*RECORD_KEY, "value")
+    await_all([jobs.stream_relay(records, publish, *RECORD_KEY, f"{w}/positions", f"{w}/checkpoint", trigger)], timeout_s)
+    read = read_batches(spark, f"{w}/positions", "topic_partition int, records bigint, first_offset bigint, next_offset bigint")
+    totals = read.groupBy("topic_partition").agg(
+        F.sum("records").alias("records"), F.min("first_offset").alias("first_offset"), F.max("next_offset").alias("next_offset")
+    )
+    return totals.withColumn("missing", F.col("next_offset") - F.col("first_offset") - F.col("records"))
+
+
 def exclaim_word_stream(
     spark: SparkSession, folder: str, work: str | None = None, trigger: dict | None = None,
     max_files_per_trigger: int | None = None, timeout_s: float | None = None, show: bool = True,

@@ -192,6 +192,34 @@ def stream_merge(
     return start(stream.writeStream.foreachBatch(merge), checkpoint, trigger)
 
 
+def stream_relay(
+    records: DataFrame,
+    publish: Callable[[DataFrame, int], None],
+    partition_col: str,
+    offset_col: str,
+    positions_path: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Pass each record of a topic on once and log how far its partitions were read.
+
+    ``publish`` gets the records of a batch that no earlier batch had. The log
+    has the number of records, the first offset and the one to read next.
+    """
+
+    def relay(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        publish(batch, batch_id)
+        positions = batch.groupBy(partition_col).agg(
+            F.count(F.lit(1)).alias("records"), F.min(offset_col).alias("first_offset"), (F.max(offset_col) + 1).alias("next_offset")
+        )
+        write_batch(positions, positions_path, batch_id)
+        batch.unpersist()
+
+    unique = records.dropDuplicates([partition_col, offset_col])
+    return start(unique.writeStream.foreachBatch(relay), checkpoint, trigger)
+
+
 def stream_running_sum(
     stream: DataFrame,
     value: str,
