@@ -66,8 +66,7 @@ def membership_join(
     if group_id is not None:
         bridge = bridge.where(F.col(group_key) == F.lit(group_id))
         groups = groups.where(F.col(group_key) == F.lit(group_id))
-    joined = bridge.join(members, on=member_key, how="inner").join(groups, on=group_key, how="inner")
-    return joined
+    return inner_join(inner_join(bridge, members, member_key), groups, group_key)
 
 
 def ancestors(parents: DataFrame, node: str, parent: str) -> DataFrame:
@@ -135,6 +134,22 @@ def digest_outcomes(
     )
 
 
+def attempt_counts(records: DataFrame, key: str = "username", secret: str = "password") -> DataFrame:
+    """``attempts`` for each ``key`` and MD5 ``digest`` of the secret."""
+    return records.groupBy(key, md5_hex(secret).alias("digest")).agg(F.count(F.lit(1)).alias("attempts"))
+
+
+def failure_counts(counts: DataFrame, known: DataFrame, key: str = "username") -> DataFrame:
+    """``attempts`` and ``failures`` per key, from :func:`attempt_counts`.
+
+    Attempts are counted before they meet the known pairs, so a key with very
+    many attempts, or none, is a few rows in the join.
+    """
+    pairs = _known_pairs(known).select(F.col("_kuser").alias(key), F.col("_kdigest").alias("digest"), F.lit(True).alias("_hit"))
+    failed = F.when(F.col("_hit"), 0).otherwise(F.col("attempts"))
+    return counts.join(pairs, [key, "digest"], "left").groupBy(key).agg(F.sum("attempts").alias("attempts"), F.sum(failed).alias("failures"))
+
+
 def digest_column(df: DataFrame, col: str, out: str = "digest") -> DataFrame:
     """Add the lower-case hex MD5 of ``col``'s UTF-8 bytes (null stays null)."""
     return df.withColumn(out, md5_hex(col))

@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordflow.operators.relational import ancestors, membership_join
+from recordflow.operators.relational import ancestors, inner_join, membership_join
 from recordflow.plans.tables import table
 from recordflow.sinks.console import console_sink
-from recordflow.sources.jdbc import apply_type_overrides, jdbc_scan, jdbc_scan_typed
+from recordflow.sources.jdbc import apply_type_overrides, jdbc_scan, jdbc_scan_sliced, jdbc_scan_typed
 
 USER_COLUMNS = ("userid", "username", "display_name", "dept", "status", "created_at")
 GROUP_COLUMNS = ("groupid", "title", "parent_groupid")
@@ -74,16 +74,16 @@ def membership_table_scan(
 ) -> DataFrame:
     """The whole membership table, read in parallel slices of ``id``.
 
-    Over JDBC the bounds come from the table's own min and max of ``id``;
-    Spark's slicing sends rows outside them to the first and last slices,
-    so every row is read once. Files are read in parallel by split.
+    Over JDBC the bounds come from the table's own min and max of ``id``; rows
+    outside them or without an ``id`` fall into the first and last slices, so
+    every row is read once. Files are read in parallel by split.
     """
     if jdbc_url:
         bounds = jdbc_scan(
             spark, jdbc_url, "(SELECT MIN(id) AS lo, MAX(id) AS hi FROM sys_user_group) b"
         ).first()
         lo, hi = (bounds["lo"] or 0), (bounds["hi"] or 0)
-        df = jdbc_scan(spark, jdbc_url, "sys_user_group", "id", lo, hi + 1, slices)
+        df = jdbc_scan_sliced(spark, jdbc_url, "sys_user_group", "id", lo, hi + 1, slices)
     else:
         df = table(spark, folder, "sys_user_group")
     df = df.select(*MEMBERSHIP_COLUMNS)
@@ -102,7 +102,7 @@ def user_membership_join(spark: SparkSession, folder: str) -> DataFrame:
     """Each membership paired with its user on equal ``userid``."""
     members = table(spark, folder, "sys_user_group").select("id", "userid", "groupid")
     users = table(spark, folder, "sys_user").select("userid", "username", "status")
-    return members.join(users, "userid", "inner").select("id", "userid", "groupid", "username", "status")
+    return inner_join(members, users, "userid").select("id", "userid", "groupid", "username", "status")
 
 
 ALL_GROUP_MEMBERS_SQL = """

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from recordflow.functions.digest import md5_hex
 from recordflow.operators.ordering import prefix_before
-from recordflow.operators.relational import credential_pairs, digest_matches, digest_mismatches, digest_outcomes
+from recordflow.operators.relational import attempt_counts, credential_pairs, digest_matches, digest_mismatches, digest_outcomes, failure_counts
 from recordflow.plans.tables import table
 from recordflow.sinks.paths import read_parquet_or_empty
 from recordflow.workspace import run_folder
@@ -92,10 +92,7 @@ def login_digest_mismatches(spark: SparkSession, folder: str) -> DataFrame:
 
 def login_failures_by_user(spark: SparkSession, folder: str) -> DataFrame:
     """Attempts and failed attempts per attempted user name (null is a group)."""
-    outcomes = login_outcomes(spark, folder)
-    return outcomes.groupBy("username").agg(
-        F.count(F.lit(1)).alias("attempts"), F.count_if(~F.col("ok")).alias("failures")
-    )
+    return failure_counts(attempt_counts(_attempts(spark, folder)), credentials(spark, folder))
 
 
 def auth_entries_per_user(spark: SparkSession, folder: str) -> DataFrame:

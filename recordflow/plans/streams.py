@@ -20,7 +20,7 @@ from recordflow.operators.delivery import delivery_outcomes
 from recordflow.operators.events import day_summary, event_digest, with_day
 from recordflow.operators.flows import FLOW_FIELDS, RECORD_KEY, bad_messages, field_messages, index_documents, latest_flows
 from recordflow.operators.parsing import drop_empty_lines, parse_readings
-from recordflow.operators.relational import digest_outcomes, in_range
+from recordflow.operators.relational import attempt_counts, failure_counts, in_range
 from recordflow.plans.logins import credentials
 from recordflow.plans.tables import table
 from recordflow.sinks.console import console_sink
@@ -455,18 +455,14 @@ def stream_login_failures(
 ) -> DataFrame:
     """Attempts and failed attempts per user name, counted as attempts stream in.
 
-    Each streamed attempt is checked against the credential file, a static
-    table joined to the stream; the per-name counts are kept in state and
-    each batch logs the names it changed. The final state equals the batch
-    failure count.
+    Attempts are counted in state by name and password digest, and each batch
+    logs the counts it changed. The counts are then checked against the
+    credential file, so a corrected file also corrects earlier attempts.
     """
     w = _work(spark, "stream-login-failures", work)
     use_rocksdb_state(spark)
-    attempts = _source(spark, folder, "login_attempts", max_files_per_trigger).select("attempt_id", "username", "password")
-    outcomes = digest_outcomes(attempts, credentials(spark, folder), "username", "password", "ok")
-    counts = outcomes.groupBy("username").agg(
-        F.count(F.lit(1)).alias("attempts"), F.count_if(~F.col("ok")).alias("failures")
-    )
-    await_all([jobs.stream_counts(counts, f"{w}/updates", f"{w}/checkpoint", trigger, keys=["username"])], timeout_s)
-    return _latest(spark, f"{w}/updates", ["username"], ["attempts", "failures"],
-                   "username string, attempts bigint, failures bigint")
+    counts = attempt_counts(_source(spark, folder, "login_attempts", max_files_per_trigger).select("username", "password"))
+    keys = ["username", "digest"]
+    await_all([jobs.stream_counts(counts, f"{w}/updates", f"{w}/checkpoint", trigger, keys=keys)], timeout_s)
+    latest = _latest(spark, f"{w}/updates", keys, ["attempts"], "username string, digest string, attempts bigint")
+    return failure_counts(latest, credentials(spark, folder))

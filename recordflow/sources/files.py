@@ -56,10 +56,3 @@ def stream_table(
     reader = spark.readStream.schema(schema).option("pathGlobFilter", arriving_files_glob(name))
     reader = reader.option("maxFilesPerTrigger", max_files_per_trigger or DEFAULT_FILES_PER_TRIGGER)
     return reader.parquet(folder)
-
-
-def stream_files(spark: SparkSession, path: str, schema, fmt: str = "parquet", max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream every file that arrives in a folder, with a fixed schema."""
-    reader = spark.readStream.schema(schema).format(fmt)
-    reader = reader.option("maxFilesPerTrigger", max_files_per_trigger or DEFAULT_FILES_PER_TRIGGER)
-    return reader.load(path)

@@ -102,7 +102,6 @@ def apply_type_overrides(df: DataFrame, custom_schema: str) -> DataFrame:
     return df.select(*cols)
 
 
-
 def jdbc_scan_sliced(
     spark: SparkSession, url: str, table: str, column: str, lower: int, upper: int, n: int, **options: str
 ) -> DataFrame:

@@ -31,7 +31,11 @@ def use_rocksdb_state(spark: SparkSession) -> None:
 
 
 def start(writer: DataStreamWriter, checkpoint: str, trigger: dict | None = None, name: str | None = None) -> StreamingQuery:
-    """Start a query with its checkpoint and trigger (default: available now)."""
+    """Start a query that keeps offsets and state in ``checkpoint``.
+
+    Started again with the same folder, it goes on after the last committed
+    batch. By default it stops when the available input is processed.
+    """
     w = writer.option("checkpointLocation", checkpoint).trigger(**(trigger or AVAILABLE_NOW))
     if name:
         w = w.queryName(name)
@@ -48,12 +52,3 @@ def await_all(queries: Sequence[StreamingQuery], timeout_s: float | None = None)
         err = q.exception()
         if err is not None:
             raise RuntimeError(f"streaming query {q.name or q.id} failed: {err}")
-
-
-def run_checkpointed(writer: DataStreamWriter, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Start a query that snapshots offsets and state in ``checkpoint``.
-
-    Restarting with the same folder continues after the last committed
-    batch. Use ``every("1 second")`` for a long-running job.
-    """
-    return start(writer, checkpoint, trigger)
