@@ -210,6 +210,32 @@ def test_licence_notices(spark):
     assert found == {(0, 1): "MIT", (1, 0): "Apache-2.0", (3, 0): "CC-BY-NC", (3, 1): "CC-BY"}
 
 
+def test_licence_texts_identifiers_and_reserved_rights(spark):
+    texts = [
+        "All rights reserved.",
+        "// SPDX-License-Identifier: (MIT OR Apache-2.0)",
+        "# SPDX-License-Identifier: WTFPL",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation "
+        "files (the Software), to deal in the Software without restriction, including without limitation the rights to use, copy, "
+        "modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to do so.",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public "
+        "License as published by the Free Software Foundation.",
+    ]
+    found = {(r.doc_id, r.family) for r in licenses.licence_notices(documents(spark, texts)).collect()}
+    assert found == {(0, "reserved-rights"), (1, "MIT"), (1, "Apache-2.0"), (2, "wtfpl"), (3, "MIT"), (4, "BSD"), (5, "LGPL")}
+
+
+def test_wrapped_and_several_licence_notices(spark):
+    texts = [
+        "A program.\n * This work is licensed under the GNU General Public\n * License, version 3.",
+        "Licensed under the MIT License or the Apache License,\nVersion 2.0.",
+        "Released under the MIT License. The Apache License, Version 2.0 is longer.",
+    ]
+    found = sorted((r.doc_id, r.paragraph, r.family) for r in licenses.licence_notices(documents(spark, texts)).collect())
+    assert found == [(0, 1, "GPL"), (1, 0, "Apache-2.0"), (1, 0, "MIT"), (2, 0, "MIT")]
+
+
 def test_every_notice_has_the_cue(spark):
     texts = [text for notices in licenses.NOTICES.values() for text in notices]
     assert documents(spark, texts).where(~F.col("text").rlike(licenses.CUE)).count() == 0
