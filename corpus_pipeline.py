@@ -23,9 +23,13 @@ from recordflow.plans.tables import table
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a language, with the language their text shows.
 
-    Texts that are null or have no letters are rejected.
+    Texts that are null or have no letters are rejected. If no document has a
+    language to learn from, the others stay as they are.
     """
-    found = language.identify(docs, language.train(docs)).where(F.col("lang_pred") != language.UNKNOWN)
+    model = language.train(docs)
+    if model is None:
+        return updated(docs, docs.where(F.col("text").rlike(r"\p{L}")).select("doc_id").distinct())
+    found = language.identify(docs, model).where(F.col("lang_pred") != language.UNKNOWN)
     languages = found.groupBy("doc_id").agg(F.first("lang_pred").alias("lang_pred"))
     return updated(docs, languages, lang=F.col("f.lang_pred"))
 

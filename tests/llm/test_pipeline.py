@@ -63,6 +63,12 @@ def test_language_stage_rejects_texts_without_letters(spark, corpus):
     assert all(kept[i] == ("en" if i % 2 else "de") for i in range(40))
 
 
+def test_language_stage_keeps_unlabelled_documents(spark):
+    docs = documents(spark, ["Some words.", None, "", "12 !?", "Ein Satz."], langs=[None] * 5)
+    kept = STAGES["language identification"](spark, docs, "").collect()
+    assert sorted((row.doc_id, row.lang) for row in kept) == [(0, None), (4, None)]
+
+
 def test_one_document_of_each_group_stays(spark, corpus):
     kept = sorted(row.doc_id for row in STAGES["near-duplicate removal"](spark, corpus, "").collect())
     assert [i for i in kept if i in (3, 40, 41)] == [3]
