@@ -5,6 +5,10 @@ three bytes, whatever their frequency (a blended-spectrum presence kernel).
 A text is described by its kernel values against a few landmark texts
 (Nyström approximation), on which one ridge regression per language is
 trained. A batch of texts is scored by two matrix products.
+
+A long text has nearly every sequence, whatever its language. So presence is
+taken within equal windows that cover the text, and a text's description is the
+mean of theirs: its scores are the means of the scores of its windows.
 """
 
 from __future__ import annotations
@@ -23,6 +27,8 @@ from recordflow.llm.text import per_batch, with_text_bytes
 LONGEST = 3
 #: Places that sequences are hashed to.
 PLACES = 4096
+#: Most bytes of a window.
+WINDOW = 4096
 #: Labelled texts learned from: at most so many of a language, and in all.
 SAMPLE_PER_LANGUAGE, SAMPLE = 500, 4000
 #: Sampled texts that serve as landmarks.
@@ -36,9 +42,9 @@ UNKNOWN = "und"
 _letter = re.compile(r"[^\W\d_]")
 
 
-def presence(text: bytes) -> np.ndarray:
-    """Which places the text's sequences of up to ``LONGEST`` bytes hash to."""
-    octets = np.frombuffer(text.lower(), np.uint8).astype(np.uint32)
+def presence(octets: np.ndarray) -> np.ndarray:
+    """Which places the sequences of up to ``LONGEST`` bytes hash to."""
+    octets = octets.astype(np.uint32)
     found = np.zeros(PLACES, bool)
     codes = octets
     for size in range(1, LONGEST + 1):
@@ -48,10 +54,20 @@ def presence(text: bytes) -> np.ndarray:
     return found
 
 
-def _scaled(found: np.ndarray) -> np.ndarray:
-    """Rows of length one, so that products are kernel values between 0 and 1."""
-    rows = found.astype(np.float32)
-    return rows / np.sqrt(np.maximum(rows.sum(axis=1, keepdims=True), 1))
+def described(text: bytes) -> np.ndarray:
+    """The mean presence in the text's windows, each scaled to length one.
+
+    Products of descriptions are kernel values between 0 and 1.
+    """
+    octets = np.frombuffer(text.lower(), np.uint8)
+    windows = max(-(-len(octets) // WINDOW), 1)
+    size = -(-len(octets) // windows)
+    total = np.zeros(PLACES, np.float32)
+    for start in range(0, windows * size, max(size, 1)):
+        # Sequences that begin in the window may end behind it.
+        found = presence(octets[start : start + size + LONGEST - 1])
+        total += found / np.float32(np.sqrt(max(found.sum(), 1)))
+    return total / np.float32(windows)
 
 
 @dataclass(frozen=True)
@@ -62,9 +78,9 @@ class Model:
     landmarks: np.ndarray
     weights: np.ndarray
 
-    def scores(self, found: np.ndarray) -> np.ndarray:
+    def scores(self, texts: np.ndarray) -> np.ndarray:
         """A row per text and a column per language; about 1 for its own and 0 for others."""
-        return _scaled(found) @ self.landmarks.T @ self.weights
+        return texts @ self.landmarks.T @ self.weights
 
 
 def _sample(documents: DataFrame) -> DataFrame:
@@ -87,14 +103,14 @@ def train(documents: DataFrame) -> Model | None:
     """Learn from ``text`` and ``lang``; None if no text has a language."""
 
     def describe(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found = [np.packbits(presence(text)).tobytes() for text in batch["text"].to_pylist()]
+        found = [described(text).tobytes() for text in batch["text"].to_pylist()]
         return pa.RecordBatch.from_arrays([batch["rank"], batch["lang"], pa.array(found, pa.binary())], ["rank", "lang", "found"])
 
     rows = per_batch(_sample(documents).select("rank", "lang", "text"), describe, "rank int, lang string, found binary").toArrow()
     if not rows.num_rows:
         return None
     rows = rows.sort_by([("rank", "ascending"), ("lang", "ascending"), ("found", "ascending")])
-    texts = _scaled(np.unpackbits(np.frombuffer(b"".join(rows["found"].to_pylist()), np.uint8).reshape(rows.num_rows, -1), axis=1))
+    texts = np.frombuffer(b"".join(rows["found"].to_pylist()), np.float32).reshape(rows.num_rows, -1)
     labels = np.array(rows["lang"].to_pylist(), object)
     languages = tuple(sorted(set(labels)))
     landmarks = texts[:LANDMARKS]
@@ -119,7 +135,7 @@ def identify(documents: DataFrame, model: Model | None) -> DataFrame:
         known = [i for i, text in enumerate(texts) if model and text and _letter.search(text.decode("utf-8", "replace"))]
         for start in range(0, len(known), BATCH):
             rows = known[start : start + BATCH]
-            found = model.scores(np.stack([presence(texts[i]) for i in rows]))
+            found = model.scores(np.stack([described(texts[i]) for i in rows]))
             scores[rows] = np.clip(found.max(axis=1), 0, 1)
             for i, best in zip(rows, found.argmax(axis=1)):
                 languages[i] = model.languages[best]

@@ -172,6 +172,23 @@ def test_languages_of_unseen_texts(spark):
     assert {r.lang_pred for r in language.identify(corpus, None).collect()} == {"und"}
 
 
+def test_languages_of_long_texts(spark):
+    # Made-up languages with the same letters, some of them more frequent in each.
+    draw = random.Random(3)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    weights = {"aa": [5] * 13 + [1] * 13, "bb": [1] * 13 + [5] * 13}
+
+    def text(lang: str, count: int) -> str:
+        return " ".join("".join(draw.choices(letters, weights[lang], k=5)) for _ in range(count))
+
+    langs = ["aa", "bb"] * 40
+    texts = [text(lang, 300) for lang in langs] + [text(lang, 80_000) for lang in ("aa", "bb")]
+    corpus = documents(spark, texts, langs=[*langs, None, None])
+    found = language.identify(corpus.where("doc_id >= 80"), language.train(corpus)).collect()
+    assert {r.doc_id: r.lang_pred for r in found} == {80: "aa", 81: "bb"}
+    assert all(r.score > 0.8 for r in found)
+
+
 def test_language_sample_has_the_smallest_hashes(spark):
     corpus = spark.range(9000).select(
         F.col("id").alias("doc_id"), F.lit("text").alias("text"),
