@@ -33,8 +33,6 @@ POLICIES = {
 }
 
 _SPACE = r"[\x20\x09-\x0D]"
-#: Bits of a packed window that hold its place in the text.
-_PLACE_BITS = 28
 
 
 def words_of(text: str) -> Column:
@@ -51,24 +49,22 @@ def measured(documents: DataFrame) -> DataFrame:
     those equal to an earlier one; ``n_repeat_words``, the words in runs of
     three that occur more than once in the text.
     """
-    # Each window of three words as a number: its hash, then its place. Sorted,
-    # equal windows are neighbours; their words are compared to be sure.
-    mask = (1 << _PLACE_BITS) - 1
-    window = f"xxhash64(w, get(words, i + 1), get(words, i + 2))"
-    packed = f"transform(slice(words, 1, greatest(size(words) - 2, 0)), (w, i) -> shiftleft({window}, {_PLACE_BITS}) | i)"
+    # Each window of three words as its hash and its place. Sorted, equal
+    # windows are neighbours; their words are compared to be sure.
+    window = "xxhash64(w, get(words, i + 1), get(words, i + 2))"
+    hashed = f"transform(slice(words, 1, greatest(size(words) - 2, 0)), (w, i) -> struct({window} as hash, i as place))"
 
     def same(other: str) -> str:
-        places = (f"cast(x & {mask} as int)", f"cast(get(windows, {other}) & {mask} as int)")
-        equal = " and ".join(f"get(words, {places[0]} + {k}) = get(words, {places[1]} + {k})" for k in range(3))
-        return f"(shiftright(x, {_PLACE_BITS}) = shiftright(get(windows, {other}), {_PLACE_BITS}) and {equal})"
+        equal = " and ".join(f"get(words, x.place + {k}) = get(words, get(windows, {other}).place + {k})" for k in range(3))
+        return f"(x.hash = get(windows, {other}).hash and {equal})"
 
-    repeated = f"transform(filter(windows, (x, i) -> {same('i - 1')} or {same('i + 1')}), x -> x & {mask})"
+    repeated = f"transform(filter(windows, (x, i) -> {same('i - 1')} or {same('i + 1')}), x -> cast(x.place as long))"
     # A window adds three words, or fewer if the one before it covers some.
     covered = "aggregate(transform(repeats, (p, i) -> least(3L, coalesce(p - get(repeats, i - 1), 3L))), 0L, (sum, x) -> sum + x)"
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     return (
         documents.withColumns({"words": words_of("text"), "lines": F.coalesce(lines, F.array().cast("array<string>"))})
-        .withColumn("windows", F.sort_array(F.expr(packed)))
+        .withColumn("windows", F.sort_array(F.expr(hashed)))
         .withColumn("repeats", F.sort_array(F.expr(repeated)))
         .withColumns({
             "n_words": F.size("words").cast("long"),

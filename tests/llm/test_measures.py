@@ -38,6 +38,12 @@ def test_rule_measurements(spark):
     assert entries.limit(0).count() == 0
 
 
+def test_repeated_words_around_a_similar_hash(spark):
+    # The hashes of the two different windows have the same lower 36 bits.
+    found = rules.ledger(documents(spark, ["a b 115066 x a b 991936 y a b 115066"])).first()
+    assert found.n_repeat_words == 6
+
+
 def test_ablation_counts_what_a_rule_decides_alone(spark):
     ledger = spark.createDataFrame([(0b01,), (0b11,), (0b10,), (0b10,), (0b100,), (0,)], "failures long")
     assert {tuple(r) for r in rules.ablation(ledger, "base").collect()} == {("too_few_words", 2, 1), ("repeated_words", 3, 2)}
