@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordflow.llm import attribution, language, licenses, mixing, packing, quality, rules, simhash, substrings, vectors
+from recordflow.llm import attribution, language, licenses, mixing, packing, quality, rules, sharding, simhash, substrings, vectors
 from recordflow.plans.tables import table
 
 
@@ -84,3 +84,11 @@ def rule_ledger(spark: SparkSession, sf_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each document's tokens stand in training sequences of 4096 tokens."""
     return packing.pack(table(spark, sf_dir, "documents"), vocabulary("word_bpe_49k.json"))
+
+
+def sharded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The shard and slot of every document in a seeded shuffle into 16 equal shards."""
+    text = F.coalesce("text", F.lit(""))
+    digests = table(spark, sf_dir, "documents").select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
+    placed = sharding.shuffled(digests, ["doc_id", "text_crc32", "size"])
+    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
