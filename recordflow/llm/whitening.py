@@ -94,7 +94,8 @@ def eigenvectors(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             break
         gaps = values - values[:, None]
         apart = np.abs(gaps) > error
-        axes = axes + axes @ np.where(apart, (turned + values * skew) / np.where(apart, gaps, 1), skew / 2)
+        turn = np.where(apart, (turned + values * skew) / np.where(apart, gaps, 1) - skew / 2, 0)
+        axes = axes + axes @ ((skew + turn - turn.T) / 2)  # rounding in `turn` can't spoil right angles
         if step < 2 and not (apart | np.eye(len(matrix), dtype=bool)).all():
             axes = _subsolve(matrix, axes, values, error)
         else:
