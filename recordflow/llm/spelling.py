@@ -20,6 +20,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,6 +37,10 @@ LISTS = tuple(combinations(range(GROUPS), 2))
 TILE_WORDS = 8192
 #: Words compared at once with those of similar length.
 BLOCK_WORDS = 512
+#: Letters at each end of a word that are compared first.
+EDGE = 3
+#: Words in lists that are compared together, at least.
+TOGETHER = 128
 #: Rows that a task holds, about.
 TASK_ROWS = 1 << 17
 #: Bytes of letters compared at once.
@@ -65,6 +70,8 @@ class _Words:
         self.lengths = np.fromiter(map(len, letters), np.int64, len(letters))
         self.starts = np.cumsum(self.lengths) - self.lengths
         self.letters = np.frombuffer(b"".join(letters), np.uint8)
+        #: The first and last letters of each word as numbers; an edit leaves one of the two as it is.
+        self.heads, self.tails = (np.frombuffer(b"".join(part.ljust(4) for part in parts), np.uint32) for parts in ([w[:EDGE] for w in letters], [w[-EDGE:] for w in letters]))
 
     def group_keys(self) -> np.ndarray:
         """One row per group of letters: a hash of each word's counts of them."""
@@ -113,51 +120,54 @@ def _list_words(batch: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def _near_rows(words: _Words, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of ``rows``, which are in order of length, that are one edit apart."""
+    """Pairs of ``rows`` whose letter counts and lengths are as near as one edit leaves them."""
+    rows = rows[np.argsort(words.lengths[rows])]
     counts, lengths = words.counts(rows), words.lengths[rows]
-    squares = (counts**2).sum(axis=1)
-    found = []
+    heads, tails = words.heads[rows], words.tails[rows]
+    squares = np.einsum("ij,ij->i", counts, counts)
+    left, right = [], []
     for start in range(0, len(rows), BLOCK_WORDS):
         stop = min(start + BLOCK_WORDS, len(rows))
         end = np.searchsorted(lengths, lengths[stop - 1] + 1, "right")
-        distance = squares[start:stop, None] + squares[start:end] - 2 * (counts[start:stop] @ counts[start:end].T)
-        i, j = np.nonzero((distance <= 2) & (distance > 0))
-        ahead = (i < j) & (lengths[start + j] - lengths[start + i] <= 1)
-        found.append((start + i[ahead], start + j[ahead]))
-    i, j = (rows[np.concatenate(side)] for side in zip(*found))
-    near = words.one_edit(i, j)
-    return i[near], j[near]
+        distance = squares[start:end] - 2 * (counts[start:stop] @ counts[start:end].T) + squares[start:stop, None]
+        close = np.flatnonzero(distance <= 2)
+        i, j = np.divmod(close[distance.ravel()[close] > 0], end - start)  # words of the same letters take two edits
+        i, j = start + i, start + j
+        ahead = (i < j) & (lengths[j] - lengths[i] <= 1) & ((heads[i] == heads[j]) | (tails[i] == tails[j]) | (lengths[i] < 2 * EDGE))
+        left.append(rows[i[ahead]])
+        right.append(rows[j[ahead]])
+    return np.concatenate(left), np.concatenate(right)
 
 
 def _near_words(table: pa.Table) -> pa.Table:
     """For each word of some lists: how many near words it meets there, and the most common."""
     table = table.combine_chunks()
-    words, n = _Words(table["word"].combine_chunks()), table["n"].to_numpy()
-    block = [table[c].to_numpy() for c in ("key", "tile", "other", "list")]
+    spelled, n = table["word"].combine_chunks(), table["n"].to_numpy()
+    words = _Words(spelled)
+    number, key, tile, other = (table[c].to_numpy() for c in ("list", "key", "tile", "other"))
+    order = np.lexsort([other, tile, key, number])
+    starts = np.flatnonzero(np.any([np.diff(c[order], prepend=~c[order[0]]) != 0 for c in (other, tile, key, number)], axis=0))
+    met = np.empty(len(order), np.int64)
+    met[order] = np.repeat(starts, np.diff(np.append(starts, len(order))))
+    # Short lists are compared together, which costs less than one by one.
+    together = starts[np.unique(starts // TOGETHER, return_index=True)[1]]
+    i, j = (np.concatenate(side) for side in zip(*(_near_rows(words, rows) for rows in np.split(order, together[1:]))))
+    # Of two different tiles, only words of one and the other are compared.
     home = table["home"].to_numpy()
-    order = np.lexsort([words.lengths, *block])
-    changes = np.any([np.diff(column[order]) != 0 for column in block], axis=0)
-    left, right = [], []
-    for rows in np.split(order, np.flatnonzero(changes) + 1):
-        if len(rows) > 1:
-            i, j = _near_rows(words, rows)
-            left.append(i)
-            right.append(j)
-    i, j = (np.concatenate([np.zeros(0, np.int64), *side]) for side in (left, right))
-    # Two tiles are compared only with each other: pairs within one count where it stands alone.
-    tile, other = block[1], block[2]
-    meant = (home[i] != home[j]) | (tile[i] == other[i])
+    meant = (met[i] == met[j]) & ((home[i] != home[j]) | (tile[i] == other[i]))
+    i, j = i[meant], j[meant]
     groups = words.group_keys()
     unchanged = groups[:, i] == groups[:, j]
-    first = np.argmax([unchanged[a] & unchanged[b] for a, b in LISTS], axis=0)
-    meant &= first == block[3][i]
-    word, near = np.concatenate([i[meant], j[meant]]), np.concatenate([j[meant], i[meant]])
-    spelled = np.array(table["word"].to_pylist(), object)
-    best = np.lexsort([spelled[near], -n[near], word])
-    starts = np.flatnonzero(np.diff(word[best], prepend=-1))
-    found, form = word[best][starts], near[best][starts]
-    n_near = np.diff(np.append(starts, len(best)))
-    return pa.table({"word": pa.array(spelled[found], pa.string()), "n_near": n_near, "form": pa.array(spelled[form], pa.string()), "form_n": n[form]})
+    meant = np.argmax([unchanged[a] & unchanged[b] for a, b in LISTS], axis=0) == number[i]
+    i, j = i[meant], j[meant]
+    near = words.one_edit(i, j)
+    word, near = np.concatenate([i[near], j[near]]), np.concatenate([j[near], i[near]])
+    rank = np.empty(len(order), np.int64)
+    rank[pc.sort_indices(spelled).to_numpy()] = np.arange(len(order))
+    best = np.lexsort([rank[near], -n[near], word])
+    firsts = np.flatnonzero(np.diff(word[best], prepend=-1))
+    found, form = word[best][firsts], near[best][firsts]
+    return pa.table({"word": spelled.take(pa.array(found)), "n_near": np.diff(np.append(firsts, len(best))), "form": spelled.take(pa.array(form)), "form_n": n[form]})
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -202,7 +212,7 @@ def variants(words: DataFrame, ratio: int = 10) -> DataFrame:
     end, or the word itself. An empty table gives no rows. Words of any length
     are compared in full, and columns other than ``word`` and ``n`` are ignored.
     """
-    words = words.select("word", "n")
+    words = saved(words.select("word", "n"), "counted-words")
     near = words.join(near_words(words), "word", "left")
     is_form = F.col("form_n") >= ratio * F.col("n")
     found = saved(near.select(
