@@ -24,13 +24,21 @@ GROUP BY value
 def duplicate_line_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Count each distinct non-empty line; write ``line<TAB>count`` sorted by line.
 
-    Lines compare exactly (case, white space, Unicode form). The text
-    output goes to a new folder; the job reads it back as its result.
+    Lines compare exactly (case, white space, Unicode form). The text output
+    goes to a new folder.
     """
-    counts = line_counts(table(spark, folder, "text_lines"), "value")
-    out = f"{run_folder(spark, 'duplicate-line-counts')}/counts"
-    kv_text_sink(counts, out, "line", "count")
-    return read_kv_text(spark, out, "line", "count", "string", "bigint")
+    return _written_counts(table(spark, folder, "text_lines"))
+
+
+def _written_counts(lines: DataFrame, out: str | None = None) -> DataFrame:
+    """Line counts, also written as text.
+
+    They aren't read back from it, as readers of text drop a byte-order mark at
+    the start of a file.
+    """
+    counts = cut_lineage(line_counts(lines, "value"))
+    kv_text_sink(counts, out or f"{run_folder(lines.sparkSession, 'duplicate-line-counts')}/counts", "line", "count")
+    return counts
 
 
 def valid_integers(spark: SparkSession, folder: str) -> DataFrame:
@@ -164,9 +172,10 @@ def yearly_max_temperature(spark: SparkSession, folder: str) -> DataFrame:
     readings = parsed_readings(spark, folder)
     base = run_folder(spark, "yearly-max-temperature")
     readings.where(~F.col("valid")).select("line_id", "value").write.mode("errorifexists").parquet(f"{base}/rejects")
-    maxima = max_per_key(readings.where(F.col("valid")), "year", "temperature", "max_temperature")
+    # Not read back from the text: a year may begin with a byte-order mark, which readers drop.
+    maxima = cut_lineage(max_per_key(readings.where(F.col("valid")), "year", "temperature", "max_temperature"))
     kv_text_sink(maxima, f"{base}/maxima", "year", "max_temperature")
-    return read_kv_text(spark, f"{base}/maxima", "year", "max_temperature", "string", "int")
+    return maxima
 
 
 READING_REJECT_REASONS_SQL = """
@@ -213,9 +222,6 @@ def duplicate_line_counts_in_files(spark: SparkSession, text_path: str, out: str
 
     Reads the files line by line (line feeds end lines; carriage returns stay
     part of a line). The output folder must not exist; by default a new one
-    under the shared work folder is used. Returns the counts, not read back
-    from the text, whose reader drops a byte-order mark at the start of a file.
+    under the shared work folder is used.
     """
-    counts = cut_lineage(line_counts(text_scan(spark, text_path, line_sep="\n"), "value"))
-    kv_text_sink(counts, out or f"{run_folder(spark, 'duplicate-line-counts')}/counts", "line", "count")
-    return counts
+    return _written_counts(text_scan(spark, text_path, line_sep="\n"), out)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from recordflow.functions.json import decode_text_fields
 from recordflow.operators.aggregates import explode_words, max_per_key
 from recordflow.operators.delivery import delivery_outcomes
-from recordflow.operators.events import day_summary, event_digest, with_day
+from recordflow.operators.events import day_summary, event_digest
 from recordflow.operators.flows import FLOW_FIELDS, RECORD_KEY, bad_messages, field_messages, index_documents, latest_flows
 from recordflow.operators.parsing import drop_empty_lines, parse_readings
 from recordflow.operators.relational import attempt_counts, failure_counts, in_range
@@ -40,9 +40,6 @@ EXCLAIM_STAGES = ("!!!", " Hello World!")
 # Index that raw messages are delivered to.
 MESSAGE_INDEX = "messages"
 
-# Files that a micro-batch adds to a day of the event archive, at most.
-ARCHIVE_FILES = 8
-
 
 def _work(spark: SparkSession, name: str, work: str | None) -> str:
     return (work or run_folder(spark, name)).rstrip("/")
@@ -149,8 +146,7 @@ def stream_event_archive(
     """Archive events under ``dt=yyyy-MM-dd`` folders; summary per day."""
     w = _work(spark, "stream-event-archive", work)
     src = _source(spark, folder, "agent_events", max_files_per_trigger).select("received_at", "headers", "body")
-    dated = with_day(src, "received_at", "dt").repartition("dt", F.pmod(F.xxhash64("received_at"), F.lit(ARCHIVE_FILES)))
-    await_all([jobs.stream_append(dated, f"{w}/archive", f"{w}/checkpoint", trigger, partition_by=["dt"])], timeout_s)
+    await_all([jobs.stream_dated(src, "received_at", f"{w}/archive", f"{w}/checkpoint", trigger)], timeout_s)
     archive = _read_parquet(spark, f"{w}/archive", "received_at timestamp, headers map<string,string>, body binary, dt date")
     return day_summary(archive).select("dt", "events", "body_bytes")
 

@@ -16,11 +16,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from recordflow.functions.text import append_suffix
 from recordflow.operators.aggregates import distinct_rows, line_counts, word_count
+from recordflow.operators.events import with_day
 from recordflow.operators.ordering import running_count, running_sum
 from recordflow.sinks.files import merge_new_keys
 from recordflow.sinks.index import Transport, deliver_partitions, write_bulk_files
 from recordflow.streaming.runner import start
-from recordflow.streaming.state import finished_batches, latest_per_key, read_batches, upsert_log, write_batch
+from recordflow.streaming.state import BATCH_COL, finished_batches, latest_per_key, read_batches, upsert_log, write_batch
 
 
 def stream_counts(
@@ -71,6 +72,20 @@ def stream_append(stream: DataFrame, path: str, checkpoint: str, trigger: dict |
     return start(writer, checkpoint, trigger)
 
 
+def stream_dated(stream: DataFrame, ts_col: str, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Append rows under ``dt=yyyy-MM-dd`` folders by the UTC date of ``ts_col``.
+
+    A day's rows are brought together over as many tasks as their size asks
+    for. Within a day each batch has its own folder, which a replay replaces.
+    """
+
+    def archive(batch: DataFrame, batch_id: int) -> None:
+        dated = with_day(batch, ts_col, "dt").withColumn(BATCH_COL, F.lit(batch_id)).hint("rebalance", "dt")
+        dated.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dt", BATCH_COL).parquet(path)
+
+    return start(stream.writeStream.foreachBatch(archive), checkpoint, trigger)
+
+
 def stream_total(stream: DataFrame, value: str, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """The global ``total`` of ``value`` and the row count ``messages``.
 

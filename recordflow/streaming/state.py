@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH_COL = "batch_id"
@@ -21,6 +21,13 @@ def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -
 
 
 SNAPSHOT_DIR = "_snapshot"
+# Snapshots are stored in so many parts by the hash of their keys.
+PART_COL = "_part"
+SNAPSHOT_PARTS = 64
+
+
+def _part(keys: Sequence[str]) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(SNAPSHOT_PARTS)).cast("int")
 
 
 def upsert_log(
@@ -31,7 +38,8 @@ def upsert_log(
     With ``keys`` and ``values``, every ``compact_every`` batches the latest
     value of every key is also saved as a snapshot, so reading the state
     touches one snapshot and the batches after it rather than the whole log.
-    Snapshots are named by batch id, so a replayed batch rewrites its own.
+    Snapshots are named by batch id, so a replayed batch rewrites its own, and
+    stored by the hash of their keys, so that a few keys are found in a few parts.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -39,7 +47,8 @@ def upsert_log(
         if keys and values and compact_every and (batch_id + 1) % compact_every == 0:
             spark = batch.sparkSession
             state = latest_per_key(spark, path, keys, values, upto=batch_id)
-            state.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{SNAPSHOT_DIR}/upto={batch_id}")
+            parted = state.withColumn(PART_COL, _part(keys)).repartition(PART_COL)
+            parted.write.mode("overwrite").partitionBy(PART_COL).parquet(f"{path.rstrip('/')}/{SNAPSHOT_DIR}/upto={batch_id}")
 
     return write
 
@@ -95,12 +104,16 @@ def latest_per_key(
     Starts from the newest complete snapshot (before ``upto`` when given)
     and applies only the batches logged up to ``upto`` after it. ``only``
     (a DataFrame of keys) restricts the result to those keys before any
-    aggregation.
+    aggregation, and the snapshot to the parts that hold them.
     """
     snap = _latest_snapshot(spark, path, upto)
     schema = None
     if snap is not None:
-        base = spark.read.parquet(f"{path.rstrip('/')}/{SNAPSHOT_DIR}/upto={snap}").select(*keys, *values)
+        base = spark.read.parquet(f"{path.rstrip('/')}/{SNAPSHOT_DIR}/upto={snap}")
+        if only is not None:
+            parts = [row[0] for row in only.select(_part(keys)).distinct().collect()]  # at most SNAPSHOT_PARTS
+            base = base.where(F.col(PART_COL).isin(parts))
+        base = base.select(*keys, *values)
         schema = ", ".join(f"`{name}` {kind}" for name, kind in base.dtypes)
     log = read_batches(spark, path, schema, -1 if snap is None else snap).select(*keys, *values, BATCH_COL)
     if upto is not None:

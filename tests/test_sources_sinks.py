@@ -228,3 +228,12 @@ def test_archive_has_few_files_per_day(spark, scratch_dir):
     days = [d for d in os.listdir(out) if d.startswith("dt=")]
     assert len(days) == 3
     assert all(sum(f.endswith(".parquet") for f in os.listdir(os.path.join(out, d))) <= 2 for d in days)
+
+
+def test_byte_order_marks_stay_in_keys(spark, scratch_dir):
+    from recordflow.plans import lines
+
+    spark.createDataFrame([(1, "\ufeff2000101+7"), (2, "\ufeff2000101-3")], "line_id long, value string").write.parquet(f"{scratch_dir}/temp_lines.parquet")
+    assert [tuple(r) for r in lines.yearly_max_temperature(spark, scratch_dir).collect()] == [("\ufeff200", 7)]
+    spark.createDataFrame([("\ufeffA",)], "value string").write.parquet(f"{scratch_dir}/text_lines.parquet")
+    assert [tuple(r) for r in lines.duplicate_line_counts(spark, scratch_dir).collect()] == [("\ufeffA", 1)]

@@ -73,7 +73,7 @@ CASES = [
     ("pairs", streams.stream_flow_distinct, flows.flow_distinct_batch, "flow_messages", "msg_offset", None),
     ("landing", streams.stream_flow_landing, flows.flow_redelivery_dedup, "flow_messages", "msg_offset", "checkpoint"),
     ("running", streams.stream_word_running_counts, words.running_word_occurrence, "text_lines", "line_id", None),
-    ("archive", streams.stream_event_archive, events.event_dated_archive, "agent_events", "received_at", None),
+    ("archive", streams.stream_event_archive, events.event_dated_archive, "agent_events", "received_at", "checkpoint"),
 ]
 
 
