@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recordflow.functions.events import body_text, header_value
 from recordflow.functions.json import decode_text_fields
 from recordflow.operators.aggregates import explode_words, max_per_key
 from recordflow.operators.delivery import delivery_outcomes
@@ -28,6 +29,7 @@ from recordflow.sinks.index import read_bulk_files, write_bulk_files
 from recordflow.sinks.paths import path_exists, read_parquet_or_empty
 from recordflow.sinks.topic import json_topic_sink
 from recordflow.sources.files import DEFAULT_FILES_PER_TRIGGER, arriving_files_glob, stream_table
+from recordflow.sources.ticks import event_source, sequence_source, tick_stream
 from recordflow.sources.topics import json_topic_table, topic_source
 from recordflow.streaming import jobs
 from recordflow.streaming.runner import AVAILABLE_NOW, await_all, use_rocksdb_state
@@ -462,3 +464,24 @@ def stream_login_failures(
     await_all([jobs.stream_counts(counts, f"{w}/updates", f"{w}/checkpoint", trigger, keys=keys)], timeout_s)
     latest = _latest(spark, f"{w}/updates", keys, ["attempts"], "username string, digest string, attempts bigint")
     return failure_counts(latest, credentials(spark, folder))
+
+
+def replayable_tick_stream(
+    spark: SparkSession, folder: str, work: str | None = None, trigger: dict | None = None,
+    timeout_s: float | None = None, seed: int = 42, first_tick: int = 1,
+) -> DataFrame:
+    """The counting and the greeting source as live streams, with one row per source and tick.
+
+    There are as many ticks as ``num_ticks`` has rows. A run with the same
+    ``work`` goes on at the first tick not yet processed; a new one with
+    ``first_tick`` reads again from that tick and gives the same rows.
+    """
+    w = _work(spark, "replayable-ticks", work)
+    options = {"ticks": table(spark, folder, "num_ticks").count(), "firsttick": first_tick}
+    counted = sequence_source(tick_stream(spark, **options))
+    greeted = event_source(tick_stream(spark, **options), seed)
+    number = F.col("num").cast("string")
+    rows = counted.select(F.lit("count").alias("source"), F.col("msg_id").alias("tick"), number.alias("id"), number.alias("body"))
+    greetings = greeted.select(F.lit("greeting").alias("source"), "tick", header_value("headers", "id").alias("id"), body_text("body").alias("body"))
+    await_all([jobs.stream_append(rows.unionByName(greetings), f"{w}/ticks", f"{w}/checkpoint", trigger)], timeout_s)
+    return _read_parquet(spark, f"{w}/ticks", "source string, tick bigint, id string, body string")
