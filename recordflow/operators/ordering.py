@@ -225,3 +225,23 @@ def running_max_before(
     joined = scanned.join(before, F.col(key).eqNullSafe(F.col("_key")) & (F.col("_range") == F.col("_at")))
     # greatest() skips nulls: no earlier range, or first row of its range.
     return joined.withColumn(out, F.greatest(F.col("_previous"), F.col("_within"))).select(*df.columns, out)
+
+
+def latest_before(
+    rows: DataFrame, key: str, at: str, changes: DataFrame, changed_at: str, tie: str, ranges: int | None = None
+) -> DataFrame:
+    """Each of ``rows`` with ``latest``: the last of ``changes`` of its ``key`` before its time.
+
+    ``changes`` has the column ``key`` too; the last change has the greatest
+    ``changed_at``, then ``tie``, and comes before ``at``, not at the same
+    instant. ``latest`` is a struct of the change's columns, null if there is
+    none. Both tables are put in one order and each change is carried forward
+    to the rows after it, so rows and changes are never joined in pairs.
+    """
+    change = F.struct(changed_at, tie, *[c for c in changes.columns if c not in (key, changed_at, tie)])
+    moves = changes.select(F.col(key).alias("_moves_key"), F.col(changed_at).alias("_moved_at"), F.col(tie).alias("_tie"), change.alias("_change"), F.lit(1).alias("_order"))
+    # At one instant, rows come before changes.
+    waiting = rows.select(F.col(key).alias("_moves_key"), F.col(at).alias("_moved_at"), F.struct(*rows.columns).alias("_row"), F.lit(0).alias("_order"))
+    ordered = moves.unionByName(waiting, allowMissingColumns=True)
+    carried = running_max_before(ordered, "_moves_key", ["_moved_at", "_order", "_tie"], "_change", "latest", ranges)
+    return carried.where("_order = 0").select("_row.*", "latest")

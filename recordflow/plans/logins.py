@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.functions.digest import md5_hex
-from recordflow.operators.ordering import prefix_before
+from recordflow.operators.names import near_names
+from recordflow.operators.ordering import latest_before, prefix_before
 from recordflow.operators.relational import attempt_counts, credential_pairs, digest_matches, digest_mismatches, digest_outcomes, failure_counts
 from recordflow.plans.tables import table
 from recordflow.sinks.paths import read_parquet_or_empty
@@ -189,3 +190,48 @@ def credential_account_check(spark: SparkSession, folder: str) -> DataFrame:
     return accounts.unionByName(lines).groupBy("username").agg(
         F.sum("account").alias("accounts"), F.sum("line").alias("credential_lines"), F.sum("usable").alias("usable_lines")
     )
+
+
+GROUPS_AT_LOGIN_SQL = """
+WITH grants AS (
+  SELECT u.username, m.granted_at, m.id, m.userid, m.groupid
+  FROM sys_user u JOIN sys_user_group m USING (userid) WHERE m.groupid IS NOT NULL
+)
+SELECT a.attempt_id, g.userid, g.groupid, g.granted_at
+FROM login_attempts a LEFT JOIN LATERAL (
+  SELECT * FROM grants WHERE grants.username = a.username AND grants.granted_at < a.attempted_at
+  ORDER BY granted_at DESC, id DESC LIMIT 1
+) g ON true
+"""
+
+
+def groups_at_login(spark: SparkSession, folder: str) -> DataFrame:
+    """The group that the user of each login attempt had been granted last, if any.
+
+    Shows what new access is used for. Attempts under unknown names have none.
+    """
+    accounts = table(spark, folder, "sys_user").select("userid", "username")
+    members = table(spark, folder, "sys_user_group").where("groupid is not null")
+    grants = members.join(accounts, "userid").select("username", "granted_at", "id", "userid", "groupid")
+    attempts = table(spark, folder, "login_attempts").select("attempt_id", "username", "attempted_at")
+    found = latest_before(attempts, "username", "attempted_at", grants, "granted_at", "id")
+    return found.select("attempt_id", "latest.userid", "latest.groupid", "latest.granted_at")
+
+
+MISSPELLED_LOGIN_NAMES_SQL = """
+WITH unknown AS (
+  SELECT username, count(*) AS attempts FROM login_attempts
+  WHERE username IS NOT NULL AND username NOT IN (SELECT username FROM sys_user) GROUP BY username
+)
+SELECT DISTINCT n.username, u.username AS account_name, CAST(levenshtein(n.username, u.username) AS INTEGER) AS edits, attempts
+FROM unknown n JOIN sys_user u ON abs(length(n.username) - length(u.username)) <= 2 AND levenshtein(n.username, u.username) <= 2
+"""
+
+
+def misspelled_login_names(spark: SparkSession, folder: str) -> DataFrame:
+    """The accounts that people probably meant when they logged in under an unknown name."""
+    accounts = table(spark, folder, "sys_user").select(F.col("username").alias("account_name"))
+    counts = table(spark, folder, "login_attempts").groupBy("username").agg(F.count("*").alias("attempts"))
+    unknown = counts.join(accounts, F.col("username") == F.col("account_name"), "left_anti")
+    near = near_names(unknown, accounts, "username", "account_name")
+    return near.join(unknown, "username").select("username", "account_name", "edits", "attempts")
