@@ -21,8 +21,9 @@ from recordflow.operators.delivery import delivery_outcomes
 from recordflow.operators.events import day_summary, event_digest
 from recordflow.operators.flows import FLOW_FIELDS, RECORD_KEY, bad_messages, field_messages, index_documents, latest_flows
 from recordflow.operators.parsing import drop_empty_lines, parse_readings
-from recordflow.operators.relational import attempt_counts, failure_counts, in_range
-from recordflow.plans.logins import credentials
+from recordflow.operators.relational import attempt_counts, digest_mismatches, failure_counts, in_range
+from recordflow.operators.sessions import SECOND, followups, session_cells, sessions
+from recordflow.plans.logins import LOGIN_DIGEST_CHECK_SQL, credentials
 from recordflow.plans.tables import table
 from recordflow.sinks.console import console_sink
 from recordflow.sinks.index import read_bulk_files, write_bulk_files
@@ -485,3 +486,126 @@ def replayable_tick_stream(
     greetings = greeted.select(F.lit("greeting").alias("source"), "tick", header_value("headers", "id").alias("id"), body_text("body").alias("body"))
     await_all([jobs.stream_append(rows.unionByName(greetings), f"{w}/ticks", f"{w}/checkpoint", trigger)], timeout_s)
     return _read_parquet(spark, f"{w}/ticks", "source string, tick bigint, id string, body string")
+
+
+AGENT_SESSIONS_SQL = """
+WITH e AS (
+  SELECT headers['host'] AS host, epoch_us(received_at) AS received,
+         CASE WHEN regexp_full_match(headers['timestamp'], '[0-9]{1,13}') THEN CAST(headers['timestamp'] AS BIGINT) * 1000
+              ELSE epoch_us(received_at) END AS moment
+  FROM agent_events
+), s AS (
+  SELECT host, moment, moment - lag(moment) OVER (PARTITION BY host ORDER BY moment) > 1800 * 1000000 AS begins
+  FROM e WHERE host IS NOT NULL AND received - moment <= 4 * 1000000
+), n AS (
+  SELECT host, moment, coalesce(sum(begins::INT) OVER (PARTITION BY host ORDER BY moment RANGE UNBOUNDED PRECEDING), 0) AS session FROM s
+)
+SELECT host, make_timestamptz(min(moment)) AS started_at, make_timestamptz(max(moment)) AS ended_at, count(*) AS events
+FROM n GROUP BY host, session
+"""
+
+
+def agent_sessions(
+    spark: SparkSession, folder: str, work: str | None = None, trigger: dict | None = None,
+    max_files_per_trigger: int | None = None, timeout_s: float | None = None, gap_s: int = 1800, delay_s: float = 4,
+) -> DataFrame:
+    """Sessions of events per host, in which no two events are over ``gap_s`` apart.
+
+    Events count by the time in their header, or else of receipt. Those
+    received more than ``delay_s`` after their time are written to
+    ``<work>/late`` instead. State holds two times and a count per host and
+    stretch of ``gap_s``, whatever the number of events.
+    """
+    w = _work(spark, "agent-sessions", work)
+    use_rocksdb_state(spark)
+    stamp = header_value("headers", "timestamp")
+    at = F.when(stamp.rlike(r"\A[0-9]{1,13}\z"), F.timestamp_millis(stamp.try_cast("bigint"))).otherwise(F.col("received_at"))
+    src = _source(spark, folder, "agent_events", max_files_per_trigger)
+    placed = src.select(header_value("headers", "host").alias("host"), at.alias("at"), "received_at", "headers", "body").where("host is not null")
+    late = F.unix_micros("received_at") - F.unix_micros("at") > delay_s * SECOND
+    cells = session_cells(placed.where(~late), "host", "at", gap_s)
+    await_all(
+        [
+            jobs.stream_counts(cells, f"{w}/cells", f"{w}/checkpoint", trigger, keys=["host", "cell"]),
+            jobs.stream_append(placed.where(late), f"{w}/late", f"{w}/checkpoint-late", trigger),
+        ],
+        timeout_s,
+    )
+    values = ["started_at", "ended_at", "events"]
+    latest = _latest(spark, f"{w}/cells", ["host", "cell"], values, "host string, cell bigint, started_at timestamp, ended_at timestamp, events bigint")
+    return sessions(latest, "host", gap_s).select("host", *values)
+
+
+LOGIN_BURST_ALERTS_SQL = f"""
+WITH f AS (
+  SELECT a.attempt_id, a.username, a.attempted_at
+  FROM login_attempts a JOIN ({LOGIN_DIGEST_CHECK_SQL}) c USING (attempt_id) WHERE NOT c.ok AND a.username IS NOT NULL
+), w AS (
+  SELECT *, lag(attempted_at, 2) OVER (PARTITION BY username ORDER BY attempted_at, attempt_id) AS first_at FROM f
+), r AS (
+  SELECT *, coalesce(first_at >= attempted_at - INTERVAL 60 MINUTE, false) AS alarming FROM w
+)
+SELECT attempt_id, username, first_at, attempted_at AS raised_at FROM r
+QUALIFY alarming AND NOT coalesce(lag(alarming) OVER (PARTITION BY username ORDER BY attempted_at, attempt_id), false)
+"""
+
+
+def login_burst_alerts(
+    spark: SparkSession, folder: str, work: str | None = None, trigger: dict | None = None,
+    max_files_per_trigger: int | None = None, timeout_s: float | None = None, failures: int = 3, span_s: int = 3600,
+) -> DataFrame:
+    """One alert when a user name fails to log in ``failures`` times within ``span_s``.
+
+    Each batch writes the alerts that it raises or corrects under
+    ``<work>/alerts``. Attempts count by their own time, however late they come.
+    """
+    w = _work(spark, "login-bursts", work)
+    known = credentials(spark, folder)
+
+    def failed(batch: DataFrame) -> DataFrame:
+        return digest_mismatches(batch.where("username is not null"), known)
+
+    src = _source(spark, folder, "login_attempts", max_files_per_trigger).select("attempt_id", "username", "password", "attempted_at")
+    query = jobs.stream_bursts(failed, src, "username", "attempted_at", "attempt_id", failures, span_s, f"{w}/failures", f"{w}/alerts", f"{w}/checkpoint", trigger)
+    await_all([query], timeout_s)
+    schema = "username string, unit bigint, alerts array<struct<attempt_id: bigint, first_at: timestamp, raised_at: timestamp>>"
+    alerts = _latest(spark, f"{w}/alerts", ["username", "unit"], ["alerts"], schema)
+    return alerts.select("username", F.inline("alerts")).select("attempt_id", "username", "first_at", "raised_at")
+
+
+EVENT_FOLLOWUPS_SQL = """
+WITH v AS (SELECT user_id, event_id, ts FROM events WHERE event_type = 'view'),
+     p AS (SELECT user_id, event_id, ts FROM events WHERE event_type = 'purchase')
+SELECT coalesce(v.user_id, p.user_id) AS user_id, v.event_id AS view_id, v.ts AS view_at, p.event_id AS purchase_id, p.ts AS purchase_at
+FROM v FULL JOIN p ON v.user_id = p.user_id AND p.ts >= v.ts AND p.ts <= v.ts + INTERVAL 1 HOUR
+"""
+
+
+def event_followups_stream(
+    spark: SparkSession, folder: str, work: str | None = None, trigger: dict | None = None,
+    max_files_per_trigger: int | None = None, timeout_s: float | None = None, hours: int = 1,
+) -> DataFrame:
+    """Every view with the user's purchases in the hour after it, and both without a partner.
+
+    Views and purchases are joined as two streams, each pair written once. A
+    partner may come at any later time, so who is alone is only told when the
+    result is read, from all events seen and the pairs found.
+    """
+    w = _work(spark, "event-followups", work)
+    use_rocksdb_state(spark)
+
+    def side(kind: str) -> DataFrame:
+        src = _source(spark, folder, "events", max_files_per_trigger).where(F.col("event_type") == kind)
+        return src.select("user_id", F.col("event_id").alias(f"{kind}_id"), F.col("ts").alias(f"{kind}_at"))
+
+    pairs = followups(side("view"), side("purchase"), "user_id", "view_at", "purchase_at", hours)
+    started = [jobs.stream_append(pairs, f"{w}/pairs", f"{w}/checkpoint-pairs", trigger)]
+    started += [jobs.stream_append(side(kind), f"{w}/{kind}s", f"{w}/checkpoint-{kind}s", trigger) for kind in ("view", "purchase")]
+    await_all(started, timeout_s)
+    found = _read_parquet(spark, f"{w}/pairs", pairs.schema)
+    for kind in ("view", "purchase"):
+        seen = _read_parquet(spark, f"{w}/{kind}s", side(kind).schema)
+        # Whether an event has a partner depends on its user and time alone.
+        alone = seen.join(_read_parquet(spark, f"{w}/pairs", pairs.schema), ["user_id", f"{kind}_at"], "left_anti")
+        found = found.unionByName(alone, allowMissingColumns=True)
+    return found.select("user_id", "view_id", "view_at", "purchase_id", "purchase_at")

@@ -18,8 +18,10 @@ from recordflow.functions.text import append_suffix
 from recordflow.operators.aggregates import distinct_rows, line_counts, word_count
 from recordflow.operators.events import with_day
 from recordflow.operators.ordering import running_count, running_sum
+from recordflow.operators.sessions import burst_units, bursts
 from recordflow.sinks.files import merge_new_keys
 from recordflow.sinks.index import Transport, deliver_partitions, write_bulk_files
+from recordflow.sinks.paths import read_parquet_or_empty
 from recordflow.streaming.runner import start
 from recordflow.streaming.state import BATCH_COL, finished_batches, latest_per_key, read_batches, upsert_log, write_batch
 
@@ -207,6 +209,48 @@ def stream_merge(
     return start(stream.writeStream.foreachBatch(merge), checkpoint, trigger)
 
 
+def stream_bursts(
+    failures: Callable[[DataFrame], DataFrame],
+    stream: DataFrame,
+    key: str,
+    at: str,
+    row_id: str,
+    count: int,
+    span_s: int,
+    rows_path: str,
+    log_path: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Log where ``count`` failures of a key lie within ``span_s``, corrected by late ones.
+
+    ``failures`` picks the failures of a batch. They are kept under
+    ``rows_path`` by day, and the units of time around them are looked at anew,
+    reading only the days that they touch. The log has the latest alerts of each
+    key and unit, so alerts that a late row makes wrong are replaced.
+    """
+    day_s = 86_400
+    save = upsert_log(log_path, [key, "unit"], ["alerts"])
+
+    def watch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        found = failures(batch).select(key, at, row_id)
+        day = F.floor(F.unix_seconds(at) / F.lit(day_s)).cast("int")
+        dated = found.withColumn("day", day).withColumn(BATCH_COL, F.lit(batch_id))
+        dated.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", BATCH_COL).parquet(rows_path)
+        kept = read_parquet_or_empty(spark, rows_path, dated.schema)
+        touched = burst_units(kept.where(F.col(BATCH_COL) == batch_id), at, span_s).select(key, "unit").distinct().persist()
+        # Days from the start of the unit two before to the end of the unit itself.
+        first, last = (F.floor((F.col("unit") + shift) * span_s / day_s) for shift in (-2, 1))
+        days = touched.select(F.explode(F.sequence(first, last)).alias("day")).distinct()
+        near = kept.where(F.col("day").isin([row.day for row in days.collect()]))
+        listed = burst_units(near, at, span_s).join(touched, [key, "unit"], "left_semi")
+        save(bursts(listed, key, at, row_id, count, span_s), batch_id)
+        touched.unpersist()
+
+    return start(stream.writeStream.foreachBatch(watch), checkpoint, trigger)
+
+
 def stream_relay(
     records: DataFrame,
     publish: Callable[[DataFrame, int], None],
