@@ -5,10 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from recordflow.functions.text import word_tokens as words_of
 from recordflow.operators.aggregates import approx_distinct, explode_words, word_count
 from recordflow.operators.ordering import running_count
+from recordflow.operators.templates import line_templates
 from recordflow.operators.text import append_suffix, split_on_space, split_on_tab
+from recordflow.operators.summaries import distinct_in_sets, value_summaries
 from recordflow.plans.tables import table
+from recordflow.workspace import run_folder
 
 # DuckDB's lower() uses the simple one-character case mapping; Unicode's
 # default (full) mapping turns U+0130 into "i" plus U+0307, so the SQL
@@ -122,3 +126,37 @@ def top_words(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
     best = counts.orderBy(F.col("count").desc(), F.col("word").asc()).limit(k)
     ranked = best.withColumn("rank", F.row_number().over(Window.orderBy(F.col("count").desc(), F.col("word").asc())))
     return ranked.select(F.col("rank").cast("int").alias("rank"), "word", "count")
+
+
+DISTINCT_WORDS_IN_FOLDERS_SQL = f"""
+WITH f AS (SELECT DISTINCT file_name, string_split(file_name, '/') AS parts FROM text_lines),
+d AS (SELECT file_name, unnest([array_to_string(parts[1:i], '/') FOR i IN range(1, len(parts))]) AS folder FROM f)
+SELECT folder, count(DISTINCT file_name) AS files, count(DISTINCT word) AS distinct_words
+FROM d LEFT JOIN ({WORD_COUNT_PER_FILE_SQL}) USING (file_name) GROUP BY folder
+"""
+
+
+def word_summaries(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Store one summary of the words of every file, for counting those of any set of files later."""
+    path = store or f"{run_folder(spark, 'word-summaries')}/files"
+    lines = table(spark, folder, "text_lines").select("file_name", "value")
+    value_summaries(lines, "file_name", words_of("value")).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
+def distinct_words_any_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Files and about how many different words each folder of log files holds, at any depth.
+
+    The folders are answered from the stored summaries of their files alone.
+    """
+    summaries = word_summaries(spark, folder)
+    parts = F.split("file_name", "/", -1)
+    above = F.transform(F.sequence(F.lit(1), F.size(parts) - 1), lambda depth: F.array_join(F.slice(parts, F.lit(1), depth), "/"))
+    members = summaries.where(F.size(parts) > 1).select("file_name", F.explode(above).alias("folder"))
+    words = distinct_in_sets(summaries, members, "file_name", "folder", "distinct_words")
+    return members.groupBy("folder").agg(F.count("*").alias("files")).join(words, "folder")
+
+
+def log_line_templates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every text line with the fixed wording that it shares with similar lines."""
+    return line_templates(table(spark, folder, "text_lines").select("line_id", "value"), "line_id", "value")
