@@ -72,22 +72,26 @@ def membership_join(
 def ancestors(parents: DataFrame, node: str, parent: str) -> DataFrame:
     """``(node, above, depth)``: each node with itself and all nodes above it.
 
-    ``depth`` is the smallest number of steps up. Nodes may name themselves as
-    parent or form a circle; a parent that is null or no node ends the climb.
-    Every round joins the pairs found so far with themselves, which doubles
-    the depth reached, until no pair is new.
+    ``depth`` is the smallest number of steps up. Every node has one row and so
+    one parent at most, which may be the node itself or close a circle; a parent
+    that is null or no node ends the climb. Each round knows the nodes up to a
+    distance and, per node, the one at that distance, whose own known nodes
+    double the reach. It ends when a round finds no new pair.
     """
     nodes = parents.select(F.col(node).alias("node")).distinct()
-    steps = parents.select(F.col(node).alias("node"), F.col(parent).alias("above")).join(nodes.withColumnRenamed("node", "above"), "above", "left_semi")
-    pairs = nodes.select("node", F.col("node").alias("above"), F.lit(0).alias("depth"))
-    pairs = pairs.unionByName(steps.withColumn("depth", F.lit(1)))
-    known, found = None, 0
-    while found != known:
-        reached = cut_lineage(pairs.groupBy("node", "above").agg(F.min("depth").alias("depth")))
-        known, found = found, reached.count()
-        upper = reached.select(F.col("node").alias("above"), F.col("above").alias("top"), F.col("depth").alias("more"))
-        pairs = reached.join(upper, "above").select("node", F.col("top").alias("above"), (F.col("depth") + F.col("more")).alias("depth"))
-    return reached
+    steps = parents.select(F.col(node).alias("node"), F.col(parent).alias("next"))
+    jumps = cut_lineage(steps.join(nodes.withColumnRenamed("node", "next"), "next", "left_semi").select("node", "next"))
+    known = cut_lineage(nodes.select("node", F.col("node").alias("above"), F.lit(0).alias("depth")))
+    count, distance = known.count(), 1
+    while True:
+        of_next = known.withColumnRenamed("node", "next")
+        further = jumps.join(of_next, "next").select("node", "above", (F.col("depth") + distance).alias("depth"))
+        known = cut_lineage(known.unionByName(further).groupBy("node", "above").agg(F.min("depth").alias("depth")))
+        before, count = count, known.count()
+        if count == before:
+            return known
+        jumps = cut_lineage(jumps.join(jumps.select(F.col("node").alias("next"), F.col("next").alias("far")), "next").select("node", F.col("far").alias("next")))
+        distance *= 2
 
 
 def credential_pairs(lines: DataFrame, col: str = "value", sep: str = ",") -> DataFrame:

@@ -9,10 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordflow.operators.relational import ancestors, inner_join, membership_join
+from recordflow.operators.relational import ancestors, digest_matches, inner_join, membership_join
+from recordflow.plans.logins import LOGIN_DIGEST_CHECK_SQL, credentials
 from recordflow.plans.tables import table
 from recordflow.sinks.console import console_sink
 from recordflow.sources.jdbc import apply_type_overrides, jdbc_scan, jdbc_scan_sliced, jdbc_scan_typed
+from recordflow.workspace import cut_lineage
 
 USER_COLUMNS = ("userid", "username", "display_name", "dept", "status", "created_at")
 GROUP_COLUMNS = ("groupid", "title", "parent_groupid")
@@ -229,14 +231,18 @@ def user_membership_counts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-NESTED_GROUP_MEMBERS_SQL = """
-WITH RECURSIVE up AS (
+GROUPS_ABOVE_SQL = """
+up AS (
   SELECT groupid, groupid AS above, 0 AS depth FROM sys_group
   UNION
   SELECT up.groupid, p.groupid, depth + 1
   FROM up JOIN sys_group g ON g.groupid = up.above JOIN sys_group p ON p.groupid = g.parent_groupid
   WHERE depth < (SELECT count(*) FROM sys_group)
 )
+"""
+
+NESTED_GROUP_MEMBERS_SQL = f"""
+WITH RECURSIVE {GROUPS_ABOVE_SQL}
 SELECT up.above AS groupid, m.userid, min(depth) AS depth
 FROM sys_user_group m JOIN up USING (groupid)
 WHERE m.userid IN (SELECT userid FROM sys_user)
@@ -254,3 +260,46 @@ def nested_group_members(spark: SparkSession, folder: str) -> DataFrame:
     members = table(spark, folder, "sys_user_group").select("userid", "groupid").distinct()
     known = members.join(table(spark, folder, "sys_user").select("userid"), "userid", "left_semi")
     return known.join(above, "groupid").groupBy(F.col("above").alias("groupid"), "userid").agg(F.min("depth").alias("depth"))
+
+
+MEMBERSHIP_CLEANUP_SQL = f"""
+WITH RECURSIVE {GROUPS_ABOVE_SQL}, m AS (
+  SELECT m.*, u.username, u.status FROM sys_user_group m JOIN sys_user u USING (userid) WHERE groupid IN (SELECT groupid FROM sys_group)
+), l AS (
+  SELECT username, max(attempted_at) AS last_login FROM login_attempts JOIN ({LOGIN_DIGEST_CHECK_SQL}) c USING (attempt_id, username)
+  WHERE ok GROUP BY username
+), f AS (
+  SELECT id, userid, groupid, coalesce(status <> 'active', true) AS inactive, coalesce(last_login < granted_at, true) AS unused,
+         row_number() OVER (PARTITION BY userid, groupid ORDER BY granted_at, id) > 1 AS repeated,
+         (userid, groupid) IN (SELECT (b.userid, above) FROM m b JOIN up USING (groupid) WHERE above <> groupid) AS inherited
+  FROM m LEFT JOIN l USING (username)
+)
+SELECT * FROM f WHERE inactive OR unused OR repeated OR inherited
+"""
+
+
+def membership_cleanup(spark: SparkSession, folder: str) -> DataFrame:
+    """Memberships that could be withdrawn, and why.
+
+    ``inactive``: the account isn't active. ``unused``: nobody logged in under
+    its name since the grant. ``repeated``: an earlier membership gives the same
+    group. ``inherited``: so does one in a group below it.
+    """
+    users = table(spark, folder, "sys_user").select("userid", "username", "status")
+    groups = table(spark, folder, "sys_group")
+    members = table(spark, folder, "sys_user_group").select(*MEMBERSHIP_COLUMNS)
+    members = cut_lineage(members.join(users, "userid").join(groups.select("groupid"), "groupid", "left_semi"))
+    attempts = table(spark, folder, "login_attempts").select("attempted_at", "username", "password")
+    logins = digest_matches(attempts, credentials(spark, folder)).groupBy("username").agg(F.max("attempted_at").alias("last_login"))
+    firsts = members.groupBy("userid", "groupid").agg(F.min(F.struct("granted_at", "id")).alias("first"))
+    held = firsts.select("userid", F.col("groupid").alias("node"))
+    above = ancestors(groups, "groupid", "parent_groupid").where("above <> node")
+    inherited = held.join(above, "node").select("userid", F.col("above").alias("groupid")).distinct().withColumn("below", F.lit(True))
+    known = members.join(logins, "username", "left").join(firsts, ["userid", "groupid"]).join(inherited, ["userid", "groupid"], "left")
+    flags = {
+        "inactive": ~F.col("status").eqNullSafe("active"),
+        "unused": F.coalesce(F.col("last_login") < F.col("granted_at"), F.lit(True)),
+        "repeated": F.struct("granted_at", "id") > F.col("first"),
+        "inherited": F.col("below").isNotNull(),
+    }
+    return known.select("id", "userid", "groupid", *(c.alias(n) for n, c in flags.items())).where(" or ".join(flags))

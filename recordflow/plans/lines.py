@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recordflow.functions.text import strict_int
 from recordflow.operators.aggregates import line_counts, max_per_key
 from recordflow.operators.ordering import dense_positions, numbered_in_order, range_bucket
 from recordflow.operators.parsing import drop_empty_lines, parse_int_lines, parse_readings
@@ -225,3 +226,30 @@ def duplicate_line_counts_in_files(spark: SparkSession, text_path: str, out: str
     under the shared work folder is used.
     """
     return _written_counts(text_scan(spark, text_path, line_sep="\n"), out)
+
+
+IMPLAUSIBLE_READINGS_SQL = """
+WITH r AS (
+  SELECT line_id, file_name, TRY_CAST(substr(value, 9) AS INTEGER) AS temperature FROM temp_lines
+  WHERE regexp_full_match(substr(value, 9), '[+-]?[0-9]+') AND TRY_CAST(substr(value, 9) AS INTEGER) IS NOT NULL
+), m AS (SELECT *, median(temperature) OVER (PARTITION BY file_name) AS middle FROM r),
+s AS (SELECT *, median(abs(temperature - middle)) OVER (PARTITION BY file_name) AS spread FROM m)
+SELECT line_id, file_name, temperature, middle, spread FROM s WHERE abs(temperature - middle) > 6 * spread
+"""
+
+
+def implausible_readings(spark: SparkSession, folder: str, factor: float = 6) -> DataFrame:
+    """Readings far from what their station, a file, usually reports.
+
+    A station's middle is the median of its temperatures, and its spread the
+    median distance from it; a reading stands out if it is more than ``factor``
+    spreads away. Both are found from the counts of different temperatures, of
+    which a station has few however many readings it sends.
+    """
+    lines = table(spark, folder, "temp_lines").select("line_id", "file_name", "value")
+    readings = lines.select("line_id", "file_name", strict_int(F.substr(F.col("value"), F.lit(9))).alias("temperature")).where("temperature is not null")
+    counts = cut_lineage(readings.groupBy("file_name", "temperature").agg(F.count("*").alias("n")))
+    middles = counts.groupBy("file_name").agg(F.percentile("temperature", F.lit(0.5), F.col("n")).alias("middle"))
+    off = F.abs(F.col("temperature") - F.col("middle"))
+    spreads = counts.join(middles, "file_name").groupBy("file_name", "middle").agg(F.percentile(off, F.lit(0.5), F.col("n")).alias("spread"))
+    return readings.join(spreads, "file_name").where(off > factor * F.col("spread")).select("line_id", "file_name", "temperature", "middle", "spread")

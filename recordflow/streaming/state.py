@@ -21,13 +21,13 @@ def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -
 
 
 SNAPSHOT_DIR = "_snapshot"
-# Snapshots are stored in so many parts by the hash of their keys.
+# Snapshots are stored in so many parts by the hash of their first key.
 PART_COL = "_part"
 SNAPSHOT_PARTS = 64
 
 
 def _part(keys: Sequence[str]) -> Column:
-    return F.pmod(F.xxhash64(*keys), F.lit(SNAPSHOT_PARTS)).cast("int")
+    return F.pmod(F.xxhash64(keys[0]), F.lit(SNAPSHOT_PARTS)).cast("int")
 
 
 def upsert_log(
@@ -39,7 +39,7 @@ def upsert_log(
     value of every key is also saved as a snapshot, so reading the state
     touches one snapshot and the batches after it rather than the whole log.
     Snapshots are named by batch id, so a replayed batch rewrites its own, and
-    stored by the hash of their keys, so that a few keys are found in a few parts.
+    stored by the hash of the first key, so that a few keys are found in a few parts.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -47,7 +47,7 @@ def upsert_log(
         if keys and values and compact_every and (batch_id + 1) % compact_every == 0:
             spark = batch.sparkSession
             state = latest_per_key(spark, path, keys, values, upto=batch_id)
-            parted = state.withColumn(PART_COL, _part(keys)).repartition(PART_COL)
+            parted = state.withColumn(PART_COL, _part(keys)).hint("rebalance", PART_COL)
             parted.write.mode("overwrite").partitionBy(PART_COL).parquet(f"{path.rstrip('/')}/{SNAPSHOT_DIR}/upto={batch_id}")
 
     return write
@@ -103,8 +103,8 @@ def latest_per_key(
 
     Starts from the newest complete snapshot (before ``upto`` when given)
     and applies only the batches logged up to ``upto`` after it. ``only``
-    (a DataFrame of keys) restricts the result to those keys before any
-    aggregation, and the snapshot to the parts that hold them.
+    (a DataFrame of keys, or of the first of them) restricts the result to
+    those keys before any aggregation, and the snapshot to the parts that hold them.
     """
     snap = _latest_snapshot(spark, path, upto)
     schema = None
@@ -121,6 +121,7 @@ def latest_per_key(
     if snap is not None:
         log = log.unionByName(base.withColumn(BATCH_COL, F.lit(snap).cast("int")))
     if only is not None:
-        log = log.join(only.select(*keys), list(keys), "left_semi")
+        named = [k for k in keys if k in only.columns]
+        log = log.join(only.select(*named), named, "left_semi")
     latest = F.max_by(F.struct(*[F.col(v) for v in values]), F.col(BATCH_COL)).alias("_v")
     return log.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
