@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recordflow.functions.json import decode_number_fields, decode_text_fields, is_single_object
+from recordflow.functions.json import decode_number_fields, decode_text_fields, is_single_object, member_types
 from recordflow.operators.events import metric_records
 from recordflow.operators.ordering import prefix_before
 from recordflow.workspace import cut_lineage
@@ -175,3 +175,21 @@ def encode_json(df: DataFrame, columns: Sequence[str], out: str = "value", keep_
     """
     options = {"ignoreNullFields": "false"} if keep_nulls else {}
     return df.withColumn(out, F.to_json(F.struct(*[F.col(c) for c in columns]), options))
+
+
+def schema_profile(df: DataFrame, col: str = "value") -> DataFrame:
+    """``(path, type, records, first_ts, last_ts)`` for every member that the messages have.
+
+    Messages have few different shapes, so records are counted by their whole
+    list of members before it is taken apart. Redelivered copies count once.
+    """
+    # Other text is never handed to the parser.
+    objects = df.select(*RECORD_KEY, "ts", F.when(is_single_object(col), F.col(col)).alias("object")).where("object is not null")
+    shapes = objects.select(*RECORD_KEY, "ts", member_types("object").alias("members"))
+    records = shapes.groupBy(*RECORD_KEY, "members").agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+    counted = {"first_ts": F.min("first_ts"), "last_ts": F.max("last_ts")}
+    counts = records.groupBy("members").agg(F.count("*").alias("records"), *(c.alias(n) for n, c in counted.items()))
+    members = counts.select(F.explode("members").alias("member"), "records", *counted)
+    parts = {"path": "substr(member, instr(member, '/'))", "type": "substr(member, 1, instr(member, '/') - 1)"}
+    named = members.select(*(F.expr(e).alias(n) for n, e in parts.items()), "records", *counted)
+    return named.groupBy("path", "type").agg(F.sum("records").alias("records"), *(c.alias(n) for n, c in counted.items()))
