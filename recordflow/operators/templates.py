@@ -72,16 +72,17 @@ def line_templates(df: DataFrame, line_id: str, col: str) -> DataFrame:
     """
     words = F.filter(F.split(col, "[ \t]+", -1), lambda word: word != "")
     lines = df.select(line_id, F.array_join(words, " ").alias("text")).where("text <> ''")
-    texts = cut_lineage(lines.select("text").distinct()).withColumn("split", F.split("text", " ", -1))
-    tokens = _tokens(texts, "text", "split")
+    # Long texts have many words, which carry a number instead of the text.
+    texts = cut_lineage(lines.select("text").distinct().withColumn("number", F.monotonically_increasing_id()))
+    tokens = _tokens(texts.withColumn("split", F.split("text", " ", -1)), "number", "split")
 
     ranked = F.sort_array(F.collect_list(F.struct((-F.col("lines")).alias("rank"), "place", "word")))
-    common = _counted(tokens).groupBy("text", *KIND).agg(ranked.alias("ranked"))
+    common = _counted(tokens).groupBy("number", *KIND).agg(ranked.alias("ranked"))
     fixed = F.transform(F.slice("ranked", F.lit(1), _needed("words")), lambda t: F.struct(t["place"], t["word"]))
-    names = cut_lineage(common.select("text", F.sha2(F.to_json(F.struct("words", F.sort_array(fixed))), 256).alias("name")))
+    names = cut_lineage(common.select("number", F.sha2(F.to_json(F.struct("words", F.sort_array(fixed))), 256).alias("name")))
 
     agreed = F.when(F.min("word") == F.max("word"), F.min("word")).alias("word")
-    by_place = tokens.join(names, "text").groupBy("name", "place").agg(agreed)
+    by_place = tokens.join(names, "number").groupBy("name", "place").agg(agreed)
     in_order = F.sort_array(F.collect_list(F.struct("place", "word")))
     templates = cut_lineage(by_place.groupBy("name").agg(in_order.alias("placed")).select("name", F.col("placed.word").alias("template")))
 
@@ -91,4 +92,5 @@ def line_templates(df: DataFrame, line_id: str, col: str) -> DataFrame:
     joined = open_ones.groupBy(*KIND).applyInPandas(_fit_together, "name string, template array<string>")
     final = templates.join(joined.withColumnRenamed("template", "wider"), "name", "left")
     wording = F.array_join(F.coalesce("wider", "template"), " ", ANY_WORD).alias("template")
-    return lines.join(names, "text").join(final.select("name", wording), "name").select(line_id, "template")
+    named = texts.join(names, "number").select("text", "name")
+    return lines.join(named, "text").join(final.select("name", wording), "name").select(line_id, "template")
