@@ -17,6 +17,7 @@ import os
 import zlib
 from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import chain
 from operator import neg
 
 import numpy as np
@@ -29,16 +30,18 @@ from recordflow.llm.text import per_batch, saved
 
 #: Parts into which the pieces of one length are numbered.
 PARTS = 1024
-#: Words, and words without the marks at their end, whose tokens a Python worker remembers.
-REMEMBERED = 1_000_000
+#: Words whose tokens a Python worker remembers, at least; at most twice as many.
+REMEMBERED = 500_000
+#: Marks that follow a word. They are tokens of their own, so a space before them changes none.
+MARKS_AFTER_WORD = r"([0-9a-z])([.,;:!?$%&*#)\"]+)"
 #: Texts whose words are looked up together.
-TEXTS = 1000
+TEXTS = 4000
 #: Bytes of new words encoded at once.
 ENCODED_BYTES = 1 << 20
 
 
 class WordTokens:
-    """Token ids of texts for a vocabulary that drops white space.
+    """Token ids of texts for a vocabulary that ignores case and white space and splits marks from words.
 
     No token of such a vocabulary spans two words, so a word's tokens are
     looked up once and remembered.
@@ -49,25 +52,41 @@ class WordTokens:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        whole, *parts = (self.tokenizer.encode(text, add_special_tokens=False).ids for text in ("A  Word,\nx1.", "a", "word", ",", "x1", "."))
+        if whole != sum(parts, []) or [token.id for token in self.tokenizer.model.tokenize("word")] != parts[1]:
+            raise ValueError(f"{path} must ignore case and white space and split marks from words")
+        #: Tokens of words met since the memory was last full, and before that.
         self.known: dict[bytes, bytes] = {}
-        self.parts: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
+
+    def _remember(self, words: list[bytes], ids: bytes, cuts: np.ndarray) -> None:
+        """Keep the part of ``ids`` up to each of the ``cuts`` as the tokens of the next word."""
+        ends = (4 * cuts).tolist()
+        self.known.update(zip(words, map(ids.__getitem__, map(slice, [0, *ends[:-1]], ends))))
+
+    def _learn_plain(self, words: list[bytes]) -> None:
+        """Encode words of small ASCII letters, which need no preparation."""
+        tokenize = self.tokenizer.model.tokenize
+        found = [[token.id for token in tokenize(word.decode())] for word in words]
+        ids = np.fromiter(chain.from_iterable(found), "<u4").tobytes()
+        self._remember(words, ids, np.cumsum(np.fromiter(map(len, found), np.int64, len(found))))
 
     def _learn(self, words: list[bytes]) -> None:
         """Encode words joined to one text, which costs far less than one by one."""
         text = b" ".join(words).decode("utf-8", "replace")
         encoding = self.tokenizer.encode(text, add_special_tokens=False)
-        ids = np.array(encoding.ids, "<u4")
-        starts = np.fromiter((start for start, _ in encoding.offsets), np.int64, len(ids))
-        ends = np.cumsum([len(word) + 1 for word in text.split(" ")])
-        cuts = np.searchsorted(starts, ends)
-        first = 0
-        for word, last in zip(words, cuts.tolist()):
-            self.parts[word] = ids[first:last].tobytes()
-            first = last
+        ids = np.array(encoding.ids, "<u4").tobytes()
+        starts = np.fromiter((start for start, _ in encoding.offsets), np.int64, len(ids) // 4)
+        spaces = np.flatnonzero(np.frombuffer(text.encode("utf-32-le"), "<u4") == 32)
+        self._remember(words, ids, np.append(np.searchsorted(starts, spaces), len(starts)))
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The token ids of each text; each different word is looked up once."""
-        split = pc.ascii_split_whitespace(texts.fill_null(""))
+        texts = texts.fill_null("")
+        # Special tokens are told from other text by their case.
+        texts = pc.if_else(pc.match_substring(texts, "<|"), texts, pc.ascii_lower(texts))
+        parted = pc.replace_substring_regex(texts, MARKS_AFTER_WORD, r"\1 \2")
+        split = pc.ascii_split_whitespace(parted)
         coded = split.flatten().dictionary_encode()
         found = self._tokens(coded.dictionary.cast(pa.binary()).to_pylist())
         ids = np.frombuffer(b"".join(found), "<u4")
@@ -75,44 +94,30 @@ class WordTokens:
         word = coded.indices.to_numpy()
         lengths = sizes[word]
         stops = np.append(0, np.cumsum(lengths))
-        shift = (np.cumsum(sizes) - sizes)[word] - stops[:-1]
-        tokens = ids[np.repeat(shift, lengths) + np.arange(stops[-1])]
+        kind = np.int32 if max(stops[-1], len(ids)) < 1 << 31 else np.int64
+        shift = ((np.cumsum(sizes) - sizes)[word] - stops[:-1]).astype(kind)
+        tokens = ids[np.repeat(shift, lengths) + np.arange(stops[-1], dtype=kind)]
         edges = stops[split.offsets.to_numpy()]
         return (tokens[start:stop] for start, stop in zip(edges, edges[1:]))
 
     def _tokens(self, words: list[bytes]) -> list[bytes]:
         """Little-endian 32-bit ids of each word."""
-        for cache in (self.known, self.parts):
-            if len(cache) > REMEMBERED:
-                cache.clear()
-        known, parts = self.known, self.parts
-        plain = {word: self._plain(word) for word in words if word not in known}
-        self._learn_all([part for part in {part for both in plain.values() for part in both} if part not in parts])
-        for word, (core, marks) in plain.items():
-            known[word] = parts[core] + parts[marks]
-        return list(map(known.__getitem__, words))
-
-    @staticmethod
-    def _plain(word: bytes) -> tuple[bytes, bytes]:
-        """An ASCII word in lower case without the marks at its end, and the marks.
-
-        Its tokens are those of both: the vocabulary ignores case and has no
-        token of letters and marks. Special tokens, which have bars, stay whole.
-        """
-        if not word.isascii() or b"|" in word:
-            return word, b""
-        word = word.lower()
-        core = word.rstrip(b".,!$%&*#")
-        return (core, word[len(core) :]) if core[-1:].isalnum() else (word, b"")
-
-    def _learn_all(self, new: list[bytes]) -> None:
-        """Encode words in texts of bounded size."""
+        if len(self.known) > REMEMBERED:
+            self.known, self.older = {}, self.known
+        known, older = self.known, self.older
+        new = [word for word in words if word not in known]
+        if older:
+            known.update((word, older[word]) for word in new if word in older)
+            new = [word for word in new if word not in known]
+        self._learn_plain([word for word in new if word.isalpha() and word.islower()])
+        new = [word for word in new if word not in known]
         size, start = 0, 0
-        for place, word in enumerate(new, 1):
+        for place, word in enumerate(new, 1):  # in texts of bounded size
             size += len(word)
             if size > ENCODED_BYTES or place == len(new):
                 self._learn(new[start:place])
                 size, start = 0, place
+        return list(map(known.__getitem__, words))
 
 
 _vocabularies: dict[str, WordTokens] = {}
