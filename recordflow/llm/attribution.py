@@ -9,6 +9,7 @@ sections' intervals attributes every token to exactly one section.
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Callable
 
 import numpy as np
@@ -19,6 +20,8 @@ from recordflow.llm.text import per_batch, with_text_bytes
 
 #: How a byte-pair vocabulary of this kind splits a text before merging bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Runs of white space so long that they are encoded without looking for the pattern, whose search would fail.
+LONG_SPACES = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{100000,}")
 #: Which section gets a token that lies in several.
 RULES = ("first", "last", "most")
 
@@ -39,6 +42,20 @@ def _encoding(path: str) -> tuple:
     return _encodings[path]
 
 
+def token_ids(encoder, text: str) -> list[int]:
+    """The tokens of a text of any length.
+
+    The pattern takes a run of white space as one piece, except for its last
+    character if something follows.
+    """
+    ids, start = [], 0
+    for run in LONG_SPACES.finditer(text):
+        stop = run.end() - (run.end() < len(text))
+        ids += encoder.encode_ordinary(text[start : run.start()]) + encoder._encode_single_piece(text[run.start() : stop])
+        start = stop
+    return ids + encoder.encode_ordinary(text[start:])
+
+
 def lines(text: bytes) -> np.ndarray:
     """Where each line starts; a line includes the newline that ends it."""
     starts = np.flatnonzero(np.frombuffer(text, np.uint8) == ord("\n")) + 1
@@ -73,7 +90,8 @@ def section_tokens(documents: DataFrame, vocabulary: str, rule: str = "first", s
     rising starts of a text's sections, the first being zero; by default each
     line is one. ``vocabulary`` is the path of a file of byte-pair ranks that
     every executor can read. A null or empty text has one section without
-    tokens. Rows that repeat a ``doc_id`` each give their sections; an empty
+    tokens; very long texts and runs of white space are counted like any other.
+    Rows that repeat a ``doc_id`` each give their sections; an empty
     table gives no rows. Other columns are ignored.
     """
     if rule not in RULES:
@@ -84,7 +102,7 @@ def section_tokens(documents: DataFrame, vocabulary: str, rule: str = "first", s
         columns: list[list[np.ndarray]] = [[], [], [], [], []]
         for row, text in enumerate(batch["text"].to_pylist()):
             text = text or b""
-            ids = np.array(encoder.encode_ordinary(text.decode()), np.int64)
+            ids = np.array(token_ids(encoder, text.decode()), np.int64)
             starts = sections(text)
             lengths = np.diff(starts, append=len(text))
             found = (np.full(len(starts), row), np.arange(len(starts)), starts, lengths, attribute(np.cumsum(sizes[ids]), starts, rule))
