@@ -13,7 +13,6 @@ mean of theirs: its scores are the means of the scores of its windows.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -39,7 +38,10 @@ RIDGE = 1e-4
 BATCH = 256
 UNKNOWN = "und"
 
-_letter = re.compile(r"[^\W\d_]")
+
+def has_letter(text: bytes) -> bool:
+    """Whether a text in UTF-8 has a letter; numbers such as one half or squared aren't letters."""
+    return any(map(str.isalpha, text.decode("utf-8", "replace")))
 
 
 def presence(octets: np.ndarray) -> np.ndarray:
@@ -132,7 +134,7 @@ def identify(documents: DataFrame, model: Model | None) -> DataFrame:
     def predict(batch: pa.RecordBatch) -> pa.RecordBatch:
         texts = batch["text"].to_pylist()
         languages, scores = [UNKNOWN] * len(texts), np.zeros(len(texts))
-        known = [i for i, text in enumerate(texts) if model and text and _letter.search(text.decode("utf-8", "replace"))]
+        known = [i for i, text in enumerate(texts) if model and text and has_letter(text)]
         for start in range(0, len(known), BATCH):
             rows = known[start : start + BATCH]
             found = model.scores(np.stack([described(texts[i]) for i in rows]))
