@@ -37,6 +37,8 @@ from xxhash import xxh64_intdigest
 
 from recordflow.llm.text import per_batch, saved, with_text_bytes
 
+#: What a text is known by: rows may repeat a ``doc_id`` with another text.
+TEXT = ("doc_id", "copy")
 #: Different passages around one anchor that an automaton takes.
 SHARD_PASSAGES = 1000
 #: Base of the polynomial hashes of word sequences, and its inverse modulo 2^64.
@@ -143,23 +145,24 @@ def _find_passages(min_words: int):
     def find(batch: pa.RecordBatch) -> pa.RecordBatch:
         found = [passages((text or b"").split(), min_words) for text in batch["text"].to_pylist()]
         columns = [np.concatenate([np.zeros(0, kind), *part]) for kind, part in zip((np.uint64, np.uint64, np.int64, np.int64), zip(*found))]
-        ids = _rows(batch["doc_id"], [len(f[0]) for f in found])
-        return pa.RecordBatch.from_arrays([ids, *map(_longs, columns)], ["doc_id", "anchor", "content", "start", "stop"])
+        keys = [_rows(batch[c], [len(f[0]) for f in found]) for c in TEXT]
+        return pa.RecordBatch.from_arrays([*keys, *map(_longs, columns)], [*TEXT, "anchor", "content", "start", "stop"])
 
     return find
 
 
 def _cut_out(batch: pa.RecordBatch) -> pa.RecordBatch:
     """The words of the passages marked in each text."""
-    out: dict[str, list] = {"doc_id": [], "anchor": [], "start": [], "crowded": [], "words": []}
-    for doc_id, text, marks in zip(*(batch[c].to_pylist() for c in ("doc_id", "text", "marks"))):
+    out: dict[str, list] = {"doc_id": [], "copy": [], "anchor": [], "start": [], "crowded": [], "words": []}
+    for doc_id, copy, text, marks in zip(*(batch[c].to_pylist() for c in (*TEXT, "text", "marks"))):
         words = text.split()
         for mark in marks:
             out["doc_id"].append(doc_id)
+            out["copy"].append(copy)
             out["words"].append(b" ".join(words[mark["start"] : mark["stop"]]))
             for name in ("anchor", "start", "crowded"):
                 out[name].append(mark[name])
-    kinds = {"doc_id": pa.int64(), "anchor": pa.int64(), "start": pa.int64(), "crowded": pa.bool_(), "words": pa.binary()}
+    kinds = {"doc_id": pa.int64(), "copy": pa.int64(), "anchor": pa.int64(), "start": pa.int64(), "crowded": pa.bool_(), "words": pa.binary()}
     return pa.RecordBatch.from_arrays([pa.array(out[name], kind) for name, kind in kinds.items()], list(kinds))
 
 
@@ -184,15 +187,15 @@ def _stream_shards(min_words: int):
     """Stream passages, sorted by anchor and document, through their anchor's automaton."""
 
     def stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*(batch[c].to_pylist() for c in ("anchor", "doc_id", "start", "words"))))
-        found: list[tuple[int, int, int]] = []
+        rows = (row for batch in batches for row in zip(*(batch[c].to_pylist() for c in ("anchor", *TEXT, "start", "words"))))
+        found: list[tuple[int, int, int, int]] = []
         for _, shard in groupby(rows, key=lambda row: row[0]):
             automaton = SuffixAutomaton()
             for doc_id, own in groupby(shard, key=lambda row: row[1]):
-                texts = [(start, words.split()) for _, _, start, words in own]
+                texts = [(copy, start, words.split()) for _, _, copy, start, words in own]
                 if len(automaton.next) > 1:
-                    found += [(doc_id, start + a, start + b) for start, words in texts for a, b in _covered(automaton.matches(words), min_words)]
-                for _, words in texts:
+                    found += [(doc_id, copy, start + a, start + b) for copy, start, words in texts for a, b in _covered(automaton.matches(words), min_words)]
+                for _, _, words in texts:
                     automaton.add(words)
             if len(found) > 10_000:
                 yield _spans(found)
@@ -202,9 +205,9 @@ def _stream_shards(min_words: int):
     return stream
 
 
-def _spans(found: list[tuple[int, int, int]]) -> pa.RecordBatch:
-    columns = list(zip(*found)) or [(), (), ()]
-    return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["doc_id", "start", "stop"])
+def _spans(found: list[tuple[int, int, int, int]]) -> pa.RecordBatch:
+    columns = list(zip(*found)) or [()] * 4
+    return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], [*TEXT, "start", "stop"])
 
 
 def _windows(min_words: int):
@@ -217,19 +220,25 @@ def _windows(min_words: int):
             first = np.arange(len(words) - min_words + 1)
             hashes.append(_Sequences(words).of(first, first + min_words))
             starts.append(first + start)
-        ids = _rows(batch["doc_id"], [len(s) for s in starts[1:]])
-        return pa.RecordBatch.from_arrays([ids, _longs(np.concatenate(hashes)), pa.array(np.concatenate(starts))], ["doc_id", "window", "start"])
+        keys = [_rows(batch[c], [len(s) for s in starts[1:]]) for c in TEXT]
+        return pa.RecordBatch.from_arrays([*keys, _longs(np.concatenate(hashes)), pa.array(np.concatenate(starts))], [*TEXT, "window", "start"])
 
     return of
 
 
+def _texts(documents: DataFrame) -> DataFrame:
+    return with_text_bytes(documents.select("doc_id", "text", F.xxhash64("text").alias("copy")), *TEXT)
+
+
 def repeated_spans(documents: DataFrame, min_words: int = 50) -> DataFrame:
-    """``(doc_id, start, stop)``: words of each text that an earlier document has.
+    """``(doc_id, copy, start, stop)``: words of each text that an earlier document has.
+
+    ``copy`` is a hash of the text, which tells rows with one ``doc_id`` apart.
 
     Spans count words from zero, leave out ``stop`` and may overlap.
     """
-    texts = with_text_bytes(documents, "doc_id")
-    columns = "doc_id long, anchor long, content long, start long, stop long"
+    texts = _texts(documents)
+    columns = "doc_id long, copy long, anchor long, content long, start long, stop long"
     found = saved(per_batch(texts, _find_passages(min_words), columns), "passages")
     contents = found.groupBy("anchor", "content").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
     contents = saved(contents, "passage-contents")
@@ -237,16 +246,16 @@ def repeated_spans(documents: DataFrame, min_words: int = 50) -> DataFrame:
     shared = contents.join(anchors.where("low < high"), "anchor").select("anchor", "content", "first_doc", "contents")
     marked = saved(found.join(shared, ["anchor", "content"]).where("doc_id > first_doc or contents > 1"), "passage-marks")
 
-    whole = marked.where("doc_id > first_doc").select("doc_id", "start", "stop")
+    whole = marked.where("doc_id > first_doc").select(*TEXT, "start", "stop")
     crowded = (F.col("contents") > SHARD_PASSAGES).alias("crowded")
-    marks = marked.where("doc_id = first_doc").groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "stop", crowded)).alias("marks"))
-    edges = per_batch(texts.join(marks, "doc_id"), _cut_out, "doc_id long, anchor long, start long, crowded boolean, words binary")
+    marks = marked.where("doc_id = first_doc").groupBy(*TEXT).agg(F.collect_list(F.struct("anchor", "start", "stop", crowded)).alias("marks"))
+    edges = per_batch(texts.join(marks, list(TEXT)), _cut_out, "doc_id long, copy long, anchor long, start long, crowded boolean, words binary")
     edges = saved(edges, "passage-edges")
     shards = edges.where("not crowded").repartition("anchor").sortWithinPartitions("anchor", "doc_id")
-    streamed = shards.mapInArrow(_stream_shards(min_words), "doc_id long, start long, stop long")
-    windows = per_batch(edges.where("crowded"), _windows(min_words), "doc_id long, window long, start long")
+    streamed = shards.mapInArrow(_stream_shards(min_words), "doc_id long, copy long, start long, stop long")
+    windows = per_batch(edges.where("crowded"), _windows(min_words), "doc_id long, copy long, window long, start long")
     earliest = windows.groupBy("window").agg(F.min("doc_id").alias("first_doc"))
-    hashed = windows.join(earliest, "window").where("doc_id > first_doc").select("doc_id", "start", (F.col("start") + min_words).alias("stop"))
+    hashed = windows.join(earliest, "window").where("doc_id > first_doc").select(*TEXT, "start", (F.col("start") + min_words).alias("stop"))
     return whole.unionByName(streamed).unionByName(hashed)
 
 
@@ -276,11 +285,11 @@ def without_repeats(documents: DataFrame, min_words: int = 50) -> DataFrame:
     ``kept_sha256`` is the digest of the kept words joined by one space, and
     ``kept_text`` those words, or the text unchanged if it loses none. Null
     and empty texts have no words and stay as they are; texts shorter than a
-    window lose nothing; rows that repeat a ``doc_id`` are one document and
-    remove nothing from each other. Of equal documents the one with the
+    window lose nothing; rows that repeat a ``doc_id``, with the same or
+    another text, are one document and remove nothing from each other. Of equal documents the one with the
     smallest ``doc_id`` stays whole. Other columns are ignored.
     """
-    spans = repeated_spans(documents, min_words).groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
-    joined = with_text_bytes(documents, "doc_id").join(spans, "doc_id", "left")
+    spans = repeated_spans(documents, min_words).groupBy(*TEXT).agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+    joined = _texts(documents).join(spans, list(TEXT), "left")
     kept = per_batch(joined, _keep, "doc_id long, n_words long, n_removed long, kept_sha256 string, kept_text binary")
     return kept.withColumn("kept_text", F.col("kept_text").cast("string"))

@@ -144,3 +144,18 @@ def test_repeated_rows_of_a_document_stay(spark):
     found = substrings.without_repeats(twice.unionByName(twice), 3).collect()
     assert [r.n_removed for r in found] == [0, 0]
     assert substrings.without_repeats(twice.limit(0)).count() == 0
+
+
+def test_rows_that_share_an_id_keep_their_own_texts(spark):
+    """One id has two texts and a null one; an earlier document has part of one of them."""
+    passage = " ".join(f"w{i}" for i in range(8))
+    rows = [(1, f"a {passage} b"), (2, f"long before {passage} after"), (2, "another short text"), (2, None), (2, passage), (3, f"{passage} c")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(2)
+    found = sorted((r.doc_id, r.n_words, r.n_removed, r.kept_text or "") for r in substrings.without_repeats(docs, 5).collect())
+    assert found == [(1, 10, 0, rows[0][1]), (2, 0, 0, ""), (2, 3, 0, "another short text"), (2, 8, 8, ""), (2, 11, 8, "long before after"), (3, 9, 8, "c")]
+
+
+def test_very_long_text_repeats(spark):
+    text = " ".join(str(i % 9973) for i in range(300_000))
+    docs = spark.createDataFrame([(1, text), (2, "x " + text)], "doc_id long, text string")
+    assert {r.doc_id: (r.n_words, r.n_removed) for r in substrings.without_repeats(docs).collect()}[2] == (300_001, 300_000)

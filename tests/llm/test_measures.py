@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 import zlib
 from collections import Counter, defaultdict
 
@@ -262,3 +263,23 @@ def test_wrapped_and_several_licence_notices(spark):
 def test_every_notice_has_the_cue(spark):
     texts = [text for notices in licenses.NOTICES.values() for text in notices]
     assert documents(spark, texts).where(~F.col("text").rlike(licenses.CUE)).count() == 0
+
+
+def test_long_runs_of_white_space_have_the_same_tokens(monkeypatch):
+    encoder, _ = attribution._encoding(jobs.vocabulary("byte_bpe_50k.tiktoken"))
+    monkeypatch.setattr(attribution, "LONG_SPACES", re.compile(attribution.LONG_SPACES.pattern.replace("100000", "3")))
+    draw = random.Random(6)
+    for _ in range(300):
+        text = "".join(draw.choices([" ", "\n", "\t", "\xa0", " ", "a", "1", ".", "\x1c"], [9, 4, 1, 1, 1, 2, 1, 1, 1], k=30))
+        assert attribution.token_ids(encoder, text) == encoder.encode_ordinary(text)
+
+
+def test_very_long_white_space(spark):
+    text = "a" + " " * 5_000_000 + "b"
+    rows = attribution.section_tokens(documents(spark, [text, None]), jobs.vocabulary("byte_bpe_50k.tiktoken")).collect()
+    assert {r.doc_id: r.length for r in rows} == {0: len(text), 1: 0} and max(r.n_tokens for r in rows) > 0
+
+
+def test_only_letters_have_a_language():
+    assert not any(language.has_letter(text.encode()) for text in ("", "12 ½ ² ① _ !", "١"))
+    assert all(language.has_letter(text.encode()) for text in ("1 a", "数", "ª"))
