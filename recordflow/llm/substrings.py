@@ -259,6 +259,15 @@ def repeated_spans(documents: DataFrame, min_words: int = 50) -> DataFrame:
     return whole.unionByName(streamed).unionByName(hashed)
 
 
+def _left_over(text: bytes, keep: np.ndarray) -> bytes:
+    """A text without the words that aren't kept and the white space after them."""
+    octets = np.frombuffer(text, np.uint8)
+    space = (octets == 32) | (octets >= 9) & (octets <= 13)
+    starts = np.append(np.flatnonzero(~space & np.append(True, space[:-1])), len(text))
+    cuts = starts[np.flatnonzero(np.diff(keep.astype(np.int8), prepend=1, append=1))].tolist()
+    return b"".join(text[start:stop] for start, stop in zip([0, *cuts[1::2]], [*cuts[::2], len(text)]))
+
+
 def _keep(batch: pa.RecordBatch) -> pa.RecordBatch:
     """Counts and the kept text; a text that loses nothing stays as it is."""
     n_words, n_removed, digests, kept = [], [], [], []
@@ -274,7 +283,7 @@ def _keep(batch: pa.RecordBatch) -> pa.RecordBatch:
         n_words.append(len(words))
         n_removed.append(removed)
         digests.append(hashlib.sha256(left).hexdigest())
-        kept.append(left if removed else text)
+        kept.append(_left_over(text, keep) if removed else text)
     new = [pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()), pa.array(digests, pa.string()), pa.array(kept, pa.binary())]
     return pa.RecordBatch.from_arrays([batch["doc_id"], *new], ["doc_id", "n_words", "n_removed", "kept_sha256", "kept_text"])
 
@@ -283,7 +292,8 @@ def without_repeats(documents: DataFrame, min_words: int = 50) -> DataFrame:
     """``(doc_id, n_words, n_removed, kept_sha256, kept_text)`` of every text.
 
     ``kept_sha256`` is the digest of the kept words joined by one space, and
-    ``kept_text`` those words, or the text unchanged if it loses none. Null
+    ``kept_text`` the text without the removed words, whose other line breaks and
+    spaces stay. Null
     and empty texts have no words and stay as they are; texts shorter than a
     window lose nothing; rows that repeat a ``doc_id``, with the same or
     another text, are one document and remove nothing from each other. Of equal documents the one with the

@@ -136,7 +136,8 @@ def test_repeated_passages_are_removed(spark, monkeypatch, size, shard):
         own = words(texts[i])
         assert (got[i].n_words, got[i].n_removed) == (len(own), len(own) - len(kept))
         assert got[i].kept_sha256 == hashlib.sha256(" ".join(kept).encode()).hexdigest()
-        assert got[i].kept_text == (texts[i] if len(own) == len(kept) else " ".join(kept))
+        assert words(got[i].kept_text) == kept
+        assert len(own) > len(kept) or got[i].kept_text == texts[i]
 
 
 def test_repeated_rows_of_a_document_stay(spark):
@@ -159,3 +160,10 @@ def test_very_long_text_repeats(spark):
     text = " ".join(str(i % 9973) for i in range(300_000))
     docs = spark.createDataFrame([(1, text), (2, "x " + text)], "doc_id long, text string")
     assert {r.doc_id: (r.n_words, r.n_removed) for r in substrings.without_repeats(docs).collect()}[2] == (300_001, 300_000)
+
+
+def test_layout_of_the_rest_stays(spark):
+    lines = "def f(x):\n    return x\n\n"
+    passage = "\n".join("abcdefgh")
+    docs = spark.createDataFrame([(1, passage), (2, f"{lines}{passage}\n  - one\n\t- two\n"), (3, f"\n {passage}")], "doc_id long, text string")
+    assert {r.doc_id: r.kept_text for r in substrings.without_repeats(docs, 8).collect()} == {1: passage, 2: lines + "- one\n\t- two\n", 3: "\n "}
