@@ -35,7 +35,7 @@ REMEMBERED = 500_000
 #: Marks that follow a word. They are tokens of their own, so a space before them changes none.
 MARKS_AFTER_WORD = r"([0-9a-z])([.,;:!?$%&*#)\"]+)"
 #: Texts whose words are looked up together.
-TEXTS = 4000
+TEXTS = 1000
 #: Bytes of new words encoded at once.
 ENCODED_BYTES = 1 << 20
 
