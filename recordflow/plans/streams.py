@@ -1,9 +1,9 @@
 """Streaming jobs over tables arriving as files in a folder.
 
-Each job reads its table as a stream (``<table>.parquet`` and later files
-``<table>.<part>.parquet``), runs until the available input is processed
-(or with the given trigger), and returns its final result read back from
-its outputs. The flow jobs read a live topic instead when given ``topic``,
+Each job reads its table as a stream (``<table>.parquet``, a file or a folder
+of files, and later files ``<table>.<part>.parquet``), runs until the
+available input is processed (or with the given trigger), and returns its
+final result read back from its outputs. The flow jobs read a live topic instead when given ``topic``,
 the Kafka source options (``{"kafka.bootstrap.servers": ..., "subscribe":
 ...}``). Passing the same ``work`` folder again resumes from the
 checkpoints there, so only new files are processed.
@@ -29,7 +29,7 @@ from recordflow.sinks.console import console_sink
 from recordflow.sinks.index import read_bulk_files, write_bulk_files
 from recordflow.sinks.paths import path_exists, read_parquet_or_empty
 from recordflow.sinks.topic import json_topic_sink
-from recordflow.sources.files import DEFAULT_FILES_PER_TRIGGER, arriving_files_glob, stream_table
+from recordflow.sources.files import DEFAULT_FILES_PER_TRIGGER, arriving_files, stream_table
 from recordflow.sources.ticks import event_source, sequence_source, tick_stream
 from recordflow.sources.topics import json_topic_table, topic_source
 from recordflow.streaming import jobs
@@ -66,8 +66,7 @@ def _records(spark: SparkSession, folder: str, max_files: int | None, topic: dic
     """Flow records from a broker when ``topic`` options are given, else from files."""
     if topic:
         return topic_source(spark, "kafka", **topic)
-    files = {"pathGlobFilter": arriving_files_glob("flow_messages"), "maxFilesPerTrigger": max_files or DEFAULT_FILES_PER_TRIGGER}
-    return topic_source(spark, "parquet", folder, **files)
+    return topic_source(spark, "parquet", arriving_files(folder, "flow_messages"), maxFilesPerTrigger=max_files or DEFAULT_FILES_PER_TRIGGER)
 
 
 def stream_word_count(
