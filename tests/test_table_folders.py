@@ -56,6 +56,7 @@ JOBS = [
     streams.stream_flow_quarantine,
     streams.topic_broker_delivery,
     streams.agent_sessions,
+    streams.login_burst_alerts,
 ]
 
 
