@@ -57,6 +57,7 @@ JOBS = [
     streams.topic_broker_delivery,
     streams.agent_sessions,
     streams.login_burst_alerts,
+    streams.exclaim_word_stream,
 ]
 
 
