@@ -58,6 +58,7 @@ JOBS = [
     streams.agent_sessions,
     streams.login_burst_alerts,
     streams.exclaim_word_stream,
+    streams.search_index_delivery,
 ]
 
 
