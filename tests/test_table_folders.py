@@ -59,6 +59,7 @@ JOBS = [
     streams.login_burst_alerts,
     streams.exclaim_word_stream,
     streams.search_index_delivery,
+    streams.stream_event_archive,
 ]
 
 
