@@ -60,6 +60,7 @@ JOBS = [
     streams.exclaim_word_stream,
     streams.search_index_delivery,
     streams.stream_event_archive,
+    streams.stream_event_dedup,
 ]
 
 
