@@ -61,6 +61,7 @@ JOBS = [
     streams.search_index_delivery,
     streams.stream_event_archive,
     streams.stream_event_dedup,
+    streams.stream_line_counts,
 ]
 
 
