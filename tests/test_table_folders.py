@@ -62,6 +62,7 @@ JOBS = [
     streams.stream_event_archive,
     streams.stream_event_dedup,
     streams.stream_line_counts,
+    streams.stream_login_failures,
 ]
 
 
