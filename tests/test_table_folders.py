@@ -63,6 +63,7 @@ JOBS = [
     streams.stream_event_dedup,
     streams.stream_line_counts,
     streams.stream_login_failures,
+    streams.stream_raw_index,
 ]
 
 
