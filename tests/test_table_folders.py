@@ -64,6 +64,7 @@ JOBS = [
     streams.stream_line_counts,
     streams.stream_login_failures,
     streams.stream_raw_index,
+    streams.stream_tick_grand_total,
 ]
 
 
