@@ -65,6 +65,7 @@ JOBS = [
     streams.stream_login_failures,
     streams.stream_raw_index,
     streams.stream_tick_grand_total,
+    streams.stream_tick_reject_log,
 ]
 
 
