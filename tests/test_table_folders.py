@@ -66,6 +66,7 @@ JOBS = [
     streams.stream_raw_index,
     streams.stream_tick_grand_total,
     streams.stream_tick_reject_log,
+    streams.stream_word_count,
 ]
 
 
