@@ -67,6 +67,7 @@ JOBS = [
     streams.stream_tick_grand_total,
     streams.stream_tick_reject_log,
     streams.stream_word_count,
+    streams.stream_word_running_counts,
 ]
 
 
