@@ -68,6 +68,7 @@ JOBS = [
     streams.stream_tick_reject_log,
     streams.stream_word_count,
     streams.stream_word_running_counts,
+    streams.stream_yearly_max,
 ]
 
 
