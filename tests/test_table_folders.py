@@ -69,6 +69,7 @@ JOBS = [
     streams.stream_word_count,
     streams.stream_word_running_counts,
     streams.stream_yearly_max,
+    streams.validated_running_sum_stream,
 ]
 
 
