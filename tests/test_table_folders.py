@@ -70,6 +70,7 @@ JOBS = [
     streams.stream_word_running_counts,
     streams.stream_yearly_max,
     streams.validated_running_sum_stream,
+    streams.word_count_index_fan_out,
 ]
 
 
