@@ -40,5 +40,7 @@ def near_names(unknown: DataFrame, known: DataFrame, name: str, known_name: str)
     typed = unknown.select(name).where(F.length(name) <= (-1 if longest is None else longest + MAX_EDITS)).distinct()
     left = typed.select(name, F.explode(_neighbourhood(name)).alias("_left"))
     right = targets.select(known_name, F.explode(_neighbourhood(known_name)).alias("_left"))
-    met = left.join(right, "_left").select(name, known_name).distinct()
-    return met.withColumn("edits", F.levenshtein(name, known_name)).where(F.col("edits").between(1, MAX_EDITS))
+    # Spark takes the many texts of a name for a single row and would broadcast them all.
+    met = left.hint("merge").join(right, "_left")
+    near = met.select(name, known_name, F.levenshtein(name, known_name, MAX_EDITS).alias("edits"))
+    return near.where(F.col("edits").between(1, MAX_EDITS)).distinct()

@@ -229,9 +229,12 @@ FROM unknown n JOIN sys_user u ON abs(length(n.username) - length(u.username)) <
 
 
 def misspelled_login_names(spark: SparkSession, folder: str) -> DataFrame:
-    """The accounts that people probably meant when they logged in under an unknown name."""
+    """The accounts that people probably meant when they logged in under an unknown name.
+
+    Both name lists grow with the input, so no join collects one on the driver.
+    """
     accounts = table(spark, folder, "sys_user").select(F.col("username").alias("account_name"))
     counts = table(spark, folder, "login_attempts").groupBy("username").agg(F.count("*").alias("attempts"))
-    unknown = counts.join(accounts, F.col("username") == F.col("account_name"), "left_anti")
+    unknown = counts.join(accounts.hint("merge"), F.col("username") == F.col("account_name"), "left_anti")
     near = near_names(unknown, accounts, "username", "account_name")
-    return near.join(unknown, "username").select("username", "account_name", "edits", "attempts")
+    return near.join(unknown.hint("merge"), "username").select("username", "account_name", "edits", "attempts")

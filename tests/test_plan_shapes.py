@@ -58,3 +58,12 @@ def test_no_window_over_all_rows(spark, sf001, job):
     for line in _plan(job(spark, sf001)).splitlines():
         if "Window [" in line and "[], [" in line:
             assert "_total" in line
+
+
+def test_long_name_lists_stay_off_the_driver(spark, scratch_dir):
+    """Names made up for the test."""
+    spark.createDataFrame([("anna",)], "username string").write.parquet(f"{scratch_dir}/sys_user.parquet")
+    spark.createDataFrame([("ann",), ("bob",)], "username string").write.parquet(f"{scratch_dir}/login_attempts.parquet")
+    found = logins.misspelled_login_names(spark, scratch_dir)
+    assert [tuple(r) for r in found.collect()] == [("ann", "anna", 1, 1)]
+    assert "BroadcastExchange" not in _plan(found)
