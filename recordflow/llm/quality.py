@@ -3,7 +3,8 @@
 In the Bradley-Terry model, document ``a`` is preferred to ``b`` with
 probability ``sigmoid(s(a) - s(b))``. Here ``s`` is linear in measurements of
 the text, so the weights follow from a logistic regression on differences of
-measurements. The preferences are pairs of a good and a bad labelled document.
+measurements. The preferences are pairs of a good and a bad labelled document;
+every labelled document is in several.
 
 A quantile of the labelled documents' scores, at the share of bad ones,
 separates good from bad.
@@ -18,16 +19,19 @@ from operator import eq
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordflow.llm.text import per_batch, with_text_bytes
+from recordflow.workspace import cut_lineage
 
-#: Labelled texts learned from, of each label.
-SAMPLE_PER_LABEL = 4000
-#: Preference pairs drawn from them.
+#: Texts of the rarer label that each text of the other is compared with, more if that gives too few pairs.
+PARTNERS = 16
 PAIRS = 50_000
-SEED = 42
+#: Error of the first guess at a place in the order of all scores, as a share of them.
+RANK_ERROR = 1e-4
 #: Weight of the squared weights in the loss.
 PENALTY = 1e-3
 #: The score of a text at the quantile.
@@ -80,20 +84,32 @@ class Model:
         return 1 / (1 + np.exp(-np.clip(above, -500, 500)))
 
 
-def _rank(good: np.ndarray, bad: np.ndarray) -> np.ndarray:
-    """Bradley-Terry weights from pairs of a good and a bad text, by Newton's method."""
-    draw = np.random.default_rng(SEED)
-    differences = good[draw.integers(len(good), size=PAIRS)] - bad[draw.integers(len(bad), size=PAIRS)]
-    weights = np.zeros(good.shape[1])
-    for _ in range(50):
-        lost = 1 / (1 + np.exp(np.clip(differences @ weights, -500, 500)))  # chance of the other order
-        slope = PENALTY * weights - differences.T @ lost / PAIRS
-        curve = (differences * (lost * (1 - lost))[:, None]).T @ differences / PAIRS + PENALTY * np.eye(len(weights))
-        step = np.linalg.solve(curve, slope)
-        weights -= step * min(1, 2 / max(1e-12, np.abs(step).max()))
-        if np.abs(step).max() < 1e-6:
-            break
-    return weights
+def _rank(rows: DataFrame, totals: dict[int, int]) -> np.ndarray:
+    """Bradley-Terry weights from pairs of a good and a bad text.
+
+    The texts are dealt into blocks, in which all good ones meet all bad ones.
+    """
+    partners = max(PARTNERS, math.ceil(PAIRS / max(totals.values())))
+    dealt = rows.withColumn("block", F.pmod("deal", F.lit(max(1, min(totals.values()) // partners))))
+    good, bad = (dealt.where(F.col("quality") == label).select("block", "deal", "scaled") for label in (1, 0))
+    pairs = good.alias("g").join(bad.alias("b"), "block")
+    # Half of the pairs are told the other way round.
+    label = F.pmod(F.xxhash64("g.deal", "b.deal"), F.lit(2)).cast("double")
+    difference = F.zip_with("g.scaled", "b.scaled", lambda x, y: (x - y) * (2 * label - 1))
+    learner = LogisticRegression(fitIntercept=False, standardization=False, regParam=PENALTY, maxIter=50)
+    return learner.fit(pairs.select(label.alias("label"), array_to_vector(difference).alias("features"))).coefficients.toArray()
+
+
+def _value_at(values: DataFrame, name: str, rank: int, rows: int) -> float:
+    """Halfway between the values at ``rank``, from 1, and after it, in rising order."""
+    near = [max(0.0, rank / rows - 3 * RANK_ERROR), min(1.0, (rank + 1) / rows + 3 * RANK_ERROR)]
+    low, high = values.approxQuantile(name, near, RANK_ERROR)
+    place = values.where(F.col(name) < low).count()
+    found = []
+    for value, count in values.where(F.col(name).between(low, high)).groupBy(name).count().sort(name).toLocalIterator():
+        found += [value for wanted in (rank, rank + 1) if place < wanted <= place + count]
+        place += count
+    return sum(found) / 2
 
 
 def _measured(texts: DataFrame, *keep: str) -> DataFrame:
@@ -105,34 +121,31 @@ def _measured(texts: DataFrame, *keep: str) -> DataFrame:
     return per_batch(texts.select(*keep, "text"), of, ", ".join([*(f"{c} {kinds[c]}" for c in keep), "measured array<double>"]))
 
 
+def _constants(values: np.ndarray) -> Column:
+    return F.array(*(F.lit(float(value)) for value in values))
+
+
 def train(documents: DataFrame, labels: DataFrame) -> Model | None:
-    """Learn from the texts whose ``quality`` in ``labels`` is 0 or 1.
+    """Learn from all texts whose ``quality`` in ``labels`` is 0 or 1.
 
-    At most ``SAMPLE_PER_LABEL`` texts of each label are used, those whose
-    ``doc_id`` has the smallest hash. None if either label has no text.
+    None if either label has no text.
     """
-    order = F.xxhash64("doc_id")
-    known = documents.select("doc_id").join(labels.select("doc_id", "quality"), "doc_id")
-    samples = [known.where(F.col("quality") == label).orderBy(order, "doc_id").limit(SAMPLE_PER_LABEL) for label in (0, 1)]
-    chosen = F.broadcast(samples[0].unionByName(samples[1]))  # at most twice SAMPLE_PER_LABEL rows
-    rows = _measured(with_text_bytes(documents, "doc_id").join(chosen, "doc_id"), "doc_id", "quality").toArrow()
-    rows = rows.sort_by([("doc_id", "ascending"), ("quality", "ascending")])
-    quality = np.array(rows["quality"].to_pylist(), float)
-    if len(set(quality)) < 2:
+    known = labels.where("quality in (0, 1)").select("doc_id", "quality")
+    # Measured first, so that no texts are shuffled.
+    measured = _measured(with_text_bytes(documents, "doc_id"), "doc_id").join(known, "doc_id")
+    rows = cut_lineage(measured.select("quality", F.xxhash64("doc_id").alias("deal"), "measured"))
+    totals = dict(rows.groupBy("quality").count().collect())
+    if len(totals) < 2:
         return None
-    measured = np.array(rows["measured"].to_pylist(), float)
-    mean, scale = measured.mean(axis=0), measured.std(axis=0) + 1e-6
-    scaled = np.clip((measured - mean) / scale, -8, 8)
-    weights = _rank(scaled[quality == 1], scaled[quality == 0])
-    totals = dict(known.where("quality in (0, 1)").groupBy("quality").count().collect())
-    # Each sampled text stands for its label's texts, so the quantile is that of all labelled ones.
-    share = np.where(quality == 0, totals[0] / (quality == 0).sum(), totals[1] / (quality == 1).sum())
-    preference = scaled @ weights
-    rising = np.argsort(preference, kind="stable")
-    below = np.cumsum(share[rising]) / share.sum()
-    cut = int(np.searchsorted(below, totals[0] / (totals[0] + totals[1])))
-    between = preference[rising[min(cut, len(rising) - 1)]] + preference[rising[min(cut + 1, len(rising) - 1)]]
-    return Model(mean, scale, weights, float(between / 2))
+    each = [F.get("measured", F.lit(i)) for i in range(len(measure(None)))]
+    mean, scale = (np.array(rows.select(*map(of, each)).first(), float) for of in (F.avg, F.stddev_pop))
+    scale += 1e-6
+    scaled = F.zip_with(F.zip_with("measured", _constants(mean), lambda x, m: x - m), _constants(scale), lambda x, s: x / s)
+    rows = rows.withColumn("scaled", F.transform(scaled, lambda x: F.greatest(F.lit(-8.0), F.least(F.lit(8.0), x))))
+    weights = _rank(rows, totals)
+    weighted = F.zip_with("scaled", _constants(weights), lambda x, w: x * w)
+    preferences = rows.select(F.aggregate(weighted, F.lit(0.0), lambda total, x: total + x).alias("preference"))
+    return Model(mean, scale, weights, _value_at(preferences, "preference", totals[0], sum(totals.values())))
 
 
 def score(documents: DataFrame, model: Model | None) -> DataFrame:

@@ -221,6 +221,16 @@ def test_quality_ranks_unseen_texts(spark):
     assert quality.train(corpus, labels.where("quality = 1")) is None
 
 
+def test_quality_is_learned_from_all_labelled_texts(spark):
+    texts = ["word " * (i % 97) for i in range(4200)]
+    labels = spark.createDataFrame([(i, int(i % 84 > 0)) for i in range(4200)], "doc_id long, quality int")
+    model = quality.train(documents(spark, texts), labels)
+    measured = np.array([quality.measure(text.encode()) for text in texts])
+    assert np.allclose(model.mean, measured.mean(axis=0)) and np.allclose(model.scale, measured.std(axis=0) + 1e-6)
+    preferences = np.sort(model.preference(measured))
+    assert np.isclose(model.quantile, preferences[49:51].mean())
+
+
 def test_licence_notices(spark):
     texts = [
         "Some text.\nReleased under the MIT License.\nMore text.",
