@@ -27,19 +27,20 @@ KIND = ("words", "first")
 
 
 def _tokens(texts: DataFrame, key: str, words: str) -> DataFrame:
-    """One row per word that isn't null, with its place and the kind of its line."""
-    kind = texts.select(key, F.size(words).alias("words"), F.get(words, F.lit(0)).alias("first"), F.posexplode(words).alias("place", "word"))
-    return kind.where("word is not null")
+    """``(key, place, lines)`` for each word that isn't null: how many lines of its kind have it at its place.
 
-
-def _counted(tokens: DataFrame) -> DataFrame:
-    """Tokens with ``lines``: how many lines of their kind have the word at their place."""
-    same = [*KIND, "place", "word"]
-    return tokens.join(tokens.groupBy(*same).agg(F.count("*").alias("lines")), same)
+    A kind is a number of words and a first word. Words travel as hashes; two
+    that clash would only count as more common.
+    """
+    hashes = F.transform(words, lambda word, i: F.when(word.isNotNull(), F.xxhash64(F.size(words), F.get(words, F.lit(0)), i, word)))
+    tokens = texts.select(key, F.posexplode(hashes).alias("place", "same")).where("same is not null")
+    lines = tokens.groupBy("same").agg(F.count("*").alias("lines"))
+    # Spark takes the words of a text for a single row and would broadcast them all.
+    return tokens.join(lines.hint("merge"), "same").select(key, "place", "lines")
 
 
-def _needed(words: Column | str) -> Column:
-    return F.ceil(F.col(words) / 2).cast("int")
+def _needed(words: str) -> Column:
+    return F.ceil(F.size(words) / 2).cast("int")
 
 
 def _fit_together(rows: pd.DataFrame) -> pd.DataFrame:
@@ -74,23 +75,29 @@ def line_templates(df: DataFrame, line_id: str, col: str) -> DataFrame:
     lines = df.select(line_id, F.array_join(words, " ").alias("text")).where("text <> ''")
     # Long texts have many words, which carry a number instead of the text.
     texts = cut_lineage(lines.select("text").distinct().withColumn("number", F.monotonically_increasing_id()))
-    tokens = _tokens(texts.withColumn("split", F.split("text", " ", -1)), "number", "split")
-
-    ranked = F.sort_array(F.collect_list(F.struct((-F.col("lines")).alias("rank"), "place", "word")))
-    common = _counted(tokens).groupBy("number", *KIND).agg(ranked.alias("ranked"))
-    fixed = F.transform(F.slice("ranked", F.lit(1), _needed("words")), lambda t: F.struct(t["place"], t["word"]))
-    names = cut_lineage(common.select("number", F.sha2(F.to_json(F.struct("words", F.sort_array(fixed))), 256).alias("name")))
-
+    split = texts.withColumn("split", F.split("text", " ", -1))
+
+    # All lines of a kind have the first word, so it always comes first.
+    rank = F.struct((F.col("place") > 0).alias("later"), (-F.col("lines")).alias("rank"), "place")
+    common = _tokens(split, "number", "split").groupBy("number").agg(F.sort_array(F.collect_list(rank)).alias("ranked"))
+    places = common.select("number", F.slice("ranked.place", F.lit(1), _needed("ranked")).alias("places"))
+    fixed = F.transform(F.sort_array("places"), lambda place: F.struct(place.alias("place"), F.get("split", place).alias("word")))
+    name = F.sha2(F.to_json(F.struct(F.size("split").alias("words"), fixed.alias("fixed"))), 256)
+    named = cut_lineage(split.join(places.hint("merge"), "number").select("text", name.alias("name")))
+
+    # Most names have one text, whose words are the template; the others are compared word by word.
+    one = named.groupBy("name").agg(F.count("*").alias("texts"), F.min("text").alias("text"))
+    several = named.join(one.where("texts > 1").select("name"), "name").select("name", F.posexplode(F.split("text", " ", -1)).alias("place", "word"))
     agreed = F.when(F.min("word") == F.max("word"), F.min("word")).alias("word")
-    by_place = tokens.join(names, "number").groupBy("name", "place").agg(agreed)
     in_order = F.sort_array(F.collect_list(F.struct("place", "word")))
-    templates = cut_lineage(by_place.groupBy("name").agg(in_order.alias("placed")).select("name", F.col("placed.word").alias("template")))
+    merged = several.groupBy("name", "place").agg(agreed).groupBy("name").agg(in_order.alias("placed")).select("name", F.col("placed.word").alias("template"))
+    templates = cut_lineage(one.where("texts = 1").select("name", F.split("text", " ", -1).alias("template")).unionByName(merged))
 
     # Only templates with enough words that others have too can fit together.
-    shared = _counted(_tokens(templates, "name", "template")).where("lines > 1").groupBy("name", *KIND).count()
-    open_ones = shared.where(F.col("count") >= _needed("words")).join(templates, "name").select("name", *KIND, "template")
+    shared = _tokens(templates, "name", "template").where("lines > 1").groupBy("name").count()
+    kind = [F.size("template").alias("words"), F.get("template", F.lit(0)).alias("first")]
+    open_ones = shared.join(templates, "name").where(F.col("count") >= _needed("template")).select("name", *kind, "template")
     joined = open_ones.groupBy(*KIND).applyInPandas(_fit_together, "name string, template array<string>")
-    final = templates.join(joined.withColumnRenamed("template", "wider"), "name", "left")
+    final = templates.join(joined.withColumnRenamed("template", "wider").hint("merge"), "name", "left")
     wording = F.array_join(F.coalesce("wider", "template"), " ", ANY_WORD).alias("template")
-    named = texts.join(names, "number").select("text", "name")
-    return lines.join(named, "text").join(final.select("name", wording), "name").select(line_id, "template")
+    return lines.join(named.hint("merge"), "text").join(final.select("name", wording).hint("merge"), "name").select(line_id, "template")

@@ -10,7 +10,7 @@ from itertools import combinations
 import pyarrow.parquet as pq
 import pytest
 
-from recordflow.operators.templates import ANY_WORD, line_templates
+from recordflow.operators.templates import ANY_WORD, _tokens, line_templates
 
 
 def check(lines: dict[int, str], found: dict[int, str]) -> None:
@@ -57,3 +57,10 @@ def test_rules_hold_for_log_files(spark, odd_dir):
     table = pq.read_table(f"{odd_dir}/text_lines.parquet").to_pylist()
     lines = {row["line_id"]: row["value"] for row in table}
     check(lines, _found(spark, lines))
+
+
+def test_words_are_counted_without_their_texts(spark):
+    texts = spark.createDataFrame([(1, ["a", "b"]), (2, ["a", "c"]), (3, ["a"])], "number long, split array<string>")
+    counted = _tokens(texts, "number", "split")
+    assert "BroadcastExchange" not in counted._jdf.queryExecution().executedPlan().toString()
+    assert sorted(tuple(r) for r in counted.collect()) == [(1, 0, 2), (1, 1, 1), (2, 0, 2), (2, 1, 1), (3, 0, 1)]
