@@ -244,6 +244,14 @@ def test_licence_notices(spark):
     assert found == {(0, 1): "MIT", (1, 0): "Apache-2.0", (3, 0): "CC-BY-NC", (3, 1): "CC-BY"}
 
 
+def test_licences_are_told_from_all_other_paragraphs(spark):
+    plain = ["Plain paragraph about nothing in particular."] * 1500
+    model, _ = licenses.train(documents(spark, plain))
+    seen = model.stages[-1].summary.predictions.where(F.col("family") == licenses.UNKNOWN)
+    # Equal paragraphs are one row.
+    assert np.isclose(seen.agg(F.max("weight")).first()[0], len(plain) / (len(plain) + len(licenses.OTHER_SENTENCES)))
+
+
 def test_licence_texts_identifiers_and_reserved_rights(spark):
     texts = [
         "All rights reserved.",
