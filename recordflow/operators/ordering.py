running_word_occurrence: shuffle the rows of most words only once

Symptom: The running count of words shuffled every word occurrence three times, and the log lines were split into words twice.
Evidence: On 482,311 occurrences, 19 MB were written to shuffles and 19 MB read: once to cut ranges, once for the window, and once more to join the counts of earlier ranges.
Fix: Only words with more than an average partition of the rows are cut into ranges. The counts of earlier ranges, at most one row per range, are broadcast instead of joined by a shuffle.
Effect: at 1 GB of input CPU 563 -> 618 s, shuffle 1.60 -> 0.68 GB, spill 0.02 -> 0.00 GB, read 0.25 -> 0.12 GB, longest task 13 -> 19 s, peak JVM execution memory of a task 604 -> 436 MB; at 6 GB of input CPU 2540 -> 2411 s, shuffle 9.54 -> 4.06 GB, spill 0.58 -> 0.39 GB, read 1.47 -> 0.73 GB, longest task 38 -> 41 s, peak JVM execution memory of a task 872 -> 906 MB; with hot keys, at 1 GB of input CPU 599 -> 603 s, shuffle 1.60 -> 0.68 GB, spill 0.02 -> 0.00 GB, read 0.25 -> 0.12 GB, longest task 15 -> 19 s, peak JVM execution memory of a task 604 -> 436 MB.

@@ -164,23 +164,41 @@ def running_sum(df: DataFrame, value: str, order_by: str, out: str = "total", ra
     return copies.select(order_by, value, total.cast("bigint").alias(out))
 
 
+def split_frequent(df: DataFrame, key: str, parts: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """The rows of frequent keys, and all others.
+
+    A key is frequent if it has more than one of ``parts`` equal shares of the
+    rows. ``parts`` defaults to the session's shuffle partitions.
+    """
+    parts = parts or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = cut_lineage(df.groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias("_n")))
+    total = counts.agg(F.coalesce(F.sum("_n"), F.lit(0))).first()[0]
+    # Fewer keys than parts are broadcast.
+    frequent = F.broadcast(counts.where(F.col("_n") * parts > total).select("_key"))
+    same = F.col(key).eqNullSafe(F.col("_key"))
+    return df.join(frequent, same, "left_semi"), df.join(frequent, same, "left_anti")
+
+
 def running_count(
     df: DataFrame, key: str, order_cols: Sequence[str], out: str = "count", ranges: int | None = None
 ) -> DataFrame:
     """Add ``out``: occurrences of the row's ``key`` at or before it in order.
 
-    Ranges are cut by key and order, so a frequent key spans several. Rows are
-    numbered within each (key, range), and a per-key prefix over the ranges'
-    counts offsets the numbers.
+    Rows are numbered within their key. Only frequent keys are cut into ranges
+    by order first; their rows are numbered within each (key, range), and the
+    counts of the key's earlier ranges offset the numbers.
     """
-    spec = Window.partitionBy(key, "_range").orderBy(*order_cols)
-    ranged = in_ranges(df, [key, *order_cols], ranges)
+    frequent, others = split_frequent(cut_lineage(df), key, ranges)
+    ranged = in_ranges(frequent, [key, *order_cols], ranges)
     per = ranged.groupBy(key, "_range").agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy(key).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per.select(F.col(key).alias("_key"), F.col("_range").alias("_at"), F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
-    numbered = ranged.withColumn("_number", F.row_number().over(spec))
-    joined = numbered.join(offsets, F.col(key).eqNullSafe(F.col("_key")) & (F.col("_range") == F.col("_at")))
-    return joined.withColumn(out, (F.col("_offset") + F.col("_number")).cast("bigint")).select(*df.columns, out)
+    offsets = per.select(F.col(key).alias("_key"), F.col("_range").alias("_at"), F.sum("_n").over(earlier).alias("_offset"))
+    spec = Window.partitionBy(key, "_range").orderBy(*order_cols)
+    numbered = ranged.unionByName(others.withColumn("_range", F.lit(-1))).withColumn("_number", F.row_number().over(spec))
+    # Only a key's later ranges have an offset: at most one row per range is broadcast.
+    later = F.broadcast(offsets.where("_offset is not null"))
+    joined = numbered.join(later, F.col(key).eqNullSafe(F.col("_key")) & (F.col("_range") == F.col("_at")), "left")
+    return joined.withColumn(out, (F.coalesce("_offset", F.lit(0)) + F.col("_number")).cast("bigint")).select(*df.columns, out)
 
 
 def range_bucket(df: DataFrame, col: str, max_value: int, n: int, out: str = "bucket") -> DataFrame:

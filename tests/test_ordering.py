@@ -114,6 +114,36 @@ def test_running_count_matches_sequential(spark, rows, width):
     assert got == expected
 
 
+def test_running_count_of_null_and_repeated_keys(spark):
+    """A frequent null key, copies of a row and no rows at all."""
+    rows = [(None, i // 2) for i in range(40)] + [("a", 5), ("a", 5), ("b", 1)]
+    df = spark.createDataFrame(rows, "word string, line_id long")
+    got = sorted((str(r.word), r["count"], r.line_id) for r in ordering.running_count(df, "word", ["line_id"], ranges=6).collect())
+    assert got == sorted([("None", i + 1, i // 2) for i in range(40)] + [("a", 1, 5), ("a", 2, 5), ("b", 1, 1)])
+    assert ordering.running_count(df.limit(0), "word", ["line_id"]).collect() == []
+
+
+def test_running_count_moves_rows_once(spark):
+    """After the window, what the earlier ranges hold comes to the rows; the rows aren't shuffled again."""
+    df = spark.range(1000).selectExpr("if(id % 3 = 0, 'often', string(id)) AS word", "id AS line_id")
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    old = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")  # as for tables too large to be broadcast
+    try:
+        plan = ordering.running_count(df, "word", ["line_id"])._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(limit, old)
+    above, window, _ = plan.partition("Window [row_number()")
+    assert window and "Exchange" not in above
+
+
+def test_only_frequent_keys_are_split_off(spark):
+    df = spark.range(1000).selectExpr("if(id % 3 = 0, null, string(id)) AS word")
+    frequent, others = ordering.split_frequent(df, "word", 10)
+    assert [r.word for r in frequent.collect()] == [None] * 334
+    assert others.where("word is null").count() == 0 and others.count() == 666
+
+
 def test_one_far_id_leaves_ranges_equal(spark):
     """Consecutive ids and one very large id: no range holds far more rows than the average."""
     ids = spark.range(100_000).unionByName(spark.range(10**15, 10**15 + 1))
