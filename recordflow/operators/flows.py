flow_request_profile: shuffle the records of most flows only once

Symptom: The profile of request times per flow shuffled nearly every record five times to find exact percentiles.
Evidence: On 1,313,000 messages, 76 MB were written to shuffles and 89 MB read: to drop copies, count times, cut ranges, sum within ranges, and join the totals of each flow.
Fix: Records are shuffled by flow and ranked there. Only flows with more than an average partition of the records are still ranked over ranges, and their totals, fewer than partitions, are broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 713 -> 661 s, shuffle 0.77 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 38 -> 43 s, peak JVM execution memory of a task 201 -> 136 MB; at 6 GB of input CPU 2984 -> 2682 s, shuffle 4.71 -> 1.46 GB, spill 0.14 -> 0.00 GB, read 0.93 -> 0.93 GB, longest task 98 -> 125 s, peak JVM execution memory of a task 705 -> 377 MB; with hot keys, at 1 GB of input CPU 693 -> 733 s, shuffle 0.77 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 47 -> 46 s, peak JVM execution memory of a task 201 -> 136 MB.

@@ -9,12 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordflow.functions.json import decode_number_fields, decode_text_fields, is_single_object, member_types
 from recordflow.operators.events import metric_records
-from recordflow.operators.ordering import prefix_before
+from recordflow.operators.ordering import prefix_before, split_frequent
 from recordflow.workspace import cut_lineage
 
 FLOW_FIELDS = ("flowId", "requestTime")
@@ -91,23 +91,38 @@ def finite_flows(df: DataFrame, col: str = "value") -> DataFrame:
 def request_profile(df: DataFrame, col: str = "value") -> DataFrame:
     """Number, smallest, average, exact median and 95th percentile, and largest request time per flow.
 
-    Times are counted per flow and value. The number of records before each
-    value, in order of flow and value, then tells its rank within the flow,
-    so that no task needs all records of a frequent flow.
+    Most flows are ranked by request time in one task each. The times of
+    frequent flows are counted per flow and value; the number of records before
+    each value, in order of flow and value, then tells its rank within the
+    flow, so that no task needs all their records. Redelivered copies count once.
     """
     records = finite_flows(df.select(*RECORD_KEY, col), col).where("requestTime is not null")
-    counts = records.select(*RECORD_KEY, *FLOW_FIELDS).distinct().groupBy(*FLOW_FIELDS).agg(F.count("*").alias("n"))
-    ranked = cut_lineage(prefix_before(counts, list(FLOW_FIELDS), "n", "before"))
-    per_flow = ranked.groupBy("flowId").agg(
-        F.sum("n").alias("records"), F.min("before").alias("first"), (F.sum(F.col("requestTime") * F.col("n")) / F.sum("n")).alias("mean_time")
+    frequent, others = split_frequent(cut_lineage(records.select(*RECORD_KEY, *FLOW_FIELDS)), "flowId")
+
+    counts = frequent.distinct().groupBy(*FLOW_FIELDS).agg(F.count("*").alias("n"))
+    spread = cut_lineage(prefix_before(counts, list(FLOW_FIELDS), "n", "before"))
+    per_flow = spread.groupBy("flowId").agg(F.sum("n").alias("records"), F.min("before").alias("first"))
+    # Frequent flows are fewer than partitions.
+    placed = spread.join(F.broadcast(per_flow), "flowId").withColumn("rank", F.col("before") - F.col("first") + F.col("n"))
+
+    flow = Window.partitionBy("flowId")
+    in_order = flow.orderBy("requestTime", *RECORD_KEY)
+    # Copies of a record have the same rank.
+    ranked = others.withColumn("rank", F.dense_rank().over(in_order)).withColumns(
+        {"before": F.lag("rank", 1, 0).over(in_order), "records": F.max("rank").over(flow)}
     )
-    placed = ranked.join(per_flow, "flowId").withColumn("rank", F.col("before") - F.col("first") + F.col("n"))
+    return _ranked_profile(placed).unionByName(_ranked_profile(ranked.where("rank > before").withColumn("n", F.lit(1))))
+
+
+def _ranked_profile(times: DataFrame) -> DataFrame:
+    """The profile of flows from their times: ``n`` records each, the last at ``rank`` of the flow's ``records``."""
 
     def percentile(share: int) -> Column:
-        return F.min(F.when(100 * F.col("rank") >= share * F.col("records"), F.col("requestTime")))
+        return F.min(F.when(100 * F.col("rank").cast("long") >= share * F.col("records").cast("long"), F.col("requestTime")))
 
-    return placed.groupBy("flowId").agg(
-        F.first("records").alias("records"), F.min("requestTime").alias("min_time"), F.first("mean_time").alias("mean_time"),
+    mean = F.sum(F.col("requestTime") * F.col("n")) / F.sum("n")
+    return times.groupBy("flowId").agg(
+        F.sum("n").alias("records"), F.min("requestTime").alias("min_time"), mean.alias("mean_time"),
         percentile(50).alias("median_time"), percentile(95).alias("p95_time"), F.max("requestTime").alias("max_time"),
     )
 

@@ -72,6 +72,31 @@ def test_request_profile(spark, data_root, name):
         assert got[flow] == pytest.approx(values, rel=1e-12)
 
 
+def test_profile_of_frequent_and_rare_flows(spark):
+    """Made-up messages: a flow with half of them, repeated times, redelivered copies, a reused offset.
+
+    No join shuffles the records, also when tables are too large to be broadcast.
+    """
+    day = datetime.datetime(2024, 3, 4)
+    values = [f'{{"flowId":{0 if i % 2 else i % 40},"requestTime":{i * 7 % 50 / 4}}}' for i in range(400)]
+    messages = [(i % 3, i, day, value) for i, value in enumerate(values)]
+    df = spark.createDataFrame(messages + messages[::5] + [(9, 1, day, '{"flowId":2}'), (2, 2, day, '{"flowId":77,"requestTime":1}')], MESSAGES)
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    old = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        found = request_profile(df)
+        assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+        got = {r[0]: r[1:] for r in found.collect()}
+    finally:
+        spark.conf.set(limit, old)
+    expected = {r[0]: r[1:] for r in _profile(messages)} | {77.0: (1, 1.0, 1.0, 1.0, 1.0, 1.0)}
+    assert got.keys() == expected.keys()
+    for flow, profile in expected.items():
+        assert got[flow] == pytest.approx(profile, rel=1e-12)
+    assert request_profile(df.limit(0)).collect() == []
+
+
 def test_latest_flow_stream_across_restarts(spark, data_root, scratch_dir):
     folder = f"{data_root}/odd"
     got = _run_twice(spark, streams.stream_flow_latest, folder, "flow_messages", "msg_offset", scratch_dir, "checkpoint")
