@@ -20,10 +20,14 @@ def _shortened(texts: Column) -> Column:
 
 
 def _neighbourhood(name: str) -> Column:
-    """Hashes of a name and of what is left of it without one or two characters."""
+    """Hashes of a name and of what is left of it without one or two characters.
+
+    They fill most of the shuffle. 40 bits keep them short, and different texts
+    still rarely meet; those that do are told apart when edits are counted.
+    """
     one = _shortened(F.array(name))
     texts = F.array_distinct(F.concat(F.array(name), one, _shortened(one)))
-    return F.transform(texts, lambda text: F.xxhash64(text))
+    return F.transform(texts, lambda text: F.shiftrightunsigned(F.xxhash64(text), 24))
 
 
 def near_names(unknown: DataFrame, known: DataFrame, name: str, known_name: str) -> DataFrame:

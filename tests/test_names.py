@@ -6,8 +6,9 @@ from functools import lru_cache
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from recordflow.operators.names import near_names
+from recordflow.operators.names import _neighbourhood, near_names
 from recordflow.operators.ordering import latest_before
 
 NAMES = st.lists(st.text("abé\U0001f600", max_size=6), max_size=12)
@@ -35,6 +36,19 @@ def test_no_known_names(spark):
     assert near_names(spark.createDataFrame([("ann",)], "typed string"), none, "typed", "issued").count() == 0
 
 
+def test_short_hashes_tell_texts_apart(spark):
+    """Every name gives its own text, and what is left of it without one or two of its characters."""
+    names = spark.range(1000).selectExpr("concat('é', id + 1000) AS name").select("name", F.explode(_neighbourhood("name")).alias("left"))
+    low, high = names.agg(F.min("left"), F.max("left")).first()
+    assert 0 <= low and high < 2**40
+    texts = {t for i in range(1000, 2000) for t in _shorter({f"é{i}"}) | _shorter(_shorter({f"é{i}"})) | {f"é{i}"}}
+    assert names.select("left").distinct().count() == len(texts)
+
+
+def _shorter(texts: set[str]) -> set[str]:
+    return {t[:i] + t[i + 1 :] for t in texts for i in range(len(t))}
+
+
 MOVES = st.lists(st.tuples(st.sampled_from(["a", "a", "b", None]), st.integers(0, 9), st.integers(0, 99)), max_size=40)
 
 
